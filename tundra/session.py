@@ -87,7 +87,12 @@ RESULT_DATABASE = "tundra_results"
 
 
 def result_table(spark: SparkSession, name: str) -> str:
-    """Qualified name of a result table, kept out of the default database."""
-    location = f"{output_root(spark)}/warehouse"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {RESULT_DATABASE} LOCATION '{location}'")
+    """Qualified name of a result table, kept out of the default database.
+
+    The result database is created once per catalog, in a new folder under the work
+    folder, so result tables never collide with files left by an earlier session.
+    """
+    if not spark.catalog.databaseExists(RESULT_DATABASE):
+        location = f"{output_root(spark)}/warehouse-{uuid.uuid4().hex[:12]}"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {RESULT_DATABASE} LOCATION '{location}'")
     return f"{RESULT_DATABASE}.{name}"
