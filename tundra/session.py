@@ -96,3 +96,36 @@ def result_table(spark: SparkSession, name: str) -> str:
         location = f"{output_root(spark)}/warehouse-{uuid.uuid4().hex[:12]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {RESULT_DATABASE} LOCATION '{location}'")
     return f"{RESULT_DATABASE}.{name}"
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or an object store)."""
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def output_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write into ``folder`` committed (its ``_SUCCESS`` marker exists)."""
+    return path_exists(spark, folder.rstrip("/") + "/_SUCCESS")
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing folder."""
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create one small UTF-8 file through the cluster file system (overwriting)."""
+    p, fs = _hadoop_path(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
