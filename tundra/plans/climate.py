@@ -278,34 +278,40 @@ def build_report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return builders[name]()
 
 
-# Presentation order of each report (applied to the final, small result).
+# Presentation order of each report (applied to the final, small result); a leading
+# "-" means descending.
 REPORT_ORDER = {
-    "yearly_min_temperature": [F.asc("temperature"), F.asc("year")],
-    "yearly_max_temperature": [F.desc("temperature"), F.asc("year")],
-    "yearly_max_temperature_ties": [F.desc("temperature"), F.asc("year"), F.asc("station")],
-    "yearly_min_temperature_ties": [F.asc("temperature"), F.asc("year"), F.asc("station")],
-    "monthly_warm_readings": [F.asc("year"), F.asc("month")],
-    "monthly_warm_readings_strict": [F.desc("n"), F.asc("year"), F.asc("month")],
+    "yearly_min_temperature": ["temperature", "year"],
+    "yearly_max_temperature": ["-temperature", "year"],
+    "yearly_max_temperature_ties": ["-temperature", "year", "station"],
+    "yearly_min_temperature_ties": ["temperature", "year", "station"],
+    "monthly_warm_readings": ["year", "month"],
+    "monthly_warm_readings_strict": ["-n", "year", "month"],
     "monthly_warm_stations": [],
-    "monthly_warm_stations_strict": [F.desc("n"), F.asc("year"), F.asc("month")],
-    "warm_months_top20": [F.asc("rank")],
-    "monthly_mean_of_readings": [F.desc("year"), F.desc("month"), F.desc("station")],
-    "monthly_mean_of_daily_means": [F.desc("mean_temperature"), F.asc("year"),
-                                    F.asc("month"), F.asc("station")],
-    "monthly_mean_of_daily_midranges": [F.desc("year"), F.desc("month"), F.desc("station")],
+    "monthly_warm_stations_strict": ["-n", "year", "month"],
+    "warm_months_top20": ["rank"],
+    "monthly_mean_of_readings": ["-year", "-month", "-station"],
+    "monthly_mean_of_daily_means": ["-mean_temperature", "year",
+                                    "month", "station"],
+    "monthly_mean_of_daily_midranges": ["-year", "-month", "-station"],
     "station_screen": [],
-    "station_screen_strict": [F.desc("station")],
+    "station_screen_strict": ["-station"],
     "regional_monthly_precipitation": [],
-    "regional_monthly_precipitation_joined": [F.desc("year"), F.desc("month")],
+    "regional_monthly_precipitation_joined": ["-year", "-month"],
 }
 
 CLIMATE_REPORTS = tuple(REPORT_ORDER)
 
 
+def report_order(name: str) -> list[Column]:
+    """Sort columns that present a report."""
+    return [F.desc(c[1:]) if c.startswith("-") else F.asc(c) for c in REPORT_ORDER[name]]
+
+
 def report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One climate report, ordered for presentation, not written anywhere."""
     df = build_report(spark, data_dir, name)
-    order = REPORT_ORDER[name]
+    order = report_order(name)
     return df.orderBy(*order) if order else df
 
 
@@ -314,7 +320,7 @@ def report_to_text(spark: SparkSession, data_dir: str, name: str, path: str | No
     return its rows read back from that folder, in presentation order."""
     path = path or fresh_output_dir(spark, name)
     return write_and_read_back(spark, build_report(spark, data_dir, name), path,
-                               order_by=REPORT_ORDER[name] or None)
+                               order_by=report_order(name) or None)
 
 
 def yearly_min_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
