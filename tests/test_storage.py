@@ -60,9 +60,9 @@ def test_batch_merge_resumes_from_the_ledger(spark, versions, scratch):
     by_hour = F.hour("loaded_at").cast("long")
     first = storage.apply_batches(spark, versions.where("hour(loaded_at) < 3"), by_hour, target, ledger)
     assert first.count() == 2
-    done = spark.read.parquet(ledger).count()
+    assert storage.applied_batches(spark, ledger) == {1, 2}
     final = storage.apply_batches(spark, versions, by_hour, target, ledger)
-    assert spark.read.parquet(ledger).count() == done + 2  # only the two new batches
+    assert storage.applied_batches(spark, ledger) == {1, 2, 5, 9}
     expected = current_versions(versions, "temperature").drop("n_versions").collect()
     assert compare(final.collect(), expected) is None
 

@@ -129,3 +129,11 @@ def write_small_file(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries directly inside ``folder`` (empty if it does not exist)."""
+    p, fs = _hadoop_path(spark, folder)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p)]
