@@ -79,3 +79,10 @@ def test_ordered_reports_come_in_order(spark, sf001, duck_sf001):
         rows = getattr(climate, job)(spark, sf001).collect()
         expected = sql_rows(duck_sf001, getattr(climate, job.upper() + "_SQL"))
         assert compare(rows, expected, ordered=True) is None, job
+
+
+def test_climate_batch_matches_reference_counts(spark, sf001, duck_sf001, scratch):
+    from tundra.plans import batch
+
+    got = batch.climate_jobs_batch(spark, sf001, scratch + "/batch").collect()
+    assert compare(got, sql_rows(duck_sf001, batch.CLIMATE_JOBS_BATCH_SQL)) is None

@@ -43,3 +43,14 @@ def climate_jobs_batch(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out_dir = out_dir or stable_output_dir(spark, "climate_jobs_batch", data_dir)
     return run_climate_reports(spark, data_dir, out_dir)
+
+
+def _report_count_sql(name: str) -> str:
+    from tundra.plans import climate
+
+    body = getattr(climate, name.upper() + "_SQL")
+    return f"SELECT '{name}' AS job, CAST(count(*) AS BIGINT) AS rows FROM ({body}) q"
+
+
+# Reference SQL (DuckDB dialect): the row count of every report.
+CLIMATE_JOBS_BATCH_SQL = "\nUNION ALL\n".join(_report_count_sql(n) for n in CLIMATE_REPORTS)
