@@ -103,3 +103,23 @@ def test_top_months_rank_and_tie_order(spark):
                                    "year int, month int, n bigint")
     rows = climate.top_months(counts, 3).collect()
     assert [(r.year, r.month, r.rank) for r in rows] == [(1999, 1, 1), (2000, 1, 2), (2000, 2, 3)]
+
+
+def test_dry_spells_break_on_missing_days_and_null_totals(make_precip):
+    rain = make_precip([
+        ("1", "2000-01-01", "12:00:00", 0.0), ("1", "2000-01-02", "12:00:00", 0.0),
+        ("1", "2000-01-03", "12:00:00", 0.0), ("1", "2000-01-04", "12:00:00", None),
+        ("1", "2000-01-05", "12:00:00", 0.0), ("1", "2000-01-06", "12:00:00", 0.0),
+        ("1", "2000-01-08", "12:00:00", 0.0), ("1", "2000-01-09", "12:00:00", 2.5),
+        ("2", "2000-01-01", "12:00:00", 1.0)])
+    got = {r.station: r for r in climate.dry_spells(rain).collect()}
+    assert (got["1"].n_days, got["1"].n_dry_days, got["1"].longest_dry_spell) == (7, 6, 3)
+    assert got["1"].max_daily_precipitation == 2.5
+    assert (got["2"].n_dry_days, got["2"].longest_dry_spell) == (0, 0)
+
+
+def test_anomalies_sum_to_zero_per_station_month(make_temps):
+    df = make_temps([("1", f"{y}-02-10", "12:00:00", float(y % 7)) for y in range(1990, 2000)])
+    rows = climate.monthly_anomalies(df).collect()
+    assert len(rows) == 10
+    assert abs(sum(r.anomaly for r in rows)) < 1e-9

@@ -419,6 +419,64 @@ def monthly_station_precipitation(spark: SparkSession, data_dir: str) -> DataFra
                          from_tenths(F.col("total_tenths")).alias("total_precipitation"))
 
 
+def monthly_anomalies(readings: DataFrame) -> DataFrame:
+    """Per (year, month, station): the monthly mean of the readings, the station's normal
+    for that calendar month (the mean of its monthly means over all years) and the
+    difference.
+
+    The normal is a window over (station, calendar month), so each window partition holds
+    at most one row per year, however many readings the station has.
+    """
+    monthly = (
+        readings.where(F.col("temperature").isNotNull())
+        .groupBy(*year_month(), "station")
+        .agg(F.avg("temperature").alias("mean_temperature"))
+    )
+    normal = F.avg("mean_temperature").over(Window.partitionBy("station", "month"))
+    return monthly.select("year", "month", "station", "mean_temperature",
+                          normal.alias("normal_temperature")).withColumn(
+        "anomaly", F.col("mean_temperature") - F.col("normal_temperature"))
+
+
+def dry_spells(precip: DataFrame) -> DataFrame:
+    """Per station: days with a total, dry days (total exactly 0), the longest run of
+    consecutive dry days, and the largest daily total.
+
+    A day without readings, or whose amounts are all NULL, breaks a run.  Dry days are
+    numbered per station in date order; consecutive days share ``date - number``, so each
+    run is one group (gaps and islands).  A station's window holds at most one row per
+    calendar day.
+    """
+    daily = precip.groupBy("station", "obs_date").agg(
+        F.sum(precipitation_tenths()).alias("tenths"))
+    dry = daily.where(F.col("tenths") == 0).select("station", "obs_date")
+    order = F.row_number().over(Window.partitionBy("station").orderBy("obs_date"))
+    runs = (
+        dry.withColumn("_run", F.date_sub("obs_date", order))
+        .groupBy("station", "_run").agg(F.count(F.lit(1)).alias("_len"))
+        .groupBy("station").agg(F.max("_len").cast("int").alias("longest_dry_spell"))
+    )
+    per_station = daily.groupBy("station").agg(
+        F.count(F.col("tenths")).alias("n_days"),
+        F.count_if(F.col("tenths") == 0).alias("n_dry_days"),
+        from_tenths(F.max("tenths")).alias("max_daily_precipitation"),
+    )
+    return per_station.join(runs, "station", "left").select(
+        "station", "n_days", "n_dry_days",
+        F.coalesce("longest_dry_spell", F.lit(0)).alias("longest_dry_spell"),
+        "max_daily_precipitation")
+
+
+def monthly_temperature_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's monthly mean temperature against its normal for that month."""
+    return monthly_anomalies(_temps(spark, data_dir))
+
+
+def station_dry_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest run of consecutive days without precipitation per station."""
+    return dry_spells(_precip(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, over the input tables registered under their names).
 # Tests compare each report with the statement of the same name.
@@ -537,3 +595,23 @@ MONTHLY_STATION_PRECIPITATION_SQL = """
 SELECT CAST(year(obs_date) AS INTEGER) AS year, CAST(month(obs_date) AS INTEGER) AS month, station,
        count(*) AS n_readings, CAST(sum(CAST(precipitation AS DECIMAL(18, 1))) AS DOUBLE) AS total_precipitation
 FROM precip_readings GROUP BY 1, 2, 3"""
+
+MONTHLY_TEMPERATURE_ANOMALY_SQL = """
+WITH m AS (SELECT CAST(year(obs_date) AS INTEGER) AS year, CAST(month(obs_date) AS INTEGER) AS month,
+                  station, avg(temperature) AS mean_temperature
+           FROM temp_readings WHERE temperature IS NOT NULL GROUP BY 1, 2, 3)
+SELECT year, month, station, mean_temperature,
+       avg(mean_temperature) OVER (PARTITION BY station, month) AS normal_temperature,
+       mean_temperature - avg(mean_temperature) OVER (PARTITION BY station, month) AS anomaly
+FROM m"""
+
+STATION_DRY_SPELLS_SQL = """
+WITH d AS (SELECT station, obs_date, sum(CAST(precipitation AS DECIMAL(18, 1))) AS total
+           FROM precip_readings GROUP BY station, obs_date),
+r AS (SELECT station, obs_date - CAST(row_number() OVER (PARTITION BY station ORDER BY obs_date) AS INTEGER) AS grp
+      FROM d WHERE total = 0),
+l AS (SELECT station, max(n) AS longest FROM (SELECT station, grp, count(*) AS n FROM r GROUP BY 1, 2) GROUP BY 1)
+SELECT d.station, count(d.total) AS n_days, count(*) FILTER (WHERE d.total = 0) AS n_dry_days,
+       CAST(coalesce(max(l.longest), 0) AS INTEGER) AS longest_dry_spell,
+       CAST(max(d.total) AS DOUBLE) AS max_daily_precipitation
+FROM d LEFT JOIN l ON d.station = l.station GROUP BY d.station"""

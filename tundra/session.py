@@ -78,9 +78,12 @@ def fresh_output_dir(spark: SparkSession, job: str) -> str:
 
 
 def stable_output_dir(spark: SparkSession, job: str, source: str) -> str:
-    """A folder for ``job`` that stays the same for the same input on a rerun."""
+    """A folder for ``job`` that stays the same for the same input and library version,
+    so a rerun after a stop finds what the stopped run completed."""
+    from tundra import __version__
+
     slug = re.sub(r"[^A-Za-z0-9]+", "_", source).strip("_")[-80:] or "input"
-    return f"{output_root(spark)}/{job}/{slug}"
+    return f"{output_root(spark)}/{job}/v{__version__}/{slug}"
 
 
 RESULT_DATABASE = "tundra_results"
