@@ -40,15 +40,12 @@ def dangling_references(child: DataFrame, child_key: str, parent: DataFrame, par
 def version_counts(df: DataFrame, keys: list[str]) -> DataFrame:
     """Per key: ``n`` rows and ``n_distinct`` distinct whole rows (NULLs equal).
 
-    The rows are first counted per whole row, then per key.  The input is partitioned by
-    the key once, and both aggregates reuse that partitioning.
+    The rows are first counted per whole row, which collapses copies map-side, then per
+    key; both steps combine within each task before their shuffle, so neither a group
+    of copies nor a key with many versions reaches one task whole.
     """
     whole = df.columns
-    rows = (
-        df.repartition(*[F.col(k) for k in keys])
-        .groupBy(*whole)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-    )
+    rows = df.groupBy(*whole).agg(F.count(F.lit(1)).alias("_copies"))
     return rows.groupBy(*keys).agg(
         F.sum("_copies").alias("n"), F.count(F.lit(1)).alias("n_distinct")
     )

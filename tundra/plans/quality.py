@@ -66,16 +66,12 @@ def yearly_quality(readings: DataFrame) -> DataFrame:
     """Per (station, year of obs_date): rows, missing values, suspect flags, exact copies
     and keys carrying conflicting versions.
 
-    Rows are partitioned by the natural key once; the count per whole row and the count
-    per key both reuse that partitioning, and only per-key results reach the final,
-    partially aggregated shuffle by (station, year).
+    Rows are counted per whole row first (copies collapse map-side), then per natural
+    key, then per (station, year); every step combines within each task before its
+    shuffle, so a group of copies or a much-corrected key never reaches one task whole.
     """
     whole = readings.columns
-    per_row = (
-        readings.repartition(*[F.col(k) for k in READING_KEY])
-        .groupBy(*whole)
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
+    per_row = readings.groupBy(*whole).agg(F.count(F.lit(1)).alias("_c"))
     per_key = per_row.groupBy(*READING_KEY).agg(
         F.sum("_c").alias("_rows"),
         F.count(F.lit(1)).alias("_distinct"),
