@@ -128,3 +128,42 @@ def test_saved_table_refuses_to_overwrite(spark, sf0001):
     with pytest.raises(Exception):
         retail.items_below_mean_price(spark, sf0001, table=name, replace=False)
     assert retail.items_below_mean_price(spark, sf0001, table=name, replace=True).count() > 0
+
+
+def _arrivals(spark, sf0001, folder, where):
+    readings = spark.read.parquet(os.path.join(sf0001, "temp_readings.parquet"))
+    readings.where(where).repartition(3).write.mode("append").parquet(folder)
+    return readings
+
+
+def test_stream_dedupe_over_arriving_files_resumes(spark, sf0001, scratch):
+    src, target, ckpt = (os.path.join(scratch, n) for n in ("arrivals", "current", "ckpt"))
+    readings = _arrivals(spark, sf0001, src, "year(loaded_at) < 1990")
+
+    def run():
+        source = spark.readStream.schema(readings.schema).option("maxFilesPerTrigger", 1).parquet(src)
+        ingest.stream_upsert_readings(source, target, ckpt)
+        return storage.current_readings(spark, target)
+
+    early = run().collect()
+    want_early = current_versions(readings.where("year(loaded_at) < 1990"), "temperature")
+    assert compare(early, want_early.drop("n_versions").collect()) is None
+    _arrivals(spark, sf0001, src, "year(loaded_at) >= 1990")
+    final = run().collect()
+    want = current_versions(readings, "temperature").drop("n_versions").collect()
+    assert compare(final, want) is None
+
+
+def test_streaming_extremes_over_arriving_files(spark, sf0001, scratch):
+    from tundra.plans.quality import daily_summary
+
+    src, target, ckpt = (os.path.join(scratch, n) for n in ("arrivals", "daily", "ckpt"))
+    readings = _arrivals(spark, sf0001, src, "year(loaded_at) < 1990")
+    source = spark.readStream.schema(readings.schema).option("maxFilesPerTrigger", 1).parquet(src)
+    extremes.stream_daily_extremes(source, target, ckpt)
+    _arrivals(spark, sf0001, src, "year(loaded_at) >= 1990")
+    source = spark.readStream.schema(readings.schema).option("maxFilesPerTrigger", 1).parquet(src)
+    extremes.stream_daily_extremes(source, target, ckpt)
+    got = spark.read.parquet(target).select(*extremes.EXTREME_COLUMNS).collect()
+    want = daily_summary(readings).select(*extremes.EXTREME_COLUMNS).collect()
+    assert compare(got, want) is None

@@ -15,9 +15,8 @@ from tundra.functions.timeofday import observation_instant, second_of_day
 from tundra.operators.keys import version_counts
 from tundra.operators.latest import latest_per_key
 from tundra.plans.climate import daily_precipitation
-from tundra.plans.retail import save_table
 from tundra.session import result_table
-from tundra.sources.tables import load
+from tundra.sources.tables import load, save_table
 
 READING_KEY = ["station", "obs_date", "obs_time"]
 LATE_AFTER_HOURS = 48.0

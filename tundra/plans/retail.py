@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tundra.operators.keys import dangling_references, duplicate_keys
 from tundra.session import result_table
-from tundra.sources.tables import load
+from tundra.sources.tables import load, save_table
 
 SALARY_BAND = (9000.0, 10000.0)
 
@@ -120,15 +120,6 @@ def items_cheaper_than_mean(items: DataFrame) -> DataFrame:
     return items.where(F.col("price") < mean_price).select("id", "name", "price", "supplier")
 
 
-def save_table(df: DataFrame, name: str, replace: bool = False) -> DataFrame:
-    """Save ``df`` as a named table and return the table read back.
-
-    An existing table is an error unless ``replace`` is asked for.
-    """
-    df.write.mode("overwrite" if replace else "errorifexists").saveAsTable(name)
-    return df.sparkSession.table(name)
-
-
 # ---------------------------------------------------------------------------
 # Parameters picked from the data
 # ---------------------------------------------------------------------------
