@@ -99,3 +99,18 @@ def test_station_text_round_trip(spark, scratch, make_stations):
     assert rows[0].name == "Linköping Malmslätt A" and rows[0].valid_to is None
     assert rows[1].sensor_height is None and rows[1].elevation is None
     assert str(rows[1].valid_to) == "2001-12-31 23:59:59"
+
+
+def test_reading_files_are_judged_like_lines(spark, scratch):
+    from tundra.sources.lines import read_reading_files
+
+    folder = os.path.join(scratch, "feed")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.csv"), "w") as f:
+        f.write("\n".join(line for _, _, line in LINES[:7]) + "\n")
+    with open(os.path.join(folder, "b.csv"), "w") as f:
+        f.write("\n".join(line for _, _, line in LINES[7:]))
+    parsed = read_reading_files(spark, folder)
+    good = well_formed_readings(parsed, "temperature", ["file_name"]).collect()
+    assert len(good) == 3 and {r.file_name.rsplit("/", 1)[-1] for r in good} == {"a.csv", "b.csv"}
+    assert malformed_lines(parsed).count() == len(LINES) - 3
