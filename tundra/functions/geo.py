@@ -40,8 +40,8 @@ def point_distance_km(lat_col, lon_col, latitude: float, longitude: float,
     """Distance from a fixed point to the coordinates in two columns.
 
     With ``swap_axes`` the latitude is used as longitude and the reverse, for both the
-    point and the column values, which is how the original forecasting scripts measured
-    distance; the default uses the coordinates as such.
+    point and the column values (the legacy distance of the standard forecast presets);
+    the default uses the coordinates as such.
     """
     lat_col, lon_col = _col(lat_col), _col(lon_col)
     if swap_axes:

@@ -40,7 +40,7 @@ def elapsed_days(target_date: str, date_col) -> Column:
 def seasonal_days(days) -> Column:
     """Distance within the year: ``m = days mod 365``, then ``min(m, 365 - m)``.
 
-    Leap days are ignored, as in the original seasonal forecast.
+    Leap days are ignored.
     """
     m = F.pmod(_col(days), F.lit(DAYS_PER_SEASON_YEAR))
     return F.least(m, F.lit(DAYS_PER_SEASON_YEAR) - m)
@@ -66,7 +66,8 @@ def folded_hours_legacy(forward) -> Column:
     """Folded hour distance as the seasonal forecast computed it.
 
     Above 12 hours the value is ``24 - h / 3600``, otherwise ``h / 3600``: the hours are
-    divided by 3600 a second time.  Kept only to reproduce that forecast's numbers.
+    divided by 3600 a second time.  Kept for the legacy seasonal preset, whose numbers
+    depend on it; ``circular_hours`` is the plain folded distance.
     """
     f = _col(forward)
     return F.when(f > 12, F.lit(24.0) - f / 3600.0).otherwise(f / 3600.0)

@@ -59,8 +59,8 @@ class KernelSpec:
     ``'circular'`` (shortest way round the clock) or ``'legacy'`` (the folded form of
     the seasonal forecast, which divides hours by 3600 a second time).  ``double_kernel``
     applies the date and hour kernels twice, ``K(K(x, h), h)``.  ``swap_axes`` exchanges
-    latitude and longitude for the place and every station, reproducing the original
-    scripts' distances; the default measures true distances.
+    latitude and longitude for the place and every station (the legacy distance of the
+    standard presets); the default measures true distances.
     """
 
     latitude: float
@@ -77,7 +77,7 @@ class KernelSpec:
     times: tuple[str, ...] = TARGET_TIMES
 
 
-# The three parameter sets of the original forecasts (all with exchanged axes).
+# The three standard parameter sets (all with the legacy exchanged-axes distance).
 FINAL = KernelSpec(58.4274, 14.826, "2013-11-04", 100.0, 50.0, 3.0, swap_axes=True)
 NARROW = KernelSpec(57.7236, 12.9641, "2013-11-02", 100.0, 10.0, 1.0, swap_axes=True)
 SEASONAL = KernelSpec(57.7236, 12.9641, "2013-11-02", 150.0, 30.0, 3.0,
