@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 from tundra.functions.timeofday import observation_instant, second_of_day
 from tundra.operators.keys import version_counts
 from tundra.operators.latest import latest_per_key
-from tundra.plans.climate import daily_precipitation
+from tundra.plans.climate import daily_precipitation, year_month
 from tundra.session import result_table
 from tundra.sources.tables import load, save_table
 
@@ -145,6 +145,25 @@ def repeated_keys(readings: DataFrame) -> DataFrame:
     return counts.where((F.col("n") > 1) | any_null).select(*READING_KEY, "n", "n_distinct")
 
 
+def correction_effect(readings: DataFrame) -> DataFrame:
+    """Per (year, month, station): how much keeping only the current version of each
+    reading changes the monthly mean temperature.
+
+    ``n_rows`` counts every delivered row and ``n_current`` the current versions (one
+    per natural key); ``mean_delivered`` averages the non-NULL temperatures of all rows,
+    ``mean_current`` those of the current versions, and ``change`` is their difference.
+    Both sides are monthly aggregates before they are joined.
+    """
+    t = F.col("temperature")
+    delivered = readings.groupBy(*year_month(), "station").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.avg(t).alias("mean_delivered"))
+    current = current_versions(readings, "temperature").groupBy(*year_month(), "station").agg(
+        F.count(F.lit(1)).alias("n_current"), F.avg(t).alias("mean_current"))
+    return delivered.join(current, ["year", "month", "station"], "inner").select(
+        "year", "month", "station", "n_rows", "n_current", "mean_delivered", "mean_current",
+        (F.col("mean_current") - F.col("mean_delivered")).alias("change"))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over the input tables
 # ---------------------------------------------------------------------------
@@ -205,6 +224,11 @@ def station_reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return record_gaps(load(spark, data_dir, "temp_readings"))
 
 
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly means of all delivered temperature rows against the current versions."""
+    return correction_effect(load(spark, data_dir, "temp_readings"))
+
+
 def reading_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Natural keys of temperature readings that occur in more than one row."""
     return repeated_keys(load(spark, data_dir, "temp_readings"))
@@ -291,3 +315,18 @@ WITH r AS (SELECT station, obs_date, obs_time, temperature, quality, loaded_at,
 SELECT station, obs_date, obs_time, CAST(sum(c) AS BIGINT) AS n, count(*) AS n_distinct
 FROM r GROUP BY station, obs_date, obs_time
 HAVING sum(c) > 1 OR station IS NULL OR obs_date IS NULL OR obs_time IS NULL"""
+
+CORRECTION_IMPACT_SQL = """
+WITH cur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY station, obs_date, obs_time
+                                 ORDER BY loaded_at DESC, temperature DESC NULLS LAST,
+                                          quality DESC NULLS LAST) AS rn
+    FROM temp_readings) WHERE rn = 1),
+a AS (SELECT CAST(year(obs_date) AS INTEGER) AS year, CAST(month(obs_date) AS INTEGER) AS month, station,
+             count(*) AS n_rows, avg(temperature) AS mean_delivered FROM temp_readings GROUP BY 1, 2, 3),
+c AS (SELECT CAST(year(obs_date) AS INTEGER) AS year, CAST(month(obs_date) AS INTEGER) AS month, station,
+             count(*) AS n_current, avg(temperature) AS mean_current FROM cur GROUP BY 1, 2, 3)
+SELECT a.year, a.month, a.station, a.n_rows, c.n_current, a.mean_delivered, c.mean_current,
+       c.mean_current - a.mean_delivered AS change
+FROM a JOIN c ON a.year = c.year AND a.month = c.month AND a.station = c.station"""
