@@ -12,6 +12,7 @@ from oracle import compare, duck_connection, sql_rows
 MODULES = [
     "tundra.plans.climate",
     "tundra.plans.kernel",
+    "tundra.plans.backtest",
     "tundra.plans.retail",
     "tundra.plans.quality",
     "tundra.plans.storage",

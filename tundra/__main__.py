@@ -14,10 +14,10 @@ import argparse
 import inspect
 import sys
 
-from tundra.plans import batch, climate, kernel, quality, retail, storage
+from tundra.plans import backtest, batch, climate, kernel, quality, retail, storage
 from tundra.streaming import extremes, ingest
 
-_MODULES = (climate, kernel, quality, retail, storage, batch, ingest, extremes)
+_MODULES = (climate, kernel, backtest, quality, retail, storage, batch, ingest, extremes)
 
 
 def jobs() -> dict:
