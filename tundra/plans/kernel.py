@@ -151,12 +151,14 @@ def reading_features(readings: DataFrame, stations: DataFrame, spec: KernelSpec
 # Forecasts
 # ---------------------------------------------------------------------------
 
-def _finish(sums: DataFrame, spec: KernelSpec, num, den) -> DataFrame:
-    rows = F.array(*[
-        F.struct(F.lit(t).alias("target_time"), F.try_divide(num(i), den(i)).alias("prediction"))
+def _per_time(spec: KernelSpec) -> Column:
+    """One (target_time, prediction) struct per target time, from the sums ``num<i>`` and
+    ``den<i>``; a zero or missing total weight gives NULL."""
+    return F.array(*[
+        F.struct(F.lit(t).alias("target_time"),
+                 F.try_divide(F.col(f"num{i}"), F.col(f"den{i}")).alias("prediction"))
         for i, t in enumerate(spec.times)
     ])
-    return sums.select(F.explode(rows).alias("_r")).select("_r.target_time", "_r.prediction")
 
 
 def kernel_forecast(readings: DataFrame, stations: DataFrame, spec: KernelSpec) -> DataFrame:
@@ -187,7 +189,8 @@ def kernel_forecast(readings: DataFrame, stations: DataFrame, spec: KernelSpec)
         )
     else:
         raise ValueError(f"combine must be 'sum' or 'product', not {spec.combine!r}")
-    return _finish(sums, spec, lambda i: F.col(f"num{i}"), lambda i: F.col(f"den{i}"))
+    return sums.select(F.explode(_per_time(spec)).alias("_r")).select(
+        "_r.target_time", "_r.prediction")
 
 
 def kernel_forecast_series(readings: DataFrame, stations: DataFrame, spec: KernelSpec,
@@ -268,14 +271,9 @@ def kernel_forecast_at_stations(readings: DataFrame, stations: DataFrame, points
         *[F.sum(kd * F.col(f"a{i}")).alias(f"num{i}") for i in range(n)],
         *[F.sum(kd * F.col(f"b{i}")).alias(f"den{i}") for i in range(n)],
     )
-    rows = F.array(*[
-        F.struct(F.lit(t).alias("target_time"),
-                 F.try_divide(F.col(f"num{i}"), F.col(f"den{i}")).alias("prediction"))
-        for i, t in enumerate(spec.times)
-    ])
     return (
         places.select("place").join(per_place, "place", "left")
-        .select(F.col("place").alias("station"), F.explode(rows).alias("_r"))
+        .select(F.col("place").alias("station"), F.explode(_per_time(spec)).alias("_r"))
         .select("station", "_r.target_time", "_r.prediction")
     )
 
