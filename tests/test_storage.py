@@ -167,3 +167,19 @@ def test_streaming_extremes_over_arriving_files(spark, sf0001, scratch):
     got = spark.read.parquet(target).select(*extremes.EXTREME_COLUMNS).collect()
     want = daily_summary(readings).select(*extremes.EXTREME_COLUMNS).collect()
     assert compare(got, want) is None
+
+
+def test_continuous_dedupe_picks_up_new_files(spark, sf0001, scratch):
+    src, target, ckpt = (os.path.join(scratch, n) for n in ("arrivals", "current", "ckpt"))
+    readings = _arrivals(spark, sf0001, src, "year(loaded_at) < 1990")
+    source = spark.readStream.schema(readings.schema).parquet(src)
+    query = ingest.stream_upsert_readings(source, target, ckpt, interval="1 second")
+    try:
+        query.processAllAvailable()
+        _arrivals(spark, sf0001, src, "year(loaded_at) >= 1990")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = storage.current_readings(spark, target).collect()
+    want = current_versions(readings, "temperature").drop("n_versions").collect()
+    assert compare(got, want) is None

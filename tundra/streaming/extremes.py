@@ -33,14 +33,17 @@ def running_daily_extremes(readings: DataFrame) -> DataFrame:
     )
 
 
-def stream_daily_extremes(source: DataFrame, target: str, checkpoint: str) -> None:
+def stream_daily_extremes(source: DataFrame, target: str, checkpoint: str,
+                          interval: str | None = None):
+    """Keep running daily extremes in the table at ``target`` (see
+    :func:`tundra.streaming.ingest.run_to_end` for ``interval``)."""
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*EXTREME_COLUMNS).withColumn("obs_year", F.year("obs_date"))
         upsert_partitions(batch.sparkSession, rows, target, DAY_KEY, ["n_readings"], "obs_year")
 
     writer = (running_daily_extremes(source).writeStream.outputMode("update")
               .foreachBatch(apply).option("checkpointLocation", checkpoint))
-    run_to_end(writer)
+    return run_to_end(writer, interval)
 
 
 def streaming_daily_extremes(spark: SparkSession, data_dir: str, target: str | None = None,

@@ -33,20 +33,31 @@ def file_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
-def run_to_end(stream_writer) -> None:
-    """Process everything available now, then stop."""
+def run_to_end(stream_writer, interval: str | None = None):
+    """Start the query.
+
+    Without ``interval``: process everything available now, stop, and return ``None``.
+    With an ``interval`` such as ``"1 minute"``: keep running with that trigger and
+    return the running :class:`StreamingQuery` for the caller to manage.
+    """
+    if interval:
+        return stream_writer.trigger(processingTime=interval).start()
     query = stream_writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return None
 
 
-def stream_upsert_readings(source: DataFrame, target: str, checkpoint: str) -> None:
-    """Upsert every arriving reading into the keyed table at ``target``."""
+def stream_upsert_readings(source: DataFrame, target: str, checkpoint: str,
+                           interval: str | None = None):
+    """Upsert every arriving reading into the keyed table at ``target`` (see
+    :func:`run_to_end` for ``interval``)."""
     def apply(batch: DataFrame, batch_id: int) -> None:
         merge_reading_batch(batch.sparkSession, batch, target)
 
-    run_to_end(source.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint))
+    return run_to_end(source.writeStream.foreachBatch(apply)
+                      .option("checkpointLocation", checkpoint), interval)
 
 
 def readings_stream_dedupe(spark: SparkSession, data_dir: str, target: str | None = None,
@@ -67,9 +78,11 @@ PARSED_COLUMNS = ["file_name", "line_no", "feed", "station", "obs_date", "obs_se
                   "value", "quality"]
 
 
-def stream_parse_lines(source: DataFrame, out_dir: str, checkpoint: str) -> None:
+def stream_parse_lines(source: DataFrame, out_dir: str, checkpoint: str,
+                       interval: str | None = None):
     """Parse arriving lines; typed readings go to ``<out_dir>/readings`` and malformed
-    lines to ``<out_dir>/quarantine``, each batch into its own ``batch=N`` folder."""
+    lines to ``<out_dir>/quarantine``, each batch into its own ``batch=N`` folder (see
+    :func:`run_to_end` for ``interval``)."""
     def apply(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_reading_lines(batch).persist()
         try:
@@ -80,7 +93,8 @@ def stream_parse_lines(source: DataFrame, out_dir: str, checkpoint: str) -> None
         finally:
             parsed.unpersist()
 
-    run_to_end(source.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint))
+    return run_to_end(source.writeStream.foreachBatch(apply)
+                      .option("checkpointLocation", checkpoint), interval)
 
 
 def reading_lines_stream_parse(spark: SparkSession, data_dir: str, out_dir: str | None = None,
