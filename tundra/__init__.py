@@ -7,12 +7,13 @@ The library is organised by what the code does:
   time-of-day arithmetic) that stay inside Spark's generated code.
 * ``tundra.operators`` -- reusable DataFrame operators: extremes with their holders,
   latest version per key, key checks, proximity pairs, partition upserts.
-* ``tundra.plans``     -- the jobs themselves (climate statistics, kernel forecasts,
-  retail queries, data-quality reports, storage jobs).
+* ``tundra.plans``     -- the jobs themselves (climate statistics, kernel forecasts and
+  their backtest, retail queries, data-quality reports, storage jobs, the climate batch).
 * ``tundra.streaming`` -- Structured Streaming versions of the ingest and dedupe jobs.
 
-Every job is a function from DataFrames to a DataFrame; the ``*_job`` style wrappers
-that take ``(spark, data_dir)`` read the Parquet tables named after the inputs.
+Every job is a function from DataFrames to a DataFrame, and a function named after the
+report takes ``(spark, data_dir)`` and reads the Parquet tables named after the inputs.
+``python -m tundra --list`` lists those jobs.
 """
 
 __version__ = "0.1.0"
