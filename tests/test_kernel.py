@@ -138,3 +138,12 @@ def test_bandwidth_profile_ranges(spark):
     assert xs == [("days_before", x) for x in range(3, 8)] + [("distance_km", x) for x in (1, 2, 3, 4)]
     empty = kernel.bandwidth_profile(feats.where("false"), {"distance_km": (150.0,)})
     assert empty.count() == 0
+
+
+def test_unlisted_station_dropped_or_failing(make_temps, make_stations):
+    temps = make_temps([("1", "2000-01-01", "06:00:00", 1.0), ("7", "2000-01-02", "06:00:00", 50.0)])
+    stations = make_stations([("1", 58.0, 15.0)])
+    rows = kernel.kernel_forecast(temps, stations, _spec()).collect()
+    assert all(r.prediction == pytest.approx(1.0) for r in rows)
+    with pytest.raises(Exception, match="unlisted station 7"):
+        kernel.kernel_forecast(temps, stations, _spec(on_missing="error")).collect()

@@ -58,7 +58,9 @@ class KernelSpec:
     ``hour_metric`` is ``'forward'`` (hours forward to the target, in [0, 24)),
     ``'circular'`` (shortest way round the clock) or ``'legacy'`` (the folded form of
     the seasonal forecast, which divides hours by 3600 a second time).  ``double_kernel``
-    applies the date and hour kernels twice, ``K(K(x, h), h)``.  ``swap_axes`` exchanges
+    applies the date and hour kernels twice, ``K(K(x, h), h)``.  ``on_missing`` decides
+    what a reading of a station missing from the station list does: ``'drop'`` leaves it
+    out, ``'error'`` fails the job.  ``swap_axes`` exchanges
     latitude and longitude for the place and every station (the legacy distance of the
     standard presets); the default measures true distances.
     """
@@ -75,6 +77,7 @@ class KernelSpec:
     double_kernel: bool = False
     swap_axes: bool = False
     times: tuple[str, ...] = TARGET_TIMES
+    on_missing: str = "drop"
 
 
 # The three standard parameter sets (all with the legacy exchanged-axes distance).
@@ -125,21 +128,31 @@ def station_distances(stations: DataFrame, spec: KernelSpec) -> DataFrame:
     )
 
 
-def history(readings: DataFrame, stations: DataFrame, before_date: str) -> DataFrame:
+def history(readings: DataFrame, stations: DataFrame, before_date: str,
+            on_missing: str = "drop") -> DataFrame:
     """Readings dated before ``before_date`` with a temperature and a listed station.
 
-    Columns: ``station, obs_date, obs_second, temperature`` plus the station columns.
-    Readings of unlisted stations are dropped by the inner join; copies stay.
+    Columns: ``station, obs_date, obs_second, temperature`` plus the station columns;
+    copies stay.  Readings of unlisted stations are dropped by the inner join, or, with
+    ``on_missing='error'``, fail the job naming the station.
     """
     rows = readings.where(
         (F.col("obs_date") < F.lit(before_date).cast("date")) & F.col("temperature").isNotNull()
     ).select("station", "obs_date", second_of_day("obs_time").alias("obs_second"), "temperature")
-    return rows.join(stations, "station", "inner")
+    if on_missing == "drop":
+        return rows.join(stations, "station", "inner")
+    if on_missing != "error":
+        raise ValueError(f"on_missing must be 'drop' or 'error', not {on_missing!r}")
+    listed = stations.withColumn("_listed", F.lit(True))
+    joined = rows.join(listed, "station", "left")
+    checked = F.when(F.col("_listed").isNull(), F.raise_error(
+        F.concat(F.lit("reading of unlisted station "), F.col("station")))).otherwise(F.lit(True))
+    return joined.where(checked).drop("_listed")
 
 
 def reading_features(readings: DataFrame, stations: DataFrame, spec: KernelSpec = FINAL) -> DataFrame:
     """``distance_km, days_before, temperature`` of every reading before the target date."""
-    h = history(readings, station_distances(stations, spec), spec.target_date)
+    h = history(readings, station_distances(stations, spec), spec.target_date, spec.on_missing)
     return h.select(
         "distance_km",
         elapsed_days(spec.target_date, "obs_date").cast("int").alias("days_before"),
@@ -166,7 +179,7 @@ def kernel_forecast(readings: DataFrame, stations: DataFrame, spec: KernelSpec)
 
     The readings are scanned once; see the module notes for the algebra.
     """
-    h = history(readings, station_distances(stations, spec), spec.target_date)
+    h = history(readings, station_distances(stations, spec), spec.target_date, spec.on_missing)
     kd = gaussian("distance_km", spec.h_distance)
     ka = date_weight(elapsed_days(spec.target_date, "obs_date"), spec)
     t = F.col("temperature")
@@ -202,7 +215,7 @@ def kernel_forecast_series(readings: DataFrame, stations: DataFrame, spec: Kerne
     day's sums are spread to the target dates after it with a bounded ``sequence``, and
     the date kernel is applied there.  One row per target date; NULL without weight.
     """
-    h = history(readings, station_distances(stations, spec), last_date)
+    h = history(readings, station_distances(stations, spec), last_date, spec.on_missing)
     kd = gaussian("distance_km", spec.h_distance)
     kt = hour_weight(_second(target_time), F.col("obs_second"), spec)
     t = F.col("temperature")
@@ -245,7 +258,7 @@ def kernel_forecast_at_stations(readings: DataFrame, stations: DataFrame, points
     """
     if spec.combine != "product":
         raise ValueError("forecasts for many places need the product kernel")
-    h = history(readings, stations.select("station"), spec.target_date)
+    h = history(readings, stations.select("station"), spec.target_date, spec.on_missing)
     ka = date_weight(elapsed_days(spec.target_date, "obs_date"), spec)
     per_second = h.groupBy("station", "obs_second").agg(
         F.sum(ka * F.col("temperature")).alias("a"), F.sum(ka).alias("b"))
