@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,10 +85,11 @@ def test_climate_batch_rerun_keeps_complete_folders(spark, sf0001, scratch):
     assert len(first) == 16 and first["warm_months_top20"] == 20
     kept = os.path.join(out, "yearly_max_temperature")
     stamp = sorted(os.listdir(kept))
-    # A stopped run: one folder lost its commit marker and must be written again.
-    os.remove(os.path.join(out, "station_screen", "_SUCCESS"))
+    # A stopped run: one report never got published (the test removes its own output).
+    shutil.rmtree(os.path.join(out, "station_screen"))
     again = {r.job: r.rows for r in batch.climate_jobs_batch(spark, sf0001, out).collect()}
     assert again == first and sorted(os.listdir(kept)) == stamp
+    assert os.path.isdir(os.path.join(out, "station_screen"))
 
 
 def test_stream_dedupe_restart_resumes(spark, sf0001, scratch):

@@ -1,31 +1,38 @@
 """Entry point that runs every station climate report and writes each to its own folder.
 
-Each report goes to ``<out_dir>/<report>`` as ``;``-separated text part files.  A folder
-whose write committed (Spark's ``_SUCCESS`` marker) is complete and is left as it is on a
-rerun; a folder without the marker, left by a stopped run, is written again.  The result
-lists each report with the number of rows its folder holds, counted from the files.
+Each report goes to ``<out_dir>/<report>`` as ``;``-separated text part files.  A report
+is first written to its own attempt folder under ``<out_dir>/_attempts`` and renamed to
+its final name only after Spark committed the write, so a report folder exists only when
+it is complete.  A rerun after a stop skips the reports that exist and writes the missing
+ones; nothing already written is removed or rewritten.  The result lists each report with
+the number of rows its folder holds, counted from the files.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tundra.plans.climate import CLIMATE_REPORTS, build_report
-from tundra.session import output_complete, stable_output_dir
+from tundra.session import output_complete, path_exists, rename_path, stable_output_dir
 from tundra.sources.text import write_delimited
 
 
 def run_climate_reports(spark: SparkSession, data_dir: str, out_dir: str,
                         reports=CLIMATE_REPORTS) -> DataFrame:
     """Write every report not yet complete under ``out_dir``; return ``job, rows``."""
+    root = out_dir.rstrip("/")
     for name in reports:
-        folder = f"{out_dir.rstrip('/')}/{name}"
-        if output_complete(spark, folder):
+        folder = f"{root}/{name}"
+        if path_exists(spark, folder):
             continue
-        write_delimited(build_report(spark, data_dir, name), folder, sep=";", mode="overwrite")
+        attempt = f"{root}/_attempts/{name}-{uuid.uuid4().hex[:12]}"
+        write_delimited(build_report(spark, data_dir, name), attempt, sep=";")
+        if not output_complete(spark, attempt) or not rename_path(spark, attempt, folder):
+            raise RuntimeError(f"could not publish report {name} from {attempt}")
     counts = [
         spark.read.text(f"{out_dir.rstrip('/')}/{name}")
         .agg(F.count(F.lit(1)).alias("rows"))

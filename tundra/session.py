@@ -140,3 +140,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def rename_path(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename ``source`` to ``target`` on the cluster file system (parent folders made)."""
+    src, fs = _hadoop_path(spark, source)
+    dst, _ = _hadoop_path(spark, target)
+    fs.mkdirs(dst.getParent())
+    return bool(fs.rename(src, dst))
