@@ -33,9 +33,10 @@ def run_climate_reports(spark: SparkSession, data_dir: str, out_dir: str,
         write_delimited(build_report(spark, data_dir, name), attempt, sep=";")
         if not output_complete(spark, attempt):
             raise RuntimeError(f"report {name} was not committed in {attempt}")
-        if not rename_path(spark, attempt, folder) and not path_exists(spark, folder):
+        # A concurrent run that published first keeps its own complete folder (a rename
+        # onto an existing folder would move the attempt inside it).
+        if not path_exists(spark, folder) and not rename_path(spark, attempt, folder):
             raise RuntimeError(f"could not publish report {name} from {attempt}")
-        # A concurrent run that published first leaves its own complete folder in place.
     counts = [
         spark.read.text(f"{out_dir.rstrip('/')}/{name}")
         .agg(F.count(F.lit(1)).alias("rows"))
