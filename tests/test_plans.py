@@ -52,3 +52,14 @@ def test_forecast_scans_readings_once(spark, sf0001):
     scans = re.findall(r"Scan parquet[^\n]*", text)
     reading_scans = [s for s in text.split("\n\n") if "Scan parquet" in s and "temp_readings" in s]
     assert len(reading_scans) == 1, scans
+
+
+@pytest.mark.parametrize("job", ["kernel_forecast_all_stations", "stations_within_radius",
+                                 "kernel_bandwidth_selection"])
+def test_place_station_pairs_use_an_equi_join(spark, sf0001, job):
+    from tundra.plans import backtest
+
+    fn = getattr(kernel, job, None) or getattr(backtest, job)
+    text = plan_text(fn(spark, sf0001))
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+    assert "_cx" in text  # the grid-cell key
