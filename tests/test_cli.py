@@ -20,3 +20,12 @@ def test_runs_a_job_into_a_new_folder(spark, sf0001, scratch):
     out = os.path.join(scratch, "warm")
     assert main(["monthly_warm_readings_strict", sf0001, "--out", out]) == 0
     assert any(n.startswith("part-") for n in os.listdir(out))
+
+
+def test_scale_settings_grow_with_input():
+    from tundra.session import scale_settings
+
+    small, large = scale_settings(1 << 30), scale_settings(100 * (1 << 40))
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert int(large["spark.sql.shuffle.partitions"]) == 100 * (1 << 40) // (256 << 20)
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"

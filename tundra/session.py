@@ -39,6 +39,30 @@ def build_session(app_name: str = "tundra", master: str | None = None, **conf: s
     return builder.getOrCreate()
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def scale_settings(input_bytes: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Session settings sized for an input of ``input_bytes``.
+
+    Scan splits and shuffle partitions target ``partition_bytes`` each.  The shuffle
+    partition count is an upper bound for the largest shuffle (the keyed dedupe moves
+    about as many bytes as it reads); adaptive execution coalesces the many smaller
+    shuffles of the aggregating jobs and splits skewed join partitions.  Streaming state
+    goes to RocksDB so that one row per station-day need not fit in executor memory.
+    """
+    partitions = max(200, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
+    }
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output.
 
