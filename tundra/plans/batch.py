@@ -10,14 +10,14 @@ the number of rows its folder holds, counted from the files.
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tundra.plans.climate import CLIMATE_REPORTS, build_report
-from tundra.session import output_complete, path_exists, rename_path, stable_output_dir
+from tundra.session import path_exists, stable_output_dir
+from tundra.sources.publish import publish_once
 from tundra.sources.text import write_delimited
 
 
@@ -26,17 +26,11 @@ def run_climate_reports(spark: SparkSession, data_dir: str, out_dir: str,
     """Write every report not yet complete under ``out_dir``; return ``job, rows``."""
     root = out_dir.rstrip("/")
     for name in reports:
-        folder = f"{root}/{name}"
-        if path_exists(spark, folder):
+        if path_exists(spark, f"{root}/{name}"):
             continue
-        attempt = f"{root}/_attempts/{name}-{uuid.uuid4().hex[:12]}"
-        write_delimited(build_report(spark, data_dir, name), attempt, sep=";")
-        if not output_complete(spark, attempt):
-            raise RuntimeError(f"report {name} was not committed in {attempt}")
-        # A concurrent run that published first keeps its own complete folder (a rename
-        # onto an existing folder would move the attempt inside it).
-        if not path_exists(spark, folder) and not rename_path(spark, attempt, folder):
-            raise RuntimeError(f"could not publish report {name} from {attempt}")
+        report_df = build_report(spark, data_dir, name)
+        publish_once(spark, lambda folder, df=report_df: write_delimited(df, folder, sep=";"),
+                     f"{root}/{name}", f"{root}/_attempts")
     counts = [
         spark.read.text(f"{out_dir.rstrip('/')}/{name}")
         .agg(F.count(F.lit(1)).alias("rows"))

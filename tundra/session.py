@@ -149,9 +149,10 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def write_small_file(spark: SparkSession, path: str, text: str) -> None:
-    """Create one small UTF-8 file through the cluster file system (overwriting)."""
+    """Create one small UTF-8 file through the cluster file system; an existing file is
+    an error and is left as it is."""
     p, fs = _hadoop_path(spark, path)
-    out = fs.create(p, True)
+    out = fs.create(p, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:

@@ -3,8 +3,8 @@
 Both jobs read a Parquet folder as a file stream and handle each micro-batch in
 ``foreachBatch``; Spark records progress in the query's checkpoint folder, so a restarted
 query resumes with the first batch it had not committed.  Each batch's writes are
-idempotent -- an upsert under a maximum rule, or an overwrite of that batch's own output
-folder -- so a batch replayed after a failure changes nothing.
+idempotent -- an upsert under a maximum rule, or a batch output folder published once by
+renaming a completed attempt -- so a batch replayed after a failure changes nothing.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tundra.plans.storage import current_readings, merge_reading_batch
 from tundra.session import fresh_output_dir, is_directory
 from tundra.sources.lines import malformed_lines, parse_reading_lines
+from tundra.sources.publish import publish_once
 from tundra.sources.tables import load, table_path
 
 
@@ -81,15 +82,19 @@ PARSED_COLUMNS = ["file_name", "line_no", "feed", "station", "obs_date", "obs_se
 def stream_parse_lines(source: DataFrame, out_dir: str, checkpoint: str,
                        interval: str | None = None):
     """Parse arriving lines; typed readings go to ``<out_dir>/readings`` and malformed
-    lines to ``<out_dir>/quarantine``, each batch into its own ``batch=N`` folder (see
+    lines to ``<out_dir>/quarantine``, each batch into its own ``batch=N`` folder published
+    once (see
     :func:`run_to_end` for ``interval``)."""
     def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         parsed = parse_reading_lines(batch).persist()
         try:
-            (parsed.where(~F.col("malformed")).select(*PARSED_COLUMNS)
-             .write.mode("overwrite").parquet(f"{out_dir}/readings/batch={batch_id}"))
-            (malformed_lines(parsed)
-             .write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}"))
+            good = parsed.where(~F.col("malformed")).select(*PARSED_COLUMNS)
+            publish_once(spark, lambda folder: good.write.parquet(folder),
+                         f"{out_dir}/readings/batch={batch_id}", f"{out_dir}/_attempts")
+            bad = malformed_lines(parsed)
+            publish_once(spark, lambda folder: bad.write.parquet(folder),
+                         f"{out_dir}/quarantine/batch={batch_id}", f"{out_dir}/_attempts")
         finally:
             parsed.unpersist()
 
