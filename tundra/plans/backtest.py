@@ -6,17 +6,18 @@ history dated before its own day, for every combination of distance, day and hou
 widths in a grid, and reports the mean absolute and root-mean-square error of each
 combination.  Forecasts use the product kernel of :mod:`tundra.plans.kernel`.
 
-The plan never pairs targets with readings.  With ``S`` the sum of temperatures and
-``N`` the count of readings per (station, date, second of day), a forecast for place
-``p``, day ``d`` and time ``t`` is
-
-    sum_st kd(p, st) * sum_date ka(d - date) * sum_sec kt(t, sec) * S  /  (same with N)
-
-and the three sums are taken one at a time: over seconds for each target time (at most
-24 whole hours), over dates for each target day of the window (a bounded ``sequence``),
-and over stations for each place, through the grid equi-join of
-:mod:`tundra.operators.proximity`.  Every intermediate is bounded by stations x calendar
-days x target times, not by the number of readings.  History older than the day
+The plan never pairs targets with readings.  A forecast for place ``p``, day ``d`` and
+time ``t`` is
+
+    sum_st kd(p, st) * sum_date ka(d - date) * sum_(readings of st on date) kt(t) * T
+    / (the same with 1 in place of T)
+
+and the three sums are taken one at a time: over each station's readings of a day, for
+every target time (at most 24 whole hours) with the hour kernels computed per reading;
+over dates, for each target day of the window (a bounded ``sequence``); and over
+stations, for each place, through the grid equi-join of :mod:`tundra.operators.proximity`.
+Every intermediate is bounded by stations x calendar days x target times, not by the
+number of readings, and nothing is grouped by time of day.  History older than the day
 kernel's exact-zero support (27.3 widths) is skipped, which changes no sum.
 """
 
@@ -68,23 +69,36 @@ def forecast_backtest(readings: DataFrame, stations: DataFrame, places: DataFram
     targets = backtest_targets(readings, places, first_date, last_date)
     # Target times are whole hours of the day: at most 24 values.
     hours = sorted(r[0] for r in targets.select("target_second").distinct().collect())
+    grid = list(itertools.product(distance_widths, day_widths, hour_widths))
+    if not hours:
+        return _scores(readings.sparkSession.range(1), grid, scored=False)
     oldest = F.date_sub(F.lit(first_date).cast("date"),
                         int(math.ceil(max(day_widths) * math.sqrt(GAUSSIAN_ZERO_SQUARED))))
     history = readings.where(
         (F.col("obs_date") < F.lit(last_date).cast("date")) & (F.col("obs_date") >= oldest)
         & F.col("temperature").isNotNull()
     ).join(stations.select("station"), "station", "left_semi")
-    per_second = history.groupBy("station", "obs_date", second_of_day("obs_time").alias("sec")).agg(
-        F.sum("temperature").alias("s"), F.count(F.lit(1)).alias("n"))
+    sec = second_of_day("obs_time")
+    history = history.select("station", "obs_date", sec.alias("sec"), "temperature").where(
+        F.col("sec").isNotNull())
 
-    # 1. Sum over seconds of day, for each target time and hour width.
-    at_time = per_second.withColumn("target_second", F.explode(F.array(*[F.lit(h) for h in hours])))
+    # 1. Sum over the readings of each station and day, for each target time and hour
+    #    width (hour kernels computed per reading; nothing is grouped by time of day).
     hour_sums = []
-    for ht in hour_widths:
-        kt = gaussian(forward_hours(F.col("target_second"), F.col("sec")), ht)
-        hour_sums += [F.sum(kt * F.col("s")).alias(f"s_{_tag(ht)}"),
-                      F.sum(kt * F.col("n")).alias(f"n_{_tag(ht)}")]
-    per_day = at_time.groupBy("station", "obs_date", "target_second").agg(*hour_sums)
+    for j, target in enumerate(hours):
+        for ht in hour_widths:
+            kt = gaussian(forward_hours(target, F.col("sec")), ht)
+            hour_sums += [F.sum(kt * F.col("temperature")).alias(f"s_{j}_{_tag(ht)}"),
+                          F.sum(kt).alias(f"n_{j}_{_tag(ht)}")]
+    per_station_day = history.groupBy("station", "obs_date").agg(*hour_sums)
+    at_time = F.array(*[
+        F.struct(F.lit(target).alias("target_second"),
+                 *[F.col(f"{kind}_{j}_{_tag(ht)}").alias(f"{kind}_{_tag(ht)}")
+                   for ht in hour_widths for kind in ("s", "n")])
+        for j, target in enumerate(hours)
+    ])
+    per_day = per_station_day.select("station", "obs_date", F.explode(at_time).alias("_t")).select(
+        "station", "obs_date", "_t.*")
 
     # 2. Sum over days before each target day, for each day width.
     first, last = F.lit(first_date).cast("date"), F.lit(last_date).cast("date")
@@ -107,7 +121,6 @@ def forecast_backtest(readings: DataFrame, stations: DataFrame, places: DataFram
                               F.col("longitude").alias("_p_lon")).dropDuplicates(["place"])
     pairs = neighbourhood_pairs(place_pos, model, "_p_lat", "_p_lon", "_s_lat", "_s_lon",
                                 gaussian_support_km(max(distance_widths)))
-    grid = list(itertools.product(distance_widths, day_widths, hour_widths))
     place_sums = []
     for hd, ha, ht in grid:
         kd = gaussian("distance_km", hd)
@@ -129,13 +142,20 @@ def forecast_backtest(readings: DataFrame, stations: DataFrame, places: DataFram
             F.sum(F.abs(err) * F.col("c")).alias(f"a_{key}"),
             F.sum(err * err * F.col("c")).alias(f"q_{key}"),
         ]
-    totals = scored.agg(*error_sums)
+    return _scores(scored.agg(*error_sums), grid, scored=True)
+
+
+def _scores(totals: DataFrame, grid, scored: bool) -> DataFrame:
+    """One row per width combination from the error sums (or empty scores)."""
+    def value(name, kind):
+        return F.col(name) if scored else F.lit(None).cast(kind)
+
     rows = F.array(*[
         F.struct(F.lit(hd).alias("h_distance"), F.lit(ha).alias("h_days"),
                  F.lit(ht).alias("h_hours"),
-                 F.coalesce(F.col(f"k_{k}"), F.lit(0)).cast("long").alias("n_targets"),
-                 F.try_divide(F.col(f"a_{k}"), F.col(f"k_{k}")).alias("mae"),
-                 F.sqrt(F.try_divide(F.col(f"q_{k}"), F.col(f"k_{k}"))).alias("rmse"))
+                 F.coalesce(value(f"k_{k}", "long"), F.lit(0)).cast("long").alias("n_targets"),
+                 F.try_divide(value(f"a_{k}", "double"), value(f"k_{k}", "long")).alias("mae"),
+                 F.sqrt(F.try_divide(value(f"q_{k}", "double"), value(f"k_{k}", "long"))).alias("rmse"))
         for hd, ha, ht in grid
         for k in [f"{_tag(hd)}_{_tag(ha)}_{_tag(ht)}"]
     ])
