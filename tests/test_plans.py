@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import os
 import re
 
 import pytest
@@ -56,10 +57,11 @@ def test_forecast_scans_readings_once(spark, sf0001):
 
 @pytest.mark.parametrize("job", ["kernel_forecast_all_stations", "stations_within_radius",
                                  "kernel_bandwidth_selection"])
-def test_place_station_pairs_use_an_equi_join(spark, sf0001, job):
+def test_place_station_pairs_use_an_equi_join(spark, data_root, job):
     from tundra.plans import backtest
 
     fn = getattr(kernel, job, None) or getattr(backtest, job)
-    text = plan_text(fn(spark, sf0001))
+    # The larger folder has held-out targets for the backtest, so its full plan is built.
+    text = plan_text(fn(spark, os.path.join(data_root, "sf0.1")))
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
     assert "_cx" in text  # the grid-cell key

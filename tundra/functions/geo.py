@@ -50,8 +50,13 @@ def point_distance_km(lat_col, lon_col, latitude: float, longitude: float,
 
 
 def gaussian(x, width: float) -> Column:
-    """Gaussian weight ``exp(-(x / width)^2)`` (no one-half factor, no normaliser)."""
-    return F.exp(-F.pow(_col(x) / F.lit(float(width)), 2))
+    """Gaussian weight ``exp(-(x / width)^2)`` (no one-half factor, no normaliser).
+
+    The square is a multiplication: the same correctly rounded value as ``pow(r, 2)``
+    at a fraction of its cost, which matters in per-reading kernels.
+    """
+    r = _col(x) / F.lit(float(width))
+    return F.exp(-(r * r))
 
 
 def gaussian_support_km(width: float) -> float:

@@ -6,19 +6,24 @@ great-circle distance from the place, on the reading's age in days and on the ho
 the reading's time of day forward to the target time.  The kernels are added or
 multiplied, and the forecast is ``sum(w * temperature) / sum(w)``.
 
-One pass over the readings serves all target times, and no reading is shuffled:
-
-* the distance kernel is computed once per station, on the station table, which meets
-  the readings in a broadcast hash join;
-* each reading gets its date kernel and one hour kernel per target time (a few ``exp``
-  per row, all in generated code);
-* every task folds its readings into one row of sums -- for each target time
-  ``sum(w * T)`` and ``sum(w)`` -- and a single-partition step adds those rows up.
-
-Nothing is grouped by station or by time of day, so a station holding a large share of
-the readings, or reporting at every second of the day, changes nothing.  (Grouping by
-second of day before the shuffle was measured about 15% faster on small inputs, but a
-station reporting at any second makes every task ship up to 86,400 partial rows.)
+One pass over the readings serves all target times.  Only the hour kernel depends on the
+target time, and it reads only the reading's second of day, so the readings are first
+reduced to sufficient sums per second of day (at most 86,400 groups whatever the data
+size); the eleven forecasts are then finished from those sums:
+
+* product: ``A = sum(kd*ka*T)``, ``B = sum(kd*ka)``; forecast ``sum(kt*A) / sum(kt*B)``
+* sum:     ``A = sum((kd+ka)*T)``, ``B = sum(kd+ka)``, ``S = sum(T)``, ``N = count``;
+           forecast ``sum(A + kt*S) / sum(B + kt*N)``
+
+The station distances are computed once on the station table, before it meets the
+readings, and Spark broadcasts that table when its size allows.
+
+Per reading the work is one hash-aggregate update; the hour kernels (an ``exp`` each,
+eleven per target set) run on the per-second sums after the shuffle.  The map side
+combines before shuffling, so each task ships at most 86,400 rows (one per second of the
+day) however its readings are spread; a second of the day or a station holding a large
+share of the readings changes nothing.  Computing the eleven hour kernels per reading
+instead, with no grouping, was measured at about twenty times the per-reading CPU.
 """
 
 from __future__ import annotations
@@ -176,41 +181,32 @@ def _per_time(spec: KernelSpec) -> Column:
     ])
 
 
-def with_hour_weights(rows: DataFrame, spec: KernelSpec) -> DataFrame:
-    """Add the hour kernel ``kt<i>`` of each target time to every reading.
-
-    Readings without a readable time of day carry no weight for any target time and
-    drop out, so they count in neither the numerator nor the denominator.
-    """
-    return rows.where(F.col("obs_second").isNotNull()).select(
-        "*", *[hour_weight(_second(x), F.col("obs_second"), spec).alias(f"kt{i}")
-               for i, x in enumerate(spec.times)])
-
-
 def kernel_forecast(readings: DataFrame, stations: DataFrame, spec: KernelSpec) -> DataFrame:
     """One row per target time: ``target_time``, ``prediction`` (NULL without weight).
 
-    The readings are scanned once and folded into one row of sums per task; see the
-    module notes.
+    The readings are scanned once; see the module notes for the algebra.
     """
-    h = with_hour_weights(
-        history(readings, station_distances(stations, spec), spec.target_date, spec.on_missing),
-        spec)
+    h = history(readings, station_distances(stations, spec), spec.target_date, spec.on_missing)
     kd = gaussian("distance_km", spec.h_distance)
     ka = date_weight(elapsed_days(spec.target_date, "obs_date"), spec)
     t = F.col("temperature")
-    n = len(spec.times)
     if spec.combine == "product":
-        w = kd * ka
-        sums = h.agg(*[F.sum(w * F.col(f"kt{i}") * t).alias(f"num{i}") for i in range(n)],
-                     *[F.sum(w * F.col(f"kt{i}")).alias(f"den{i}") for i in range(n)])
+        per_second = h.groupBy("obs_second").agg(
+            F.sum(kd * ka * t).alias("a"), F.sum(kd * ka).alias("b"))
+        kts = [hour_weight(_second(x), F.col("obs_second"), spec) for x in spec.times]
+        sums = per_second.agg(
+            *[F.sum(kt * F.col("a")).alias(f"num{i}") for i, kt in enumerate(kts)],
+            *[F.sum(kt * F.col("b")).alias(f"den{i}") for i, kt in enumerate(kts)],
+        )
     elif spec.combine == "sum":
-        base = kd + ka
-        sums = h.agg(F.sum(base * t).alias("a"), F.sum(base).alias("b"),
-                     *[F.sum(F.col(f"kt{i}") * t).alias(f"st{i}") for i in range(n)],
-                     *[F.sum(F.col(f"kt{i}")).alias(f"sk{i}") for i in range(n)])
-        sums = sums.select(*[(F.col("a") + F.col(f"st{i}")).alias(f"num{i}") for i in range(n)],
-                           *[(F.col("b") + F.col(f"sk{i}")).alias(f"den{i}") for i in range(n)])
+        per_second = h.groupBy("obs_second").agg(
+            F.sum((kd + ka) * t).alias("a"), F.sum(kd + ka).alias("b"),
+            F.sum(t).alias("s"), F.count(F.lit(1)).alias("n"))
+        kts = [hour_weight(_second(x), F.col("obs_second"), spec) for x in spec.times]
+        sums = per_second.agg(
+            *[F.sum(F.col("a") + kt * F.col("s")).alias(f"num{i}") for i, kt in enumerate(kts)],
+            *[F.sum(F.col("b") + kt * F.col("n")).alias(f"den{i}") for i, kt in enumerate(kts)],
+        )
     else:
         raise ValueError(f"combine must be 'sum' or 'product', not {spec.combine!r}")
     return sums.select(F.explode(_per_time(spec)).alias("_r")).select(
@@ -261,22 +257,22 @@ def kernel_forecast_at_stations(readings: DataFrame, stations: DataFrame, points
     """Product-kernel forecasts for many places at once.
 
     ``points`` has ``station, latitude, longitude`` (the place's own code and position).
-    The readings are reduced to per-station sums for every target time (each task ships
-    at most one row per station), and each place pairs with the stations in reach of its
-    distance kernel:
+    The readings are reduced to per-station sums for every target time (one row per
+    station), and each place pairs with the stations in reach of its distance kernel:
     beyond ``h * sqrt(746)`` km the kernel is exactly 0.0 in double precision, so the
     pairs are found with a grid equi-join rather than a Cartesian product and dropping
     the far pairs changes no sum.  One row per (place, target time).
     """
     if spec.combine != "product":
         raise ValueError("forecasts for many places need the product kernel")
-    h = with_hour_weights(
-        history(readings, stations.select("station"), spec.target_date, spec.on_missing), spec)
+    h = history(readings, stations.select("station"), spec.target_date, spec.on_missing)
     ka = date_weight(elapsed_days(spec.target_date, "obs_date"), spec)
-    t = F.col("temperature")
-    per_station = h.groupBy("station").agg(
-        *[F.sum(ka * F.col(f"kt{i}") * t).alias(f"a{i}") for i in range(len(spec.times))],
-        *[F.sum(ka * F.col(f"kt{i}")).alias(f"b{i}") for i in range(len(spec.times))],
+    per_second = h.groupBy("station", "obs_second").agg(
+        F.sum(ka * F.col("temperature")).alias("a"), F.sum(ka).alias("b"))
+    kts = [hour_weight(_second(x), F.col("obs_second"), spec) for x in spec.times]
+    per_station = per_second.groupBy("station").agg(
+        *[F.sum(kt * F.col("a")).alias(f"a{i}") for i, kt in enumerate(kts)],
+        *[F.sum(kt * F.col("b")).alias(f"b{i}") for i, kt in enumerate(kts)],
     )
     model = per_station.join(
         stations.select("station", F.col("latitude").alias("_s_lat"),
