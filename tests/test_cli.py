@@ -29,3 +29,8 @@ def test_scale_settings_grow_with_input():
     assert small["spark.sql.shuffle.partitions"] == "200"
     assert int(large["spark.sql.shuffle.partitions"]) == 100 * (1 << 40) // (256 << 20)
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_explains_a_job(spark, sf0001, capsys):
+    assert main(["kernel_forecast_product", sf0001, "--explain"]) == 0
+    assert "Physical Plan" in capsys.readouterr().out

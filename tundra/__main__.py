@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    python -m tundra JOB DATA_DIR [--out FOLDER] [--show N]
+    python -m tundra JOB DATA_DIR [--out FOLDER] [--show N] [--explain]
     spark-submit --py-files tundra.zip -m tundra ...   (or a small driver script)
 
 ``DATA_DIR`` holds the input tables as ``<table>.parquet``.  With ``--out`` the result is
@@ -42,6 +42,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result as ';'-separated text into this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--explain", action="store_true",
+                        help="print the job's formatted physical plan instead of running it")
     args = parser.parse_args(argv)
     available = jobs()
     if args.list or not args.job:
@@ -56,6 +58,9 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(f"tundra-{args.job}")
     result = available[args.job](spark, args.data_dir)
+    if args.explain:
+        result.explain(mode="formatted")
+        return 0
     if args.out:
         write_delimited(result, args.out)
     else:
