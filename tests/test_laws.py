@@ -74,3 +74,16 @@ def test_daily_series_day_equals_the_noon_forecast(spark, sf001):
     noon = [r.prediction for r in kernel.kernel_forecast_product(spark, sf001).collect()
             if r.target_time == "12:00:00"][0]
     assert series["2013-11-04"] == pytest.approx(noon, rel=1e-9)
+
+
+def test_batch_folders_hold_the_reports(spark, sf001, scratch):
+    from oracle import compare
+    from tundra.plans import batch
+    from tundra.sources.text import nullable, read_delimited
+
+    out = scratch + "/batch"
+    batch.climate_jobs_batch(spark, sf001, out).collect()
+    for name in climate.CLIMATE_REPORTS:
+        direct = climate.build_report(spark, sf001, name)
+        written = read_delimited(spark, f"{out}/{name}", nullable(direct.schema)).collect()
+        assert compare(written, direct.collect()) is None, name

@@ -16,4 +16,4 @@ report takes ``(spark, data_dir)`` and reads the Parquet tables named after the
 ``python -m tundra --list`` lists those jobs.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -6,6 +6,12 @@ its final name only after Spark committed the write, so a report folder exists o
 it is complete.  A rerun after a stop skips the reports that exist and writes the missing
 ones; nothing already written is removed or rewritten.  The result lists each report with
 the number of rows its folder holds, counted from the files.
+
+The readings are scanned once: a daily temperature rollup and a daily precipitation
+rollup (one row per station and day, see :mod:`tundra.plans.rollup`) are written under
+``<out_dir>/_rollups`` and every report is derived from them; only the two lists of tied
+readings read the readings again.  The written rollups also end the reports' lineage, so
+a lost executor recomputes from them, not from the readings.
 """
 
 from __future__ import annotations
@@ -15,9 +21,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tundra.plans.climate import CLIMATE_REPORTS, build_report
+from tundra.plans.climate import CLIMATE_REPORTS
+from tundra.plans.rollup import (
+    daily_precipitation_rollup,
+    daily_temperature_rollup,
+    report_from_rollups,
+)
 from tundra.session import path_exists, stable_output_dir
 from tundra.sources.publish import publish_once
+from tundra.sources.tables import load
 from tundra.sources.text import write_delimited
 
 
@@ -25,12 +37,18 @@ def run_climate_reports(spark: SparkSession, data_dir: str, out_dir: str,
                         reports=CLIMATE_REPORTS) -> DataFrame:
     """Write every report not yet complete under ``out_dir``; return ``job, rows``."""
     root = out_dir.rstrip("/")
-    for name in reports:
-        if path_exists(spark, f"{root}/{name}"):
-            continue
-        report_df = build_report(spark, data_dir, name)
-        publish_once(spark, lambda folder, df=report_df: write_delimited(df, folder, sep=";"),
-                     f"{root}/{name}", f"{root}/_attempts")
+    missing = [name for name in reports if not path_exists(spark, f"{root}/{name}")]
+    if missing:
+        temps = load(spark, data_dir, "temp_readings")
+        temp_daily = _written(spark, daily_temperature_rollup(temps), root, "temperature")
+        precip_daily = _written(
+            spark, daily_precipitation_rollup(load(spark, data_dir, "precip_readings")),
+            root, "precipitation")
+        region = load(spark, data_dir, "regional_stations")
+        for name in missing:
+            report_df = report_from_rollups(name, temp_daily, precip_daily, temps, region)
+            publish_once(spark, lambda folder, df=report_df: write_delimited(df, folder, sep=";"),
+                         f"{root}/{name}", f"{root}/_attempts")
     counts = [
         spark.read.text(f"{out_dir.rstrip('/')}/{name}")
         .agg(F.count(F.lit(1)).alias("rows"))
@@ -40,6 +58,13 @@ def run_climate_reports(spark: SparkSession, data_dir: str, out_dir: str,
     return reduce(DataFrame.unionByName, counts)
 
 
+def _written(spark: SparkSession, df: DataFrame, root: str, name: str) -> DataFrame:
+    """``df`` written once as Parquet under ``<root>/_rollups/<name>`` and read back."""
+    folder = f"{root}/_rollups/{name}"
+    publish_once(spark, lambda target: df.write.parquet(target), folder, f"{root}/_attempts")
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def climate_jobs_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run all sixteen climate reports over the tables in ``data_dir``.
 

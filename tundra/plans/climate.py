@@ -183,12 +183,16 @@ def screen_stations(temps: DataFrame, precip: DataFrame, temp_band=TEMPERATURE_B
     closed or open.
     """
     hottest = temps.groupBy("station").agg(F.max("temperature").alias("max_temperature"))
-    wettest_tenths = (
-        precip.groupBy("station", "obs_date")
-        .agg(F.sum(precipitation_tenths()).alias("day_tenths"))
-        .groupBy("station")
-        .agg(F.max("day_tenths").alias("max_tenths"))
-    )
+    day_tenths = precip.groupBy("station", "obs_date").agg(
+        F.sum(precipitation_tenths()).alias("day_tenths"))
+    return screen_from(hottest, day_tenths, temp_band, precip_band, precip_inclusive)
+
+
+def screen_from(hottest: DataFrame, day_tenths: DataFrame, temp_band=TEMPERATURE_BAND,
+                precip_band=PRECIPITATION_BAND, precip_inclusive: bool = True) -> DataFrame:
+    """The station screen from per-station maxima (``station, max_temperature``) and
+    daily precipitation totals in tenths (``station, obs_date, day_tenths``)."""
+    wettest_tenths = day_tenths.groupBy("station").agg(F.max("day_tenths").alias("max_tenths"))
     lo, hi = (int(round(b * 10)) for b in precip_band)
     m = F.col("max_tenths")
     wet = m.between(lo, hi) if precip_inclusive else (m > lo) & (m < hi)
@@ -218,7 +222,11 @@ def regional_monthly_precipitation_of(precip: DataFrame, region: DataFrame,
     per (year, month, station) before they meet the station list, which is itself
     reduced to (station, listings).
     """
-    totals = monthly_station_totals(precip, years)
+    return regional_from_totals(monthly_station_totals(precip, years), region, membership)
+
+
+def regional_from_totals(totals: DataFrame, region: DataFrame, membership: str = "semi") -> DataFrame:
+    """Regional monthly means from station totals (``year, month, station, total_tenths``)."""
     listings = region.groupBy("station").agg(F.count(F.lit(1)).alias("listings"))
     if membership == "semi":
         members = totals.join(listings.select("station"), "station", "left_semi")
