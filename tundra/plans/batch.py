@@ -35,7 +35,10 @@ from tundra.sources.text import write_delimited
 
 def run_climate_reports(spark: SparkSession, data_dir: str, out_dir: str,
                         reports=CLIMATE_REPORTS) -> DataFrame:
-    """Write every report not yet complete under ``out_dir``; return ``job, rows``."""
+    """Write every report not yet complete under ``out_dir``; return ``job, rows``.
+
+    An output folder serves one input: its rollups and reports are reused on a rerun.
+    """
     root = out_dir.rstrip("/")
     missing = [name for name in reports if not path_exists(spark, f"{root}/{name}")]
     if missing:
@@ -50,7 +53,7 @@ def run_climate_reports(spark: SparkSession, data_dir: str, out_dir: str,
             publish_once(spark, lambda folder, df=report_df: write_delimited(df, folder, sep=";"),
                          f"{root}/{name}", f"{root}/_attempts")
     counts = [
-        spark.read.text(f"{out_dir.rstrip('/')}/{name}")
+        spark.read.text(f"{root}/{name}")
         .agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(name).alias("job"), "rows")
         for name in reports
