@@ -429,10 +429,12 @@ def kernel_features_sample(spark: SparkSession, data_dir: str, fraction: float =
     """A Bernoulli sample of the kernel features written as ``a, b, c`` text parts.
 
     Each row is kept independently with probability ``fraction``; the same seed over the
-    same input gives the same rows.  Returns the rows read back from the text.
+    same input gives the same rows.  The sample is rebalanced before the write (a shuffle
+    of the sampled rows only), so adaptive execution writes a few well-sized files rather
+    than one small file per input task.  Returns the rows read back from the text.
     """
     sample = reading_features(*_inputs(spark, data_dir), FINAL).sample(
-        withReplacement=False, fraction=fraction, seed=seed)
+        withReplacement=False, fraction=fraction, seed=seed).hint("rebalance")
     path = path or fresh_output_dir(spark, "kernel_features_sample")
     write_feature_text(sample, path)
     return read_delimited(spark, path, nullable(FEATURE_SCHEMA), sep=",",
