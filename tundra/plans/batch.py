@@ -16,6 +16,7 @@ a lost executor recomputes from them, not from the readings.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,7 @@ from tundra.sources.text import write_delimited
 
 
 def run_climate_reports(spark: SparkSession, data_dir: str, out_dir: str,
-                        reports=CLIMATE_REPORTS) -> DataFrame:
+                        reports=CLIMATE_REPORTS, parallel_jobs: int = 4) -> DataFrame:
     """Write every report not yet complete under ``out_dir``; return ``job, rows``.
 
     An output folder serves one input: its rollups and reports are reused on a rerun.
@@ -48,10 +49,17 @@ def run_climate_reports(spark: SparkSession, data_dir: str, out_dir: str,
             spark, daily_precipitation_rollup(load(spark, data_dir, "precip_readings")),
             root, "precipitation")
         region = load(spark, data_dir, "regional_stations")
-        for name in missing:
+
+        def publish(name: str) -> None:
             report_df = report_from_rollups(name, temp_daily, precip_daily, temps, region)
-            publish_once(spark, lambda folder, df=report_df: write_delimited(df, folder, sep=";"),
+            publish_once(spark, lambda folder: write_delimited(report_df, folder, sep=";"),
                          f"{root}/{name}", f"{root}/_attempts")
+
+        # The reports are small independent jobs over the rollups; a few at a time keep
+        # the cluster busy while each one's short stages start and finish.
+        with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+            for done in [pool.submit(publish, name) for name in missing]:
+                done.result()
     counts = [
         spark.read.text(f"{root}/{name}")
         .agg(F.count(F.lit(1)).alias("rows"))
