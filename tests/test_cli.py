@@ -34,3 +34,11 @@ def test_scale_settings_grow_with_input():
 def test_explains_a_job(spark, sf0001, capsys):
     assert main(["kernel_forecast_product", sf0001, "--explain"]) == 0
     assert "Physical Plan" in capsys.readouterr().out
+
+
+def test_forecast_with_own_parameters(spark, sf0001, capsys):
+    args = ["forecast", sf0001, "--lat", "58.4274", "--lon", "14.826", "--date", "2000-11-04",
+            "--widths", "100", "50", "3", "--combine", "product", "--times", "12:00:00", "18:00:00"]
+    assert main(args) == 0
+    out = capsys.readouterr().out
+    assert "12:00:00" in out and "18:00:00" in out and "04:00:00" not in out

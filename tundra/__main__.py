@@ -1,6 +1,8 @@
 """Run one job from the command line.
 
     python -m tundra JOB DATA_DIR [--out FOLDER] [--show N] [--explain]
+    python -m tundra forecast DATA_DIR --lat 58.4274 --lon 14.826 --date 2013-11-04 \
+        [--widths 100 50 3] [--combine sum|product] [--swap-axes] [--times 04:00:00 ...]
     spark-submit --py-files tundra.zip -m tundra ...   (or a small driver script)
 
 ``DATA_DIR`` holds the input tables as ``<table>.parquet``.  With ``--out`` the result is
@@ -35,7 +37,37 @@ def jobs() -> dict:
     return found
 
 
+def forecast_main(argv: list[str]) -> int:
+    """``forecast``: a kernel forecast for any place, date, widths and combination."""
+    parser = argparse.ArgumentParser(prog="tundra forecast")
+    parser.add_argument("data_dir")
+    parser.add_argument("--lat", type=float, required=True)
+    parser.add_argument("--lon", type=float, required=True)
+    parser.add_argument("--date", required=True, help="target date YYYY-MM-DD")
+    parser.add_argument("--widths", type=float, nargs=3, default=(100.0, 50.0, 3.0),
+                        metavar=("KM", "DAYS", "HOURS"))
+    parser.add_argument("--combine", choices=("sum", "product"), default="sum")
+    parser.add_argument("--swap-axes", action="store_true",
+                        help="use the legacy exchanged-axes distance of the standard presets")
+    parser.add_argument("--times", nargs="+", help="target times HH:MM:SS (default: 11 times)")
+    args = parser.parse_args(argv)
+    from tundra.plans.kernel import TARGET_TIMES, KernelSpec, kernel_forecast
+    from tundra.session import build_session
+    from tundra.sources.tables import load
+
+    spec = KernelSpec(args.lat, args.lon, args.date, *args.widths, combine=args.combine,
+                      swap_axes=args.swap_axes, times=tuple(args.times or TARGET_TIMES))
+    spark = build_session("tundra-forecast")
+    result = kernel_forecast(load(spark, args.data_dir, "temp_readings"),
+                             load(spark, args.data_dir, "weather_stations"), spec)
+    result.show(len(spec.times), truncate=False)
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv[:1] == ["forecast"]:
+        return forecast_main(argv[1:])
     parser = argparse.ArgumentParser(prog="tundra", description=__doc__.split("\n")[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?")
