@@ -114,3 +114,24 @@ def test_reading_files_are_judged_like_lines(spark, scratch):
     good = well_formed_readings(parsed, "temperature", ["file_name"]).collect()
     assert len(good) == 3 and {r.file_name.rsplit("/", 1)[-1] for r in good} == {"a.csv", "b.csv"}
     assert malformed_lines(parsed).count() == len(LINES) - 3
+
+
+def test_line_scan_writes_readings_and_quarantine(spark, scratch, lines):
+    from tundra.plans.storage import scan_reading_lines
+
+    readings, quarantine = scan_reading_lines(lines, "temperature", os.path.join(scratch, "scan"))
+    assert sorted(r.line_no for r in readings.collect()) == [1, 2, 12]
+    bad = {r.line_no: r.line for r in quarantine.collect()}
+    assert sorted(bad) == [3, 4, 5, 6, 7, 8, 9, 10, 11, 13, 14]
+    assert bad[3] == "102170;2013-11-02;06:00:00;x;G"
+    with pytest.raises(Exception, match="malformed reading line"):
+        scan_reading_lines(lines, "temperature", os.path.join(scratch, "strict"), strict=True)
+
+
+def test_malformed_station_file_fails(spark, scratch):
+    path = os.path.join(scratch, "bad_stations.csv")
+    # A station line with a latitude that is not a number, made up for the test.
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("85240;Somewhere;2.0;north;15.5;1943-01-01 00:00:00;;93.0\n")
+    with pytest.raises(Exception):
+        read_stations_csv(spark, path).collect()
