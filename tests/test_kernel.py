@@ -147,3 +147,12 @@ def test_unlisted_station_dropped_or_failing(make_temps, make_stations):
     assert all(r.prediction == pytest.approx(1.0) for r in rows)
     with pytest.raises(Exception, match="unlisted station 7"):
         kernel.kernel_forecast(temps, stations, _spec(on_missing="error")).collect()
+
+
+def test_second_of_day_forms(spark):
+    from tundra.functions.timeofday import second_of_day
+
+    values = ["06:00:00", "23:59:59", "6:00:00", " 06:30:00", "06:00", "xx:00:00", "00:00:00"]
+    rows = spark.createDataFrame([(v,) for v in values], "t string").select(
+        second_of_day("t").alias("s")).collect()
+    assert [r.s for r in rows] == [21600, 86399, 21600, 23400, None, None, 0]

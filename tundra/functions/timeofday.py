@@ -14,10 +14,17 @@ def _col(c) -> Column:
 
 
 def second_of_day(time_text) -> Column:
-    """Seconds since midnight of an ``HH:MM:SS`` string; NULL if a part is not a number."""
+    """Seconds since midnight of an ``HH:MM:SS`` string; NULL if a part is not a number.
+
+    The usual eight-character form is read by position, which allocates nothing; any
+    other form (one-digit hours, surrounding spaces) falls back to splitting on ``:``.
+    """
     t = _col(time_text)
+    canonical = (F.length(t) == 8) & (F.substring(t, 3, 1) == ":") & (F.substring(t, 6, 1) == ":")
+    fixed = [F.substring(t, start, 2).try_cast("int") for start in (1, 4, 7)]
     parts = [F.split_part(t, F.lit(":"), F.lit(i)).try_cast("int") for i in (1, 2, 3)]
-    return parts[0] * 3600 + parts[1] * 60 + parts[2]
+    return F.when(canonical, fixed[0] * 3600 + fixed[1] * 60 + fixed[2]).otherwise(
+        parts[0] * 3600 + parts[1] * 60 + parts[2])
 
 
 def time_text(seconds: int) -> str:
