@@ -156,3 +156,12 @@ def test_second_of_day_forms(spark):
     rows = spark.createDataFrame([(v,) for v in values], "t string").select(
         second_of_day("t").alias("s")).collect()
     assert [r.s for r in rows] == [21600, 86399, 21600, 23400, None, None, 0]
+
+
+def test_out_of_range_times_are_null_not_errors(spark):
+    from tundra.functions.timeofday import second_of_day
+
+    values = ["999999999", "24:00:00", "12:60:00", "-1:00:00", "99999:00:00"]
+    rows = spark.createDataFrame([(v,) for v in values], "t string").select(
+        second_of_day("t").alias("s")).collect()
+    assert [r.s for r in rows] == [None] * 5

@@ -121,3 +121,35 @@ def test_line_rules_equal_a_plain_validator(spark, lines):
                                "file_name string, line_no bigint, line string")
     got = {r.line_no: not r.malformed for r in parse_reading_lines(df).collect()}
     assert got == {i: _valid(s) for i, s in enumerate(lines)}
+
+
+def _seconds(text: str):
+    parts = text.split(":")
+    parts += [""] * (3 - len(parts))
+    try:
+        h, m, s = (int(p.strip()) if p.strip().lstrip("+-").isdigit() else None for p in parts[:3])
+    except ValueError:
+        return None
+    if None in (h, m, s) or not (0 <= h <= 23 and 0 <= m <= 59 and 0 <= s <= 59):
+        return None
+    return h * 3600 + m * 60 + s
+
+
+times = st.one_of(
+    st.builds(lambda h, m, s: f"{h:02d}:{m:02d}:{s:02d}", st.integers(0, 23), st.integers(0, 59),
+              st.integers(0, 59)),
+    st.builds(lambda h, m, s: f"{h}:{m:02d}:{s:02d}", st.integers(0, 23), st.integers(0, 59),
+              st.integers(0, 59)),
+    st.text(alphabet="0123456789: x", min_size=0, max_size=9),
+)
+
+
+@SETTINGS
+@given(values=st.lists(times, min_size=1, max_size=40))
+def test_second_of_day_matches_a_plain_reading(spark, values):
+    from tundra.functions.timeofday import second_of_day
+
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i long, t string").select(
+        "i", second_of_day("t").alias("s")).collect()
+    got = {r.i: r.s for r in rows}
+    assert got == {i: _seconds(v) for i, v in enumerate(values)}

@@ -13,8 +13,15 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _clock_seconds(h: Column, m: Column, s: Column) -> Column:
+    """``h*3600 + m*60 + s`` when the parts form a time of day, else NULL (never overflows)."""
+    valid = h.between(0, 23) & m.between(0, 59) & s.between(0, 59)
+    return F.when(valid, h * 3600 + m * 60 + s)
+
+
 def second_of_day(time_text) -> Column:
-    """Seconds since midnight of an ``HH:MM:SS`` string; NULL if a part is not a number.
+    """Seconds since midnight of an ``HH:MM:SS`` string; NULL if a part is not a number
+    or out of range (hours 0-23, minutes and seconds 0-59).
 
     The usual eight-character form is read by position, which allocates nothing; any
     other form (one-digit hours, surrounding spaces) falls back to splitting on ``:``.
@@ -23,8 +30,7 @@ def second_of_day(time_text) -> Column:
     canonical = (F.length(t) == 8) & (F.substring(t, 3, 1) == ":") & (F.substring(t, 6, 1) == ":")
     fixed = [F.substring(t, start, 2).try_cast("int") for start in (1, 4, 7)]
     parts = [F.split_part(t, F.lit(":"), F.lit(i)).try_cast("int") for i in (1, 2, 3)]
-    return F.when(canonical, fixed[0] * 3600 + fixed[1] * 60 + fixed[2]).otherwise(
-        parts[0] * 3600 + parts[1] * 60 + parts[2])
+    return F.when(canonical, _clock_seconds(*fixed)).otherwise(_clock_seconds(*parts))
 
 
 def time_text(seconds: int) -> str:
