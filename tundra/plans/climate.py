@@ -53,8 +53,12 @@ def year_month(date_col: str = "obs_date") -> list[Column]:
 
 
 def precipitation_tenths(col: str = "precipitation") -> Column:
-    """Precipitation as a whole number of tenths of a mm, so sums are exact."""
-    return F.round(F.col(col) * 10).cast("long")
+    """Precipitation as a whole number of tenths of a mm, so sums are exact.
+
+    A value that is not a finite amount (NaN, infinite, beyond a long) counts as missing
+    rather than failing the job.
+    """
+    return F.round(F.col(col) * 10).try_cast("long")
 
 
 def from_tenths(col: Column) -> Column:
