@@ -153,3 +153,46 @@ def test_second_of_day_matches_a_plain_reading(spark, values):
         "i", second_of_day("t").alias("s")).collect()
     got = {r.i: r.s for r in rows}
     assert got == {i: _seconds(v) for i, v in enumerate(values)}
+
+
+day_rows = st.lists(
+    st.tuples(st.sampled_from(["1", "22"]), st.integers(0, 40),
+              st.one_of(st.none(), st.sampled_from([0.0, 0.0, 0.1, 2.5]))),
+    min_size=1, max_size=40)
+
+
+@SETTINGS
+@given(rows=day_rows)
+def test_gaps_and_dry_spells_equal_brute_force(spark, rows):
+    from tundra.plans.climate import dry_spells
+    from tundra.plans.quality import record_gaps
+
+    base = dt.date(2000, 1, 1)
+    typed = [(s, base + dt.timedelta(days=d), "06:00:00", v, "G", dt.datetime(2000, 3, 1))
+             for s, d, v in rows]
+    precip = spark.createDataFrame(typed, "station string, obs_date date, obs_time string, "
+                                          "precipitation double, quality string, loaded_at timestamp_ntz")
+    temps = precip.withColumnRenamed("precipitation", "temperature")
+
+    for station in {s for s, _, _ in rows}:
+        days = sorted({d for s, d, _ in rows if s == station})
+        gaps = [b - a - 1 for a, b in zip(days, days[1:])]
+        got = {r.station: r for r in record_gaps(temps).collect()}[station]
+        assert (got.n_days, got.max_gap_days) == (len(days), max(gaps) if gaps else None)
+
+        totals = {}
+        for s, d, v in rows:
+            if s == station and v is not None:
+                totals[d] = round(totals.get(d, 0.0) + v, 6)
+        reported = {d for s, d, v in rows if s == station and v is not None}
+        dry = sorted(d for d in reported if totals[d] == 0)
+        longest, run, prev = 0, 0, None
+        for d in dry:
+            run = run + 1 if prev is not None and d == prev + 1 else 1
+            longest, prev = max(longest, run), d
+        spells = {r.station: r for r in dry_spells(precip).collect()}.get(station)
+        if spells is None:
+            assert not reported
+        else:
+            assert (spells.n_days, spells.n_dry_days, spells.longest_dry_spell) == (
+                len(reported), len(dry), longest)
