@@ -196,3 +196,28 @@ def test_gaps_and_dry_spells_equal_brute_force(spark, rows):
         else:
             assert (spells.n_days, spells.n_dry_days, spells.longest_dry_spell) == (
                 len(reported), len(dry), longest)
+
+
+extreme_rows = st.lists(
+    st.tuples(st.integers(1999, 2001), st.sampled_from(["9", "10", "99999", "102170", "1"]),
+              st.one_of(st.none(), st.sampled_from([-3.5, 0.0, 7.25, 7.25, 30.0]))),
+    min_size=1, max_size=30)
+
+
+@SETTINGS
+@given(rows=extreme_rows, kind=st.sampled_from(["min", "max"]))
+def test_extremes_and_ties_equal_brute_force(spark, rows, kind):
+    from tundra.operators.extremes import extreme_with_holder, rows_at_extreme
+
+    df = spark.createDataFrame(rows, "year int, station string, temperature double")
+    pick = min if kind == "min" else max
+    want_one, want_all = {}, []
+    for year in {y for y, _, t in rows if t is not None}:
+        values = [(t, s) for y, s, t in rows if y == year and t is not None]
+        best = pick(t for t, _ in values)
+        want_one[year] = (pick(s for t, s in values if t == best), best)
+        want_all += [(year, s, t) for y, s, t in rows if y == year and t == best]
+    got_one = {r.year: (r.station, r.temperature) for r in
+               extreme_with_holder(df, ["year"], "temperature", "station", kind).collect()}
+    got_all = sorted(tuple(r) for r in rows_at_extreme(df, ["year"], "temperature", kind).collect())
+    assert got_one == want_one and got_all == sorted(want_all)
