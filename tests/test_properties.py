@@ -221,3 +221,31 @@ def test_extremes_and_ties_equal_brute_force(spark, rows, kind):
                extreme_with_holder(df, ["year"], "temperature", "station", kind).collect()}
     got_all = sorted(tuple(r) for r in rows_at_extreme(df, ["year"], "temperature", kind).collect())
     assert got_one == want_one and got_all == sorted(want_all)
+
+
+@SETTINGS
+@given(rows=versions)
+def test_current_versions_follow_the_rule(spark, rows):
+    from tundra.plans.quality import current_versions
+
+    day = dt.date(2000, 1, 1)
+    typed = [(s, day, "06:00:00", t, q, dt.datetime(2000, 1, 2) + dt.timedelta(hours=h))
+             for s, h, t, q in rows]
+    df = spark.createDataFrame(typed, "station string, obs_date date, obs_time string, "
+                                      "temperature double, quality string, loaded_at timestamp_ntz")
+
+    def rank(row):  # NULL sorts lowest
+        _, _, _, t, q, loaded = row
+        return (loaded, t is not None, t if t is not None else 0.0, q is not None, q or "")
+
+    want = {}
+    for row in typed:
+        key = row[0]
+        if key not in want or rank(row) > rank(want[key][0]):
+            want[key] = (row, want.get(key, (None, 0))[1])
+        want[key] = (want[key][0], sum(1 for r in typed if r[0] == key))
+    got = {r.station: r for r in current_versions(df, "temperature").collect()}
+    assert set(got) == set(want)
+    for key, (row, n) in want.items():
+        g = got[key]
+        assert (g.temperature, g.quality, g.loaded_at, g.n_versions) == (row[3], row[4], row[5], n)
