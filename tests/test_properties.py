@@ -8,6 +8,7 @@ import math
 import os
 import re
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -249,3 +250,64 @@ def test_current_versions_follow_the_rule(spark, rows):
     for key, (row, n) in want.items():
         g = got[key]
         assert (g.temperature, g.quality, g.loaded_at, g.n_versions) == (row[3], row[4], row[5], n)
+
+
+forecast_rows = st.lists(
+    st.tuples(st.sampled_from(["1", "2", "3"]), st.integers(1, 400), st.integers(0, 86399),
+              st.floats(-30, 30, allow_nan=False).map(lambda x: round(x, 1))),
+    min_size=1, max_size=25)
+
+
+@SETTINGS
+@given(rows=forecast_rows, combine=st.sampled_from(["sum", "product"]),
+       date_metric=st.sampled_from(["elapsed", "seasonal"]),
+       hour_metric=st.sampled_from(["forward", "legacy", "circular"]),
+       double=st.booleans(), swap=st.booleans())
+def test_forecast_equals_the_direct_formula(spark, rows, combine, date_metric, hour_metric,
+                                            double, swap):
+    from tundra.plans.kernel import KernelSpec, kernel_forecast
+
+    coords = {"1": (58.0, 15.0), "2": (59.2, 16.4), "3": (57.1, 13.9)}
+    target = dt.date(2001, 6, 1)
+    typed = [(s, target - dt.timedelta(days=d), f"{sec // 3600:02d}:{sec % 3600 // 60:02d}:{sec % 60:02d}",
+              t, "G", dt.datetime(2001, 6, 2)) for s, d, sec, t in rows]
+    temps = spark.createDataFrame(typed, "station string, obs_date date, obs_time string, "
+                                         "temperature double, quality string, loaded_at timestamp_ntz")
+    stations = spark.createDataFrame(
+        [(s, f"S{s}", 2.0, la, lo, dt.datetime(1900, 1, 1), None, 1.0) for s, (la, lo) in coords.items()],
+        "station string, name string, sensor_height double, latitude double, longitude double, "
+        "valid_from timestamp_ntz, valid_to timestamp_ntz, elevation double")
+    spec = KernelSpec(58.4, 14.8, target.isoformat(), 120.0, 40.0, 2.5, combine=combine,
+                      date_metric=date_metric, hour_metric=hour_metric, double_kernel=double,
+                      swap_axes=swap)
+
+    def k(x, h):
+        return math.exp(-(x / h) ** 2)
+
+    def weight(s, d, sec, tsec):
+        la, lo = coords[s]
+        km = _km((spec.longitude, spec.latitude), (lo, la)) if swap else _km(
+            (spec.latitude, spec.longitude), (la, lo))
+        days = d if date_metric == "elapsed" else min(d % 365, 365 - d % 365)
+        f = ((tsec - sec) % 86400) / 3600.0
+        if hour_metric == "legacy":
+            f = 24 - f / 3600.0 if f > 12 else f / 3600.0
+        elif hour_metric == "circular":
+            f = min(f, 24 - f)
+        ka, kt = k(days, spec.h_days), k(f, spec.h_hours)
+        if double:
+            ka, kt = k(ka, spec.h_days), k(kt, spec.h_hours)
+        kd = k(km, spec.h_distance)
+        return kd * ka * kt if combine == "product" else kd + ka + kt
+
+    got = {r.target_time: r.prediction for r in kernel_forecast(temps, stations, spec).collect()}
+    for time_text in spec.times:
+        h, m, s_ = (int(p) for p in time_text.split(":"))
+        tsec = h * 3600 + m * 60 + s_
+        ws = [(weight(s, d, sec, tsec), t) for s, d, sec, t in rows]
+        den = sum(w for w, _ in ws)
+        want = None if den == 0 else sum(w * t for w, t in ws) / den
+        if want is None:
+            assert got[time_text] is None
+        else:
+            assert got[time_text] == pytest.approx(want, rel=1e-9, abs=1e-9)
