@@ -311,3 +311,23 @@ def test_forecast_equals_the_direct_formula(spark, rows, combine, date_metric, h
             assert got[time_text] is None
         else:
             assert got[time_text] == pytest.approx(want, rel=1e-9, abs=1e-9)
+
+
+text_rows = st.lists(
+    st.tuples(st.one_of(st.none(), st.integers(-10**9, 10**9)),
+              st.one_of(st.none(), st.floats(-1e6, 1e6, allow_nan=False).map(lambda x: round(x, 3))),
+              st.one_of(st.none(), st.text(alphabet="abcÅäöé -_0123456789", min_size=1, max_size=12))),
+    min_size=0, max_size=30)
+
+
+@SETTINGS
+@given(rows=text_rows)
+def test_delimited_text_round_trip(spark, tmp_path_factory, rows):
+    from tundra.sources.text import write_and_read_back
+
+    df = spark.createDataFrame(rows, "a bigint, b double, c string")
+    path = os.path.join(str(tmp_path_factory.mktemp("text")), "out")
+    back = write_and_read_back(spark, df, path).collect()
+    # Empty text reads back as NULL, as it is written for NULL.
+    want = [(a, b, c) for a, b, c in rows]
+    assert compare(back, want) is None

@@ -19,10 +19,15 @@ def write_delimited(df: DataFrame, path: str, sep: str = ";", mode: str = "error
     """Write ``df`` as headerless ``sep``-separated text part files into ``path``.
 
     With the default ``mode`` an existing ``path`` is an error and is not modified.
+    Values are written as they are: leading and trailing spaces are kept (Spark's CSV
+    writer would trim them by default).  An empty text and NULL are both written as an
+    empty field and read back as NULL.
     """
     (
         df.write.mode(mode)
         .option("sep", sep)
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("header", "false")
         .option("nullValue", "")
         .option("emptyValue", "")
