@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,18 +25,28 @@ def text_of(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once per row.  Inside the lambdas of array
+    functions an expression would otherwise be computed again for every element."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def merged_runs(starts: Column, width: int) -> Column:
     """Merge overlapping or touching intervals ``[s, s + width)`` given by a sorted array of
     distinct starts into ``array<struct<start, end>>``.  Linear in the array's length."""
-    opens = F.filter(starts, lambda s, i: (i == 0) | (s > F.get(starts, i - 1) + width))
-    last = F.size(starts) - 1
-    closes = F.filter(starts, lambda s, i: (i == last) | (F.get(starts, i + 1) > s + width))
-    return F.zip_with(opens, closes, lambda s, e: F.struct(s.alias("start"), (e + width).alias("end")))
+    def merge(at: Column) -> Column:
+        last = F.size(at) - 1
+        opens = F.filter(at, lambda s, i: (i == 0) | (s > F.get(at, i - 1) + width))
+        closes = F.filter(at, lambda s, i: (i == last) | (F.get(at, i + 1) > s + width))
+        return F.zip_with(opens, closes, lambda s, e: F.struct(s.alias("start"), (e + width).alias("end")))
+    return let(starts, merge)
 
 
 def without_runs(items: Column, runs: Column) -> Column:
     """``items`` without the positions covered by ``runs`` (sorted, disjoint, from 0)."""
-    end = F.size(items)
-    gaps = F.concat(runs, F.array(F.struct(end.alias("start"), end.alias("end"))))
-    before = lambda i: F.when(i > 0, F.get(runs, i - 1)["end"]).otherwise(F.lit(0))
-    return F.flatten(F.transform(gaps, lambda r, i: F.slice(items, before(i) + 1, r["start"] - before(i))))
+    def cut(items: Column, runs: Column) -> Column:
+        end = F.size(items)
+        gaps = F.concat(runs, F.array(F.struct(end.alias("start"), end.alias("end"))))
+        before = lambda i: F.when(i > 0, F.get(runs, i - 1)["end"]).otherwise(F.lit(0))
+        return F.flatten(F.transform(gaps, lambda r, i: F.slice(items, before(i) + 1, r["start"] - before(i))))
+    return let(items, lambda x: let(runs, lambda r: cut(x, r)))

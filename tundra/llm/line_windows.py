@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tundra.llm.common import merged_runs, text_of, without_runs
+from tundra.llm.common import let, merged_runs, text_of, without_runs
 from tundra.sources.tables import load
 
 
@@ -25,18 +25,18 @@ def remove_repeated_windows(docs: DataFrame, window: int = 3) -> DataFrame:
     numbers of the original text, from 0, end excluded."""
     text = F.regexp_replace(F.lower(text_of()), r"[\x20\x09\x0B-\x0D]+", " ")
     lines = F.transform(F.split(text, "\n"), F.trim)
-    hashed = docs.select(
-        F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"), lines.alias("lines"),
-    ).where(F.size("lines") >= window).select(
-        "id", "version",
-        F.transform("lines", lambda x: F.when(x != "", F.xxhash64(x))).alias("codes"))
-    at = F.sequence(F.lit(0), F.size("codes") - window)
-    part = lambda i: [F.get("codes", i + k) for k in range(window)]
-    windows = F.filter(
-        F.transform(at, lambda i: F.when(F.coalesce(*part(i)).isNotNull(), F.struct(
-            i.alias("line"), F.xxhash64(*part(i)).alias("code"), F.hash(*part(i)).alias("more")))),
-        lambda w: w.isNotNull())
-    rows = hashed.select("id", "version", F.explode(windows).alias("w")).select("id", "version", "w.*")
+    codes = F.transform(lines, lambda x: F.when(x != "", F.xxhash64(x)))
+
+    def windows(codes):
+        part = lambda i: [F.get(codes, i + k) for k in range(window)]
+        at = F.when(F.size(codes) >= window, F.sequence(F.lit(0), F.size(codes) - window))
+        return F.filter(
+            F.transform(at, lambda i: F.when(F.coalesce(*part(i)).isNotNull(), F.struct(
+                i.alias("line"), F.xxhash64(*part(i)).alias("code"), F.hash(*part(i)).alias("more")))),
+            lambda w: w.isNotNull())
+
+    rows = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"),
+                       F.explode(let(codes, windows)).alias("w")).select("id", "version", "w.*")
 
     here = F.struct("id", "version", "line")
     repeated = (rows.groupBy("code", "more").agg(F.min(here).alias("first"), F.count(F.lit(1)).alias("n"))

@@ -133,6 +133,17 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 4, distance:
     return marked.join(groups, "print").select("doc_id", "print", "component_id")
 
 
+def one_of_each_group(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
+    """``docs`` with the smallest id of each group of near-duplicates only.  Rows that repeat
+    an id give one row; a row without an id stays if its whole group has none."""
+    found = near_duplicate_components(docs, shingle_words, distance)
+    first = found.where("doc_id <=> component_id").select(F.col("doc_id").alias("first"), "print").distinct()
+    marked = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"),
+                         fingerprints(F.col("text"), shingle_words).alias("own"))
+    return (marked.join(first, F.col("id").eqNullSafe(F.col("first")) & (F.col("own") == F.col("print")), "left_semi")
+            .dropDuplicates(["id", "own"]).select("row.*"))
+
+
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint (16 hex digits) and component of every document: four-word shingles,
     linked at four or fewer differing bits."""

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tundra.llm.common import text_of
+from tundra.llm.common import let, settle, text_of
 from tundra.sources.tables import load
 
 UNITS = ("mm cm m km in ft yd mi mg g kg t oz lb lbs ml cl l s sec min h hr hrs hour hours minute minutes "
@@ -40,9 +40,10 @@ def template(plain: Column) -> Column:
 
 
 def _windows(words: Column, size: int) -> Column:
-    codes = F.transform(words, lambda w: F.xxhash64(w))
-    at = F.when(F.size(words) >= size, F.sequence(F.lit(0), F.size(words) - size))
-    return F.transform(at, lambda i: F.xxhash64(F.slice(codes, i + 1, size)))
+    def hashed(codes: Column) -> Column:
+        at = F.when(F.size(codes) >= size, F.sequence(F.lit(0), F.size(codes) - size))
+        return F.transform(at, lambda i: F.xxhash64(*(F.get(codes, i + k) for k in range(size))))
+    return let(F.transform(words, lambda w: F.xxhash64(w)), hashed)
 
 
 def find_templates(docs: DataFrame, questions: DataFrame, window: int = 8, coverage: float = 0.5,
@@ -54,7 +55,8 @@ def find_templates(docs: DataFrame, questions: DataFrame, window: int = 8, cover
     both sides are shuffled by window.
     """
     items = questions.select(F.monotonically_increasing_id().alias("row"), "item_id", plain_words(text_of()).alias("plain"))
-    asked = items.select("row", "item_id", F.split("plain", " ").alias("asked"), F.split(template(F.col("plain")), " ").alias("form"))
+    asked = settle(items.select("row", "item_id", F.split("plain", " ").alias("asked"),
+                                F.split(template(F.col("plain")), " ").alias("form")))
     literal = lambda i: F.size(F.filter(F.slice("form", i + 1, window), lambda w: ~w.isin(*PLACEHOLDERS)))
     telling = (asked.select("row", "form", F.posexplode(_windows(F.col("form"), window)).alias("at", "code"))
                .where(literal(F.col("at")) * 2 >= window).drop("form"))
@@ -71,14 +73,17 @@ def find_templates(docs: DataFrame, questions: DataFrame, window: int = 8, cover
                .where(F.col("coverage") >= coverage))
 
     texts = own.select(F.col("id").alias("own_id"), F.col("version").alias("own_version"), "text")
-    pairs = F.flatten(F.transform("met", lambda m: F.transform(F.sequence(F.lit(0), F.lit(window - 1)), lambda k: F.when(
-        F.get("form", m["at"] + k).isin(*PLACEHOLDERS),
-        F.struct(F.get("asked", m["at"] + k).alias("was"), F.get("words", m["place"] + k).alias("now"))))))
+    def pairs(words: Column) -> Column:
+        """Each slot's value in the question beside the one in the document."""
+        return F.flatten(F.transform("met", lambda m: F.transform(F.sequence(F.lit(0), F.lit(window - 1)), lambda k: F.when(
+            F.get("form", m["at"] + k).isin(*PLACEHOLDERS),
+            F.struct(F.get("asked", m["at"] + k).alias("was"), F.get(words, m["place"] + k).alias("now"))))))
+
     checked = (
         matches.join(texts, F.col("id").eqNullSafe(F.col("own_id")) & (F.col("version") == F.col("own_version")))
         .join(asked, "row")
-        .withColumn("words", F.split(plain_words(F.col("text")), " "))
-        .withColumn("pairs", F.array_distinct(F.filter(pairs, lambda p: p.isNotNull())))
+        .withColumn("pairs", F.array_distinct(F.filter(
+            let(F.split(plain_words(F.col("text")), " "), pairs), lambda p: p.isNotNull())))
         .withColumn("slots", F.size(F.array_distinct(F.transform("pairs", lambda p: p["was"]))))
         .where((F.size("pairs") - F.col("slots")) * 2 <= F.col("slots")))
     changed = F.size(F.filter("pairs", lambda p: p["was"] != p["now"]))
