@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -35,9 +36,11 @@ BYTES = 4
 
 class WordTokenizer:
     """Token ids (little-endian, four bytes each) by a tokenizer that drops white space and
-    marks word ends with ``</w>``, so that words can be encoded once and remembered."""
+    marks word ends with ``</w>``, so that words can be encoded once and remembered.  The
+    first ``remembered`` words, the frequent ones among them, stay for as long as the worker
+    lives; later ones are forgotten after use."""
 
-    def __init__(self, model: str, remembered: int = 300_000):
+    def __init__(self, model: str, remembered: int = 500_000):
         self.tokenizer = Tokenizer.from_str(model)
         words = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(words.values()) + 1, bool)
@@ -55,30 +58,47 @@ class WordTokenizer:
         for word in words:
             text = word.decode()
             core = text[:-1] if text[-1] in ",." else text
-            if core.isalpha():
+            if core.isalpha() and core.lower().isalpha():  # some letters turn into a letter and a mark
                 letters[word] = core
             else:
                 self.known[word] = self.encode_alone(text)
         cores = list(set(letters.values()))
-        ids = np.array(self.tokenizer.encode(" ".join(cores), add_special_tokens=False).ids, "<u4")
+        lines = [" ".join(cores[k:k + 100]) for k in range(0, len(cores), 100)]
+        encoded = self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)
+        ids = np.array([i for line in encoded for i in line.ids], "<u4")
         ends = ((np.flatnonzero(self.ends[ids]) + 1) * BYTES).tolist() if len(ids) else []
         if len(ends) == len(cores):
             line = ids.tobytes()
             found = dict(zip(cores, map(line.__getitem__, map(slice, [0, *ends], ends))))
         else:
             found = {c: self.encode_alone(c) for c in cores}
-        marks = {m: self.encode_alone(m) for m in ",."}
+        marks = {ord(m): self.encode_alone(m) for m in ",."}
         for word, core in letters.items():
-            self.known[word] = found[core] + (marks[chr(word[-1])] if word[-1] in b",." else b"")
+            self.known[word] = found[core] + marks.get(word[-1], b"")
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         for k in range(0, len(texts), 256):
             lines = [(t or "").encode() for t in texts[k:k + 256]]
             lines = [(x if b"<|" in x else x.lower()).split() for x in lines]
-            if len(self.known) > self.remembered:
-                self.known.clear()
-            self.learn(set().union(*lines) - self.known.keys())
-            yield from (b"".join(map(self.known.__getitem__, x)) for x in lines)
+            full = len(self.known) >= self.remembered
+            parts = [list(map(self.known.get, line)) for line in lines]
+            gaps = [[i for i, ids in enumerate(found) if ids is None] for found in parts]
+            new = {line[i] for line, gap in zip(lines, gaps) for i in gap}
+            if new:
+                self.learn(new)
+            for line, found, gap in zip(lines, parts, gaps):
+                for i in gap:
+                    found[i] = self.known[line[i]]
+            yield from map(b"".join, parts)
+            if full:
+                for word in new:
+                    del self.known[word]
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(model: str) -> WordTokenizer:
+    """The worker's tokenizer, which keeps the words it knows from one task to the next."""
+    return WordTokenizer(model)
 
 
 class OpenSequences:
@@ -139,7 +159,7 @@ def pack_documents(docs: DataFrame, model: str, size: int = 2048, open_sequences
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer, part = WordTokenizer(model), TaskContext.get().partitionId()
+        tokenizer, part = word_tokenizer(model), TaskContext.get().partitionId()
         state = OpenSequences(size, open_sequences, part << 32)
         for batch in batches:
             for doc, ids in zip(batch["doc_id"].astype(object), tokenizer.encode(batch["text"].tolist())):
