@@ -20,6 +20,13 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def text_batches(docs: DataFrame, size: str = "8m") -> DataFrame:
+    """``docs``, in a session that passes at most ``size`` bytes at a time to Python.  Spark's
+    usual ten thousand rows are too much memory when each holds a long text."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
+    return docs
+
+
 def text_of(column: str = "text") -> Column:
     """The text with NULL read as empty."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))

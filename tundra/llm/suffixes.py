@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tundra.llm.common import text_of
+from tundra.llm.common import text_batches, text_of
 from tundra.session import fresh_output_dir
 from tundra.sources.tables import load
 
@@ -98,18 +98,18 @@ def remove_earlier_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     """Per row of ``docs``: doc_id, n_bytes, n_removed, n_spans, kept_sha256 and ``spans``, the
     byte ranges removed."""
     def find_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hasher, parts, rows = Hasher(), [], 0
+        hasher = Hasher()
         for batch in batches:
+            docs, parts = [], []
             for doc, text in zip(batch["doc_id"], batch["text"]):
                 data = text.encode()
-                code, kind, start, size = hasher.runs(data, length)
-                parts.append(pd.DataFrame({"code": code, "kind": kind, "doc": int(doc), "version": crc32(data), "start": start, "size": size}))
-                rows += len(code)
-                if rows > 200_000:
-                    yield pd.concat(parts)
-                    parts, rows = [], 0
-        if parts:
-            yield pd.concat(parts)
+                parts.append(hasher.runs(data, length))
+                docs.append((doc, crc32(data), len(parts[-1][0])))
+            if docs:
+                ids, versions, counts = (np.array(x, np.int64) for x in zip(*docs))
+                code, kind, start, size = (np.concatenate(x) for x in zip(*parts))
+                yield pd.DataFrame({"code": code, "kind": kind, "doc": np.repeat(ids, counts),
+                                    "version": np.repeat(versions, counts), "start": start, "size": size})
 
     def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_groups(batches, "code"):
@@ -125,7 +125,7 @@ def remove_earlier_strings(docs: DataFrame, length: int = 50) -> DataFrame:
             found = rows.iloc[order[later | several]].assign(whole=later[later | several])
             yield found[["doc", "version", "code", "start", "size", "whole"]]
 
-    texts = docs.where("doc_id is not null").select("doc_id", "text").where(F.octet_length("text") >= length)
+    texts = text_batches(docs).where("doc_id is not null").select("doc_id", "text").where(F.octet_length("text") >= length)
     runs = texts.mapInPandas(find_runs, "code long, kind long, doc long, version long, start int, size int")
     met = runs.repartition("code").sortWithinPartitions("code").mapInPandas(
         meet, "doc long, version long, code long, start int, size int, whole boolean")
@@ -135,10 +135,11 @@ def remove_earlier_strings(docs: DataFrame, length: int = 50) -> DataFrame:
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            rows = []
             for doc, version, text, parts in zip(batch["doc"], batch["version"], batch["text"], batch["parts"]):
                 data = text.encode()
-                yield pd.DataFrame([(p["code"], doc, version, p["start"], data[p["start"]:p["start"] + p["size"] + length - 1])
-                                    for p in parts], columns=["code", "doc", "version", "start", "data"])
+                rows += [(p["code"], doc, version, p["start"], data[p["start"]:p["start"] + p["size"] + length - 1]) for p in parts]
+            yield pd.DataFrame(rows, columns=["code", "doc", "version", "start", "data"])
 
     def order_suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_groups(batches, "code"):
