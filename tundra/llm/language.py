@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tundra.llm.common import text_batches
 from tundra.sources.tables import load
 
 FEATURES = 1 << 16
@@ -87,6 +88,7 @@ def learn(labelled: DataFrame, sample_docs: int = 20_000) -> tuple[list[str], np
 def identify_languages(docs: DataFrame, labelled: DataFrame, penalty: float = 3.0, sample_docs: int = 20_000) -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` and ``mixture``, a map from each language found
     to its proportion."""
+    docs = text_batches(docs)
     names, table = learn(labelled, sample_docs)
     ratios = (table / table.max(axis=1, keepdims=True)).astype(np.float32) if names else table
 

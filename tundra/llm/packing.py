@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tundra.llm.common import text_batches
 from tundra.session import fresh_output_dir
 from tundra.sources.tables import load
 
@@ -164,7 +165,7 @@ def pack_documents(docs: DataFrame, model: str, size: int = 2048, open_sequences
         for batch in batches:
             for doc, ids in zip(batch["doc_id"].astype(object), tokenizer.encode(batch["text"].tolist())):
                 state.add(None if pd.isna(doc) else int(doc), 0, ids + end, len(ids) // BYTES + 1)
-                if len(state.done) >= 2000:
+                if len(state.done) >= 500:
                     yield pd.DataFrame(state.done, columns=COLUMNS).assign(part=part, left=False)
                     state.done = []
         yield pd.DataFrame(state.done, columns=COLUMNS).assign(part=part, left=False)
@@ -183,7 +184,7 @@ def pack_documents(docs: DataFrame, model: str, size: int = 2048, open_sequences
 
     spark = docs.sparkSession
     folder = fresh_output_dir(spark, "packed_documents")
-    docs.select("doc_id", "text").mapInPandas(pack, PIECE + ", part int, left boolean").write.parquet(folder)
+    text_batches(docs).select("doc_id", "text").mapInPandas(pack, PIECE + ", part int, left boolean").write.parquet(folder)
     pieces = spark.read.parquet(folder)
     left = pieces.where("left").withColumn("group", F.floor(F.col("part") / merged_partitions))
     return pieces.where("not left").select(COLUMNS).union(

@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tundra.llm.common import settle
+from tundra.llm.common import settle, text_batches
 from tundra.sources.tables import load
 
 END = b"\n"
@@ -226,7 +226,7 @@ def score_documents(docs: DataFrame, training: DataFrame, max_nodes: int = 4_000
                     max_words: int = 1_000_000) -> DataFrame:
     """``docs`` (without its text) with n_tokens, n_known, train_tokens, base_score and score."""
     spark = docs.sparkSession
-    counts = settle(corpus_counts(training))
+    counts = settle(corpus_counts(text_batches(training)))
     word_counts = counts.where(F.col("kind") == WORD)
     distinct, total = word_counts.agg(F.count("n"), F.coalesce(F.sum("n"), F.lit(0))).first()
     grams = most_frequent(counts.where(F.col("kind") == GRAM), max_nodes)[:2]

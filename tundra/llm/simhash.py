@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tundra.llm.common import settle
+from tundra.llm.common import settle, text_batches
 from tundra.llm.components import connected_components
 from tundra.sources.tables import load
 
@@ -125,7 +125,7 @@ def near_links(prints: DataFrame, distance: int, slice_rows: int = 4096) -> Data
 
 def near_duplicate_components(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
     """Per row of ``docs``: doc_id, ``print`` (the fingerprint as a long) and component_id."""
-    marked = settle(docs.select("doc_id", fingerprints(F.col("text"), shingle_words).alias("print")))
+    marked = settle(text_batches(docs).select("doc_id", fingerprints(F.col("text"), shingle_words).alias("print")))
     prints = settle(marked.groupBy("print").agg(F.min("doc_id").alias("id")))
     linked = connected_components(near_links(prints.where("id is not null"), distance))
     groups = (prints.join(linked, prints["id"] == linked["node"], "left")

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tundra.llm.common import let, settle, text_of
+from tundra.llm.common import let, settle, text_batches, text_of
 from tundra.sources.tables import load
 
 WORD = re.compile(r"\w+")
@@ -47,7 +47,7 @@ def repeated_units(docs: DataFrame, separator: str = "\n", min_words: int = 20)
             yield found.assign(doc_id=batch["doc_id"].astype("Int64").to_numpy()[found["row"].astype(int)])[
                 ["doc_id", "start", "end", "n_words", "digest"]]
 
-    units = settle(docs.select("doc_id", "text").mapInPandas(
+    units = settle(text_batches(docs).select("doc_id", "text").mapInPandas(
         cut, "doc_id long, start long, end long, n_words long, digest binary"))
     here = F.struct("doc_id", "start")
     first = units.groupBy("digest").agg(F.min(here).alias("first"), F.max(here).alias("last")).where("first <> last")
