@@ -88,7 +88,7 @@ def tally(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.nd
     keys, counts = (np.concatenate(x) for x in zip(*parts))
     order = np.argsort(keys)
     keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))[:len(keys)]
     return keys[first], np.add.reduceat(counts, first)
 
 
