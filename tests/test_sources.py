@@ -18,20 +18,20 @@ from tundra.sources.text import (
 
 # Raw lines made up for the test, covering each malformation rule.
 LINES = [
-    ("f.csv", 1, "102170;2013-11-01;06:00:00;6.8;G"),
-    ("f.csv", 2, " 102170;2013-11-01;18:00:00;-1.5;Y\r"),
-    ("f.csv", 3, "102170;2013-11-02;06:00:00;x;G"),
-    ("f.csv", 4, "102170;2013-11-02;06:00:00;;G"),
-    ("f.csv", 5, "102170;2013-11-02;06:00:00;3,5;G"),
-    ("f.csv", 6, "102170;2013-13-02;06:00:00;3.5;G"),
-    ("f.csv", 7, "102170;2013-11-02;06:00;3.5;G"),
-    ("f.csv", 8, "102170;2013-11-02;06:00:00;3.5"),
-    ("f.csv", 9, "10217A;2013-11-02;06:00:00;3.5;G"),
-    ("f.csv", 10, "102170;2013-02-30;06:00:00;3.5;G"),
-    ("f.csv", 11, "102170;2013-11-02;24:00:00;3.5;G"),
-    ("f.csv", 12, "102170;2013-11-02;23:59:59;+.5;G"),
-    ("f.csv", 13, "102170;2013-11-02;23:59:59;1.0;G;extra"),
-    ("f.csv", 14, "102170;2013-11-02;23:59:59;1.0;"),
+    ("f.csv", 1, "990170;2013-11-01;06:00:00;4.4;G"),
+    ("f.csv", 2, " 990170;2013-11-01;18:00:00;-1.5;Y\r"),
+    ("f.csv", 3, "990170;2013-11-02;06:00:00;x;G"),
+    ("f.csv", 4, "990170;2013-11-02;06:00:00;;G"),
+    ("f.csv", 5, "990170;2013-11-02;06:00:00;3,5;G"),
+    ("f.csv", 6, "990170;2013-13-02;06:00:00;3.5;G"),
+    ("f.csv", 7, "990170;2013-11-02;06:00;3.5;G"),
+    ("f.csv", 8, "990170;2013-11-02;06:00:00;3.5"),
+    ("f.csv", 9, "99017A;2013-11-02;06:00:00;3.5;G"),
+    ("f.csv", 10, "990170;2013-02-30;06:00:00;3.5;G"),
+    ("f.csv", 11, "990170;2013-11-02;24:00:00;3.5;G"),
+    ("f.csv", 12, "990170;2013-11-02;23:59:59;+.5;G"),
+    ("f.csv", 13, "990170;2013-11-02;23:59:59;1.0;G;extra"),
+    ("f.csv", 14, "990170;2013-11-02;23:59:59;1.0;"),
 ]
 
 
@@ -46,11 +46,11 @@ def test_parse_keeps_well_formed_and_quarantines_the_rest(lines):
     assert sorted(r.line_no for r in good) == [1, 2, 12]
     first = [r for r in good if r.line_no == 2][0]
     assert (first.station, first.obs_second, first.temperature, first.quality) == (
-        "102170", 18 * 3600, -1.5, "Y")
+        "990170", 18 * 3600, -1.5, "Y")
     assert [r for r in good if r.line_no == 12][0].temperature == 0.5
     bad = malformed_lines(parsed).collect()
     assert sorted(r.line_no for r in bad) == [3, 4, 5, 6, 7, 8, 9, 10, 11, 13, 14]
-    assert [r.line for r in bad if r.line_no == 5] == ["102170;2013-11-02;06:00:00;3,5;G"]
+    assert [r.line for r in bad if r.line_no == 5] == ["990170;2013-11-02;06:00:00;3,5;G"]
 
 
 def test_strict_mode_fails_on_a_malformed_line(lines):
@@ -93,10 +93,10 @@ def test_station_text_round_trip(spark, scratch, make_stations):
     path = os.path.join(scratch, "stations.csv")
     # Place names made up for the test, with non-ASCII letters and a trailing ' A'.
     with open(path, "w", encoding="utf-8") as f:
-        f.write("85240;Linköping Malmslätt A;2.0;58.4004;15.5327;1943-01-01 00:00:00;;93.0\n"
+        f.write("990240;Övertorp Norrsjön A;3.0;57.1234;14.4321;1951-02-03 00:00:00;;93.0\n"
                 "9999;Ångermanälven;;63.1;17.2;1990-05-01 12:30:00;2001-12-31 23:59:59;")
     rows = read_stations_csv(spark, path).orderBy("station").collect()
-    assert rows[0].name == "Linköping Malmslätt A" and rows[0].valid_to is None
+    assert rows[0].name == "Övertorp Norrsjön A" and rows[0].valid_to is None
     assert rows[1].sensor_height is None and rows[1].elevation is None
     assert str(rows[1].valid_to) == "2001-12-31 23:59:59"
 
@@ -123,7 +123,7 @@ def test_line_scan_writes_readings_and_quarantine(spark, scratch, lines):
     assert sorted(r.line_no for r in readings.collect()) == [1, 2, 12]
     bad = {r.line_no: r.line for r in quarantine.collect()}
     assert sorted(bad) == [3, 4, 5, 6, 7, 8, 9, 10, 11, 13, 14]
-    assert bad[3] == "102170;2013-11-02;06:00:00;x;G"
+    assert bad[3] == "990170;2013-11-02;06:00:00;x;G"
     with pytest.raises(Exception, match="malformed reading line"):
         scan_reading_lines(lines, "temperature", os.path.join(scratch, "strict"), strict=True)
 
@@ -132,6 +132,6 @@ def test_malformed_station_file_fails(spark, scratch):
     path = os.path.join(scratch, "bad_stations.csv")
     # A station line with a latitude that is not a number, made up for the test.
     with open(path, "w", encoding="utf-8") as f:
-        f.write("85240;Somewhere;2.0;north;15.5;1943-01-01 00:00:00;;93.0\n")
+        f.write("990240;Somewhere;2.0;north;15.5;1943-01-01 00:00:00;;93.0\n")
     with pytest.raises(Exception):
         read_stations_csv(spark, path).collect()

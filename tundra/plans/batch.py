@@ -28,9 +28,9 @@ from tundra.plans.rollup import (
     daily_temperature_rollup,
     report_from_rollups,
 )
-from tundra.session import path_exists, stable_output_dir
+from tundra.session import input_signature, path_exists, read_small_file, stable_output_dir, write_small_file
 from tundra.sources.publish import publish_once
-from tundra.sources.tables import load
+from tundra.sources.tables import load, table_path
 from tundra.sources.text import write_delimited
 
 
@@ -38,9 +38,15 @@ def run_climate_reports(spark: SparkSession, data_dir: str, out_dir: str,
                         reports=CLIMATE_REPORTS, parallel_jobs: int = 4) -> DataFrame:
     """Write every report not yet complete under ``out_dir``; return ``job, rows``.
 
-    An output folder serves one input: its rollups and reports are reused on a rerun.
+    An output folder serves one input: its rollups and reports are reused on a rerun.  The
+    folder records which files it was made from, and other or changed ones are refused.
     """
     root = out_dir.rstrip("/")
+    signature = reports_input(spark, data_dir)
+    if not path_exists(spark, f"{root}/input.sha256"):
+        write_small_file(spark, f"{root}/input.sha256", signature)
+    elif read_small_file(spark, f"{root}/input.sha256") != signature:
+        raise ValueError(f"{root} holds the reports of other input files; name another folder")
     missing = [name for name in reports if not path_exists(spark, f"{root}/{name}")]
     if missing:
         temps = load(spark, data_dir, "temp_readings")
@@ -69,6 +75,11 @@ def run_climate_reports(spark: SparkSession, data_dir: str, out_dir: str,
     return reduce(DataFrame.unionByName, counts)
 
 
+def reports_input(spark: SparkSession, data_dir: str) -> str:
+    """Signature of the files that the reports read."""
+    return input_signature(spark, [table_path(data_dir, t) for t in ("temp_readings", "precip_readings", "regional_stations")])
+
+
 def _written(spark: SparkSession, df: DataFrame, root: str, name: str) -> DataFrame:
     """``df`` written once as Parquet under ``<root>/_rollups/<name>`` and read back."""
     folder = f"{root}/_rollups/{name}"
@@ -79,10 +90,10 @@ def _written(spark: SparkSession, df: DataFrame, root: str, name: str) -> DataFr
 def climate_jobs_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run all sixteen climate reports over the tables in ``data_dir``.
 
-    Without ``out_dir`` the folder is fixed for the input, so a rerun after a stop
+    Without ``out_dir`` the folder is fixed for the input files, so a rerun after a stop
     finishes what is missing.
     """
-    out_dir = out_dir or stable_output_dir(spark, "climate_jobs_batch", data_dir)
+    out_dir = out_dir or stable_output_dir(spark, "climate_jobs_batch", reports_input(spark, data_dir))
     return run_climate_reports(spark, data_dir, out_dir)
 
 

@@ -428,13 +428,15 @@ def kernel_features_sample(spark: SparkSession, data_dir: str, fraction: float =
                            seed: int = 20131104, path: str | None = None) -> DataFrame:
     """A Bernoulli sample of the kernel features written as ``a, b, c`` text parts.
 
-    Each row is kept independently with probability ``fraction``; the same seed over the
-    same input gives the same rows.  The sample is rebalanced before the write (a shuffle
+    Each reading is kept with probability ``fraction`` by a hash of the seed and its place in
+    the input files, so the same seed gives the same rows however Spark splits them.  The sample is rebalanced before the write (a shuffle
     of the sampled rows only), so adaptive execution writes a few well-sized files rather
     than one small file per input task.  Returns the rows read back from the text.
     """
-    sample = reading_features(*_inputs(spark, data_dir), FINAL).sample(
-        withReplacement=False, fraction=fraction, seed=seed).hint("rebalance")
+    readings, stations = _inputs(spark, data_dir)
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    kept = readings.where(F.pmod(place, F.lit(1 << 40)) < round(fraction * (1 << 40)))
+    sample = reading_features(kept, stations, FINAL).hint("rebalance")
     path = path or fresh_output_dir(spark, "kernel_features_sample")
     write_feature_text(sample, path)
     return read_delimited(spark, path, nullable(FEATURE_SCHEMA), sep=",",

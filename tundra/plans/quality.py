@@ -171,28 +171,27 @@ def correction_effect(readings: DataFrame) -> DataFrame:
 def daily_station_summary(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Daily temperature summary per station, saved as a table and read back."""
     name = table or result_table(spark, "daily_station_summary")
-    return save_table(daily_summary(load(spark, data_dir, "temp_readings")), name, replace=True)
+    return save_table(daily_summary(load(spark, data_dir, "temp_readings")), name)
 
 
 def precipitation_daily_totals(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Exact daily precipitation total per station, saved as a table and read back."""
     name = table or result_table(spark, "precipitation_daily_totals")
-    return save_table(daily_precipitation(load(spark, data_dir, "precip_readings")), name,
-                      replace=True)
+    return save_table(daily_precipitation(load(spark, data_dir, "precip_readings")), name)
 
 
 def readings_dedupe_latest(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Current version of each temperature reading, saved as a table and read back."""
     name = table or result_table(spark, "current_temp_readings")
     return save_table(current_versions(load(spark, data_dir, "temp_readings"), "temperature"),
-                      name, replace=True)
+                      name)
 
 
 def precip_dedupe_latest(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Current version of each precipitation reading, saved as a table and read back."""
     name = table or result_table(spark, "current_precip_readings")
     return save_table(current_versions(load(spark, data_dir, "precip_readings"), "precipitation"),
-                      name, replace=True)
+                      name)
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:

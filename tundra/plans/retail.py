@@ -233,7 +233,7 @@ def supplier_shipped_weight(spark: SparkSession, data_dir: str, state: str | Non
 
 
 def items_below_mean_price(spark: SparkSession, data_dir: str, table: str | None = None,
-                           replace: bool = True) -> DataFrame:
+                           replace: bool = False) -> DataFrame:
     """Store the items cheaper than the mean price as a table and read it back."""
     name = table or result_table(spark, "items_below_mean_price")
     return save_table(items_cheaper_than_mean(load(spark, data_dir, "catalog_items")), name,

@@ -8,7 +8,7 @@ local mode (tests, a laptop) do they create a private folder of their own.
 
 from __future__ import annotations
 
-import re
+import hashlib
 import tempfile
 import uuid
 
@@ -101,20 +101,33 @@ def fresh_output_dir(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
-def stable_output_dir(spark: SparkSession, job: str, source: str) -> str:
-    """A folder for ``job`` that stays the same for the same input and library version,
+def input_signature(spark: SparkSession, paths: list[str]) -> str:
+    """A hash of the files below ``paths``: their full paths, sizes and modification times."""
+    digest = hashlib.sha256()
+    for path in sorted(paths):
+        p, fs = _hadoop_path(spark, path)
+        files, found = fs.listFiles(p, True), []
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath()}\t{f.getLen()}\t{f.getModificationTime()}\n")
+        digest.update("".join(sorted(found)).encode())
+    return digest.hexdigest()
+
+
+def stable_output_dir(spark: SparkSession, job: str, signature: str) -> str:
+    """A folder for ``job`` that stays the same for the same input files and library version,
     so a rerun after a stop finds what the stopped run completed."""
     from tundra import __version__
 
-    slug = re.sub(r"[^A-Za-z0-9]+", "_", source).strip("_")[-80:] or "input"
-    return f"{output_root(spark)}/{job}/v{__version__}/{slug}"
+    return f"{output_root(spark)}/{job}/v{__version__}/{signature}"
 
 
 RESULT_DATABASE = "tundra_results"
 
 
 def result_table(spark: SparkSession, name: str) -> str:
-    """Qualified name of a result table, kept out of the default database.
+    """Qualified name of a new result table, kept out of the default database.  Each call
+    gives another name, so no run replaces the table that an earlier one returned.
 
     The result database is created once per catalog, in a new folder under the work
     folder, so result tables never collide with files left by an earlier session.
@@ -122,7 +135,7 @@ def result_table(spark: SparkSession, name: str) -> str:
     if not spark.catalog.databaseExists(RESULT_DATABASE):
         location = f"{output_root(spark)}/warehouse-{uuid.uuid4().hex[:12]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {RESULT_DATABASE} LOCATION '{location}'")
-    return f"{RESULT_DATABASE}.{name}"
+    return f"{RESULT_DATABASE}.{name}_{uuid.uuid4().hex[:12]}"
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -159,6 +172,11 @@ def write_small_file(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def read_small_file(spark: SparkSession, path: str) -> str:
+    """The text of one small UTF-8 file."""
+    return "\n".join(row[0] for row in spark.read.text(path, wholetext=True).collect())
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries directly inside ``folder`` (empty if it does not exist)."""
     p, fs = _hadoop_path(spark, folder)

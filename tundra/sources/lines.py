@@ -43,7 +43,7 @@ def parse_reading_lines(lines: DataFrame, line_col: str = "line", strict: bool =
 
     With ``strict`` the first malformed line met fails the job, naming its origin.
     """
-    text = F.regexp_replace(F.col(line_col), r"^\s+|\s+$", "")
+    text = F.regexp_replace(F.col(line_col), r"^[ \t\r]+|[ \t\r]+$", "")
     fields = F.split(text, ";", -1)
     f = [F.get(fields, i) for i in range(5)]
     date = F.try_to_date(f[1], "yyyy-MM-dd")

@@ -104,17 +104,19 @@ def stream_parse_lines(source: DataFrame, out_dir: str, checkpoint: str,
 
 def reading_lines_stream_parse(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                checkpoint: str | None = None) -> DataFrame:
-    """Parse the raw reading lines of both feeds as a stream; return the typed readings."""
-    base = fresh_output_dir(spark, "reading_lines_stream_parse")
-    out_dir = out_dir or base + "/output"
-    checkpoint = checkpoint or base + "/checkpoint"
+    """Parse the raw reading lines of both feeds as a stream; return the typed readings.
+
+    The progress is kept inside ``out_dir``, so a later run with the same folder adds the
+    lines that arrived since."""
+    out_dir = (out_dir or fresh_output_dir(spark, "reading_lines_stream_parse")).rstrip("/")
+    checkpoint = checkpoint or out_dir + "/_checkpoint"
     stream_parse_lines(file_stream(spark, data_dir, "reading_lines"), out_dir, checkpoint)
     return spark.read.parquet(f"{out_dir}/readings").select(*PARSED_COLUMNS)
 
 
 # Reference SQL (DuckDB dialect): the lines that pass every rule, for both feeds.
 READING_LINES_STREAM_PARSE_SQL = r"""
-WITH t AS (SELECT file_name, line_no, feed, regexp_replace(line, '^\s+|\s+$', '', 'g') AS s
+WITH t AS (SELECT file_name, line_no, feed, regexp_replace(line, '^[ \t\r]+|[ \t\r]+$', '', 'g') AS s
            FROM reading_lines),
 g AS (SELECT file_name, line_no, feed, string_split(s, ';') AS p FROM t)
 SELECT file_name, line_no, feed, p[1] AS station, CAST(p[2] AS DATE) AS obs_date,
