@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from oracle import compare
 from tundra.operators.latest import latest_per_key
 from tundra.operators.proximity import proximity_pairs
-from tundra.operators.upsert import upsert_partitions
+from tundra.operators.upsert import read_table, upsert
 from tundra.sources.lines import parse_reading_lines
 
 SETTINGS = settings(max_examples=int(os.environ.get("PROPERTY_EXAMPLES", "12")), deadline=None,
@@ -74,9 +74,8 @@ def test_upserts_in_any_split_and_order_equal_one_dedupe(spark, tmp_path_factory
         batches.reverse()
     path = os.path.join(str(tmp_path_factory.mktemp("upsert")), "t")
     for batch in batches + batches[:1]:  # the first batch applied again changes nothing
-        df = spark.createDataFrame(batch, schema).withColumn("obs_year", F.year("obs_date"))
-        upsert_partitions(spark, df, path, keys, order, "obs_year")
-    got = spark.read.parquet(path).drop("obs_year").collect()
+        upsert(spark.createDataFrame(batch, schema), path, keys, order)
+    got = read_table(spark, path, keys, order, schema).collect()
     want = latest_per_key(spark.createDataFrame(typed, schema), keys, order, None).collect()
     assert compare(got, want) is None
 

@@ -5,8 +5,10 @@ import shutil
 
 import pytest
 
-from tundra.plans import batch, kernel, retail
+from tundra.plans import batch, kernel, retail, storage
+from tundra.plans.quality import current_versions
 from tundra.session import input_signature
+from tundra.sources import publish
 from tundra.streaming import ingest
 
 
@@ -53,3 +55,29 @@ def test_a_seeded_sample_repeats_at_any_split_size(spark, sf001, monkeypatch):
         assert first and rows() == first
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_a_merge_stopped_at_any_step_resumes_to_the_same_table(spark, sf0001, tmp_path, monkeypatch):
+    """The third batch fails before its files appear, the fifth between its files and its record."""
+    target, calls = str(tmp_path / "readings"), {"rename": 0, "record": 0}
+    rename, record = publish.rename_path, storage.record_batch
+
+    def stop_at(name, number, step):
+        def run(*args):
+            calls[name] += 1
+            if calls[name] == number:
+                raise InterruptedError(name)
+            return step(*args)
+        return run
+
+    monkeypatch.setattr(publish, "rename_path", stop_at("rename", 3, rename))
+    monkeypatch.setattr(storage, "record_batch", stop_at("record", 5, record))
+    for _ in calls:
+        before = storage.current_readings(spark, target).count()
+        with pytest.raises(InterruptedError):
+            storage.readings_incremental_merge(spark, sf0001, target)
+        assert storage.current_readings(spark, target).count() >= before
+    resumed = storage.readings_incremental_merge(spark, sf0001, target)
+    readings = spark.read.parquet(f"{sf0001}/temp_readings.parquet")
+    expected = current_versions(readings, "temperature").drop("n_versions")
+    assert resumed.exceptAll(expected).count() == expected.exceptAll(resumed).count() == 0

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import compare
-from tundra.operators.upsert import upsert_partitions
+from tundra.operators.upsert import upsert
 from tundra.plans import batch, storage
 from tundra.plans.quality import current_versions
 from tundra.streaming import extremes, ingest
@@ -42,16 +42,16 @@ def test_latest_version_rules(versions):
 
 
 def test_upsert_is_idempotent_and_order_free(spark, versions, scratch):
-    rows = versions.withColumn("obs_year", F.year("obs_date"))
+    rows = versions.select(*storage.READING_COLUMNS)
     key, order = ["station", "obs_date", "obs_time"], ["loaded_at", "temperature", "quality"]
     a, b = os.path.join(scratch, "a"), os.path.join(scratch, "b")
-    upsert_partitions(spark, rows.where("loaded_at < timestamp_ntz'2000-01-01 06:00:00'"), a, key, order, "obs_year")
-    upsert_partitions(spark, rows.where("loaded_at >= timestamp_ntz'2000-01-01 06:00:00'"), a, key, order, "obs_year")
-    upsert_partitions(spark, rows.where("loaded_at >= timestamp_ntz'2000-01-01 06:00:00'"), a, key, order, "obs_year")
-    upsert_partitions(spark, rows.where("loaded_at >= timestamp_ntz'2000-01-01 06:00:00'"), b, key, order, "obs_year")
-    upsert_partitions(spark, rows, b, key, order, "obs_year")
-    ra = spark.read.parquet(a).select(*storage.READING_COLUMNS).collect()
-    rb = spark.read.parquet(b).select(*storage.READING_COLUMNS).collect()
+    upsert(rows.where("loaded_at < timestamp_ntz'2000-01-01 06:00:00'"), a, key, order)
+    upsert(rows.where("loaded_at >= timestamp_ntz'2000-01-01 06:00:00'"), a, key, order)
+    upsert(rows.where("loaded_at >= timestamp_ntz'2000-01-01 06:00:00'"), a, key, order)
+    upsert(rows.where("loaded_at >= timestamp_ntz'2000-01-01 06:00:00'"), b, key, order)
+    upsert(rows, b, key, order)
+    ra = storage.current_readings(spark, a).collect()
+    rb = storage.current_readings(spark, b).collect()
     expected = current_versions(versions, "temperature").drop("n_versions").collect()
     assert compare(ra, expected) is None and compare(rb, expected) is None
 
@@ -166,7 +166,7 @@ def test_streaming_extremes_over_arriving_files(spark, sf0001, scratch):
     _arrivals(spark, sf0001, src, "year(loaded_at) >= 1990")
     source = spark.readStream.schema(readings.schema).option("maxFilesPerTrigger", 1).parquet(src)
     extremes.stream_daily_extremes(source, target, ckpt)
-    got = spark.read.parquet(target).select(*extremes.EXTREME_COLUMNS).collect()
+    got = extremes.daily_extremes(spark, target).collect()
     want = daily_summary(readings).select(*extremes.EXTREME_COLUMNS).collect()
     assert compare(got, want) is None
 

@@ -6,7 +6,7 @@ The library is organised by what the code does:
 * ``tundra.functions`` -- column expressions (great-circle distance, Gaussian kernels,
   time-of-day arithmetic) that stay inside Spark's generated code.
 * ``tundra.operators`` -- reusable DataFrame operators: extremes with their holders,
-  latest version per key, key checks, proximity pairs, partition upserts.
+  latest version per key, key checks, proximity pairs, keyed upserts.
 * ``tundra.plans``     -- the jobs themselves (climate statistics, kernel forecasts and
   their backtest, retail queries, data-quality reports, storage jobs, the climate batch).
 * ``tundra.streaming`` -- Structured Streaming versions of the ingest and dedupe jobs.

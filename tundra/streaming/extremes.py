@@ -3,7 +3,7 @@
 The streaming aggregate keeps one state row per (station, obs_date) in the state store,
 with no watermark: a reading arriving years late still updates its day, and no row is
 dropped.  Each micro-batch emits the days it changed (update mode) and upserts them into a
-keyed table partitioned by observation year; counts only grow, so the emitted row with the
+keyed table; counts only grow, so the emitted row with the
 larger count is always the newer one and a replayed batch changes nothing.  State and
 progress live in the checkpoint folder; point ``spark.sql.streaming.stateStore.providerClass``
 at the RocksDB provider when the number of station-days outgrows executor memory.
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tundra.operators.upsert import read_table, upsert_partitions
+from tundra.operators.upsert import read_table, upsert
 from tundra.session import fresh_output_dir
 from tundra.streaming.ingest import file_stream, run_to_end
 
@@ -38,8 +38,7 @@ def stream_daily_extremes(source: DataFrame, target: str, checkpoint: str,
     """Keep running daily extremes in the table at ``target`` (see
     :func:`tundra.streaming.ingest.run_to_end` for ``interval``)."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*EXTREME_COLUMNS).withColumn("obs_year", F.year("obs_date"))
-        upsert_partitions(batch.sparkSession, rows, target, DAY_KEY, ["n_readings"], "obs_year")
+        upsert(batch.select(*EXTREME_COLUMNS), target, DAY_KEY, ["n_readings"])
 
     writer = (running_daily_extremes(source).writeStream.outputMode("update")
               .foreachBatch(apply).option("checkpointLocation", checkpoint))
@@ -53,10 +52,12 @@ def streaming_daily_extremes(spark: SparkSession, data_dir: str, target: str | N
     target = target or base + "/daily"
     checkpoint = checkpoint or base + "/checkpoint"
     stream_daily_extremes(file_stream(spark, data_dir, "temp_readings"), target, checkpoint)
-    table = read_table(spark, target)
-    if table is None:
-        return spark.createDataFrame([], EXTREME_SCHEMA)
-    return table.select(*EXTREME_COLUMNS)
+    return daily_extremes(spark, target)
+
+
+def daily_extremes(spark: SparkSession, target: str) -> DataFrame:
+    """The running daily extremes kept at ``target``."""
+    return read_table(spark, target, DAY_KEY, ["n_readings"], EXTREME_SCHEMA)
 
 
 # Reference SQL (DuckDB dialect).

@@ -55,7 +55,7 @@ def stream_upsert_readings(source: DataFrame, target: str, checkpoint: str,
     """Upsert every arriving reading into the keyed table at ``target`` (see
     :func:`run_to_end` for ``interval``)."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_reading_batch(batch.sparkSession, batch, target)
+        merge_reading_batch(batch, target)
 
     return run_to_end(source.writeStream.foreachBatch(apply)
                       .option("checkpointLocation", checkpoint), interval)
