@@ -124,24 +124,26 @@ def near_links(prints: DataFrame, distance: int, slice_rows: int = 4096) -> Data
 
 
 def near_duplicate_components(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
-    """Per row of ``docs``: doc_id, ``print`` (the fingerprint as a long) and component_id."""
-    marked = settle(text_batches(docs).select("doc_id", fingerprints(F.col("text"), shingle_words).alias("print")))
+    """Per row of ``docs``: doc_id, ``version`` (a hash of the text), ``print`` (the fingerprint
+    as a long) and component_id."""
+    marked = settle(text_batches(docs).select(
+        "doc_id", F.xxhash64("text").alias("version"), fingerprints(F.col("text"), shingle_words).alias("print")))
     prints = settle(marked.groupBy("print").agg(F.min("doc_id").alias("id")))
     linked = connected_components(near_links(prints.where("id is not null"), distance))
     groups = (prints.join(linked, prints["id"] == linked["node"], "left")
               .select("print", F.coalesce("component", "id").alias("component_id")))
-    return marked.join(groups, "print").select("doc_id", "print", "component_id")
+    return marked.join(groups, "print").select("doc_id", "version", "print", "component_id")
 
 
 def one_of_each_group(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
     """``docs`` with the smallest id of each group of near-duplicates only.  Rows that repeat
     an id give one row; a row without an id stays if its whole group has none."""
     found = near_duplicate_components(docs, shingle_words, distance)
-    first = found.where("doc_id <=> component_id").select(F.col("doc_id").alias("first"), "print").distinct()
-    marked = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"),
-                         fingerprints(F.col("text"), shingle_words).alias("own"))
-    return (marked.join(first, F.col("id").eqNullSafe(F.col("first")) & (F.col("own") == F.col("print")), "left_semi")
-            .dropDuplicates(["id", "own"]).select("row.*"))
+    first = (found.where("doc_id <=> component_id").groupBy(F.col("doc_id").alias("first"), "print")
+             .agg(F.min("version").alias("kept")))
+    marked = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"))
+    return (marked.join(first, F.col("id").eqNullSafe(F.col("first")) & (F.col("version") == F.col("kept")), "left_semi")
+            .dropDuplicates(["id", "version"]).select("row.*"))
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
