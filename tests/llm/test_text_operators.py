@@ -70,6 +70,11 @@ def test_repeated_line_windows(docs):
     assert found[5].text == rows()[5][1] and found[7].text is None and not found[4].removed_lines
 
 
+def test_blank_lines_around_a_line_do_not_repeat_it(spark):
+    made = spark.createDataFrame([(1, "\n\nonly once\n\n"), (2, "a\n\nb\nc"), (3, "\na\nb\nd")], "doc_id long, text string")
+    assert all(not r.removed_lines for r in line_windows.remove_repeated_windows(made).collect())
+
+
 def test_fingerprints_link_all_pairs_within_distance(docs):
     found = simhash.near_duplicate_components(docs).collect()
     prints = {r.doc_id: r.print & (1 << 64) - 1 for r in found}

@@ -29,10 +29,11 @@ def remove_repeated_windows(docs: DataFrame, window: int = 3) -> DataFrame:
 
     def windows(codes):
         part = lambda i: [F.get(codes, i + k) for k in range(window)]
+        placed = lambda i: [F.coalesce(code, F.lit(0)) for code in part(i)]  # a hash skips NULLs, so blank lines need a code
         at = F.when(F.size(codes) >= window, F.sequence(F.lit(0), F.size(codes) - window))
         return F.filter(
             F.transform(at, lambda i: F.when(F.coalesce(*part(i)).isNotNull(), F.struct(
-                i.alias("line"), F.xxhash64(*part(i)).alias("code"), F.hash(*part(i)).alias("more")))),
+                i.alias("line"), F.xxhash64(*placed(i)).alias("code"), F.hash(*placed(i)).alias("more")))),
             lambda w: w.isNotNull())
 
     rows = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"),
