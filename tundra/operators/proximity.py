@@ -56,9 +56,11 @@ def proximity_pairs(left: DataFrame, right: DataFrame, left_lat: str, left_lon:
 def neighbourhood_pairs(left: DataFrame, right: DataFrame, left_lat: str, left_lon: str,
                         right_lat: str, right_lon: str, reach_km: float,
                         radius_km: float = EARTH_RADIUS_KM,
-                        distance_col: str = "distance_km") -> DataFrame:
+                        distance_col: str = "distance_km", also: tuple[str, ...] = ()) -> DataFrame:
     """Candidate pairs that include every pair closer than ``reach_km``, with distances.
 
+    ``also`` names columns of both sides that must be equal as well, such as a date.
+
     Unlike :func:`proximity_pairs` no distance filter is applied: pairs farther than
     ``reach_km`` may remain.  Useful when the caller's weights are exactly zero beyond
     ``reach_km``, so extra pairs change nothing and need no filtering.
@@ -76,6 +78,6 @@ def neighbourhood_pairs(left: DataFrame, right: DataFrame, left_lat: str, left_l
     )
     rx, ry, rz = _cells(F.col(right_lat), F.col(right_lon), side)
     build = right.withColumn("_cx", rx).withColumn("_cy", ry).withColumn("_cz", rz)
-    pairs = probe.join(build, ["_cx", "_cy", "_cz"], "inner").drop("_cx", "_cy", "_cz")
+    pairs = probe.join(build, ["_cx", "_cy", "_cz", *also], "inner").drop("_cx", "_cy", "_cz")
     return pairs.withColumn(
         distance_col, great_circle_km(left_lat, left_lon, right_lat, right_lon, radius_km))

@@ -14,8 +14,8 @@ The plan never pairs targets with readings.  With ``S`` the sum of temperatures
 
 and the three sums are taken one at a time: over seconds for each target time (at most
 24 whole hours), over dates for each target day of the window (a bounded ``sequence``),
-and over stations for each place, through the grid equi-join of
-:mod:`tundra.operators.proximity`.  Every intermediate is bounded by stations x calendar
+and over stations for each place, day and time with an observed reading, through the grid
+equi-join of :mod:`tundra.operators.proximity`.  Every intermediate is bounded by stations x calendar
 days x target times, not by the number of readings.  History older than the day
 kernel's exact-zero support (27.3 widths) is skipped, which changes no sum.
 """
@@ -102,14 +102,15 @@ def forecast_backtest(readings: DataFrame, stations: DataFrame, places: DataFram
                      F.sum(ka * F.col(f"n_{_tag(ht)}")).alias(f"n_{key}")]
     per_station = spread.groupBy("station", "target_date", "target_second").agg(*day_sums)
 
-    # 3. Sum over stations in reach of each place, for each distance width.
+    # 3. Sum over stations in reach of each observed target, for each distance width.
     model = per_station.join(
         stations.select("station", F.col("latitude").alias("_s_lat"), F.col("longitude").alias("_s_lon")),
         "station", "inner")
     place_pos = places.select(F.col("station").alias("place"), F.col("latitude").alias("_p_lat"),
                               F.col("longitude").alias("_p_lon")).dropDuplicates(["place"])
-    pairs = neighbourhood_pairs(place_pos, model, "_p_lat", "_p_lon", "_s_lat", "_s_lon",
-                                gaussian_support_km(max(distance_widths)))
+    wanted = targets.select("place", "target_date", "target_second").distinct().join(place_pos, "place")
+    pairs = neighbourhood_pairs(wanted, model, "_p_lat", "_p_lon", "_s_lat", "_s_lon",
+                                gaussian_support_km(max(distance_widths)), also=("target_date", "target_second"))
     place_sums = []
     for hd, ha, ht in grid:
         kd = gaussian("distance_km", hd)

@@ -94,21 +94,21 @@ def shipped_weight_by_maker(supply: DataFrame, makers: DataFrame, towns: DataFra
                             parts: DataFrame, state: str) -> DataFrame:
     """Total shipped weight (part weight x quantity) per maker name in one state.
 
-    Shipments are first summed per (supplier, part), which collapses repeats and a hot
-    supplier's rows map-side; the small filtered maker list is joined next, parts last.
+    Shipments of other states' makers go first; the rest is summed per (maker, part), which
+    collapses repeats and a hot supplier's rows before the shuffle; parts are joined last.
     """
     towns_in = towns.where(_same_text("state", state)).select(F.col("id").alias("city"))
     makers_in = makers.join(towns_in, "city", "left_semi").select(
         F.col("id").alias("supplier"), F.col("name").alias("maker_name"))
     shipped = (
-        supply.where(F.col("supplier").isNotNull() & F.col("part").isNotNull())
-        .groupBy("supplier", "part")
+        supply.where(F.col("part").isNotNull())
+        .join(makers_in, "supplier", "inner")
+        .groupBy("maker_name", "part")
         .agg(F.sum("quan").alias("quan"))
     )
     weights = parts.select(F.col("id").alias("part"), "weight")
     return (
-        shipped.join(makers_in, "supplier", "inner")
-        .join(weights, "part", "inner")
+        shipped.join(weights, "part", "inner")
         .groupBy("maker_name")
         .agg(F.sum(F.col("weight").cast("long") * F.col("quan")).alias("total_weight"))
     )
