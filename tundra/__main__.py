@@ -1,11 +1,13 @@
 """Run one job from the command line.
 
-    python -m tundra JOB DATA_DIR [--out FOLDER] [--show N] [--explain]
+    python -m tundra JOB DATA_DIR [--set NAME=VALUE ...] [--out FOLDER] [--show N] [--explain]
     python -m tundra forecast DATA_DIR --lat 58.4274 --lon 14.826 --date 2013-11-04 \
         [--widths 100 50 3] [--combine sum|product] [--swap-axes] [--times 04:00:00 ...]
     spark-submit --py-files tundra.zip -m tundra ...   (or a small driver script)
 
-``DATA_DIR`` holds the input tables as ``<table>.parquet``.  With ``--out`` the result is
+``DATA_DIR`` holds the input tables as ``<table>.parquet``.  ``--set`` gives a parameter of
+the job's function, such as ``years=1990,2014``, ``threshold=12.5`` or the folder in which a
+restartable job goes on.  With ``--out`` the result is
 written there as ``;``-separated text part files (the folder must not exist yet);
 otherwise its first rows are shown.  ``python -m tundra --list`` lists the jobs.
 """
@@ -13,13 +15,14 @@ otherwise its first rows are shown.  ``python -m tundra --list`` lists the jobs.
 from __future__ import annotations
 
 import argparse
+import ast
 import inspect
 import sys
 
-from tundra.plans import backtest, batch, climate, kernel, quality, retail, storage
+from tundra.plans import backtest, batch, climate, kernel, quality, retail, storage, textfiles, trends
 from tundra.streaming import extremes, ingest
 
-_MODULES = (climate, kernel, backtest, quality, retail, storage, batch, ingest, extremes)
+_MODULES = (climate, kernel, backtest, quality, retail, storage, textfiles, trends, batch, ingest, extremes)
 
 
 def jobs() -> dict:
@@ -37,6 +40,21 @@ def jobs() -> dict:
     return found
 
 
+def job_options(job, given: list[str]) -> dict:
+    """Arguments for ``job`` from texts ``NAME=VALUE``; a value is read as a number, a tuple
+    or the like where it is one."""
+    known, options = list(inspect.signature(job).parameters)[2:], {}
+    for item in given:
+        name, _, text = item.partition("=")
+        if name not in known:
+            raise ValueError(f"{job.__name__} has no parameter {name!r}; it takes: {', '.join(known) or 'none'}")
+        try:
+            options[name] = ast.literal_eval(text)
+        except (ValueError, SyntaxError):
+            options[name] = text
+    return options
+
+
 def forecast_main(argv: list[str]) -> int:
     """``forecast``: a kernel forecast for any place, date, widths and combination."""
     parser = argparse.ArgumentParser(prog="tundra forecast")
@@ -71,6 +89,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tundra", description=__doc__.split("\n")[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     parser.add_argument("--out", help="write the result as ';'-separated text into this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
@@ -85,11 +104,16 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in available or not args.data_dir:
         parser.error(f"unknown job {args.job!r} or missing data folder; see --list")
-    from tundra.session import build_session
+    try:
+        options = job_options(available[args.job], args.set)
+    except ValueError as error:
+        parser.error(str(error))
+    from tundra.session import build_session, fit_to_input
     from tundra.sources.text import write_delimited
 
     spark = build_session(f"tundra-{args.job}")
-    result = available[args.job](spark, args.data_dir)
+    fit_to_input(spark, args.data_dir)
+    result = available[args.job](spark, args.data_dir, **options)
     if args.explain:
         result.explain(mode="formatted")
         return 0

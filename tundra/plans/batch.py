@@ -22,7 +22,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tundra.plans.climate import CLIMATE_REPORTS
+from tundra.plans.climate import CLIMATE_REPORTS, ordered_report
 from tundra.plans.rollup import (
     daily_precipitation_rollup,
     daily_temperature_rollup,
@@ -57,7 +57,7 @@ def run_climate_reports(spark: SparkSession, data_dir: str, out_dir: str,
         region = load(spark, data_dir, "regional_stations")
 
         def publish(name: str) -> None:
-            report_df = report_from_rollups(name, temp_daily, precip_daily, temps, region)
+            report_df = ordered_report(name, report_from_rollups(name, temp_daily, precip_daily, temps, region))
             publish_once(spark, lambda folder: write_delimited(report_df, folder, sep=";"),
                          f"{root}/{name}", f"{root}/_attempts")
 

@@ -222,10 +222,12 @@ def regional_monthly_precipitation_of(precip: DataFrame, region: DataFrame,
 
     ``membership='semi'``: a station listed in ``region`` counts once however often it
     is listed.  ``membership='inner'``: readings pair with every listing, so a station
-    listed k times contributes k times its total.  The readings are reduced to one row
-    per (year, month, station) before they meet the station list, which is itself
-    reduced to (station, listings).
+    listed k times contributes k times its total.  Readings of other stations go first; the
+    rest is reduced to one row per (year, month, station) before it is paired with the
+    station list, which is itself reduced to (station, listings).
     """
+    if membership == "inner":  # the semi-join below moves to the scan by itself
+        precip = precip.join(region.select("station"), "station", "left_semi")
     return regional_from_totals(monthly_station_totals(precip, years), region, membership)
 
 
@@ -261,33 +263,34 @@ def _region(spark, data_dir):
     return load(spark, data_dir, "regional_stations")
 
 
-def build_report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The lazy result of one climate report, unordered."""
+def build_report(spark: SparkSession, data_dir: str, name: str, **options) -> DataFrame:
+    """The lazy result of one climate report, unordered; ``options`` replace its usual years,
+    threshold or bands."""
     t = partial(_temps, spark, data_dir)
     p = partial(_precip, spark, data_dir)
     r = partial(_region, spark, data_dir)
     builders = {
-        "yearly_min_temperature": lambda: yearly_extreme(t(), "min", ties="one"),
-        "yearly_max_temperature": lambda: yearly_extreme(t(), "max", ties="one"),
-        "yearly_max_temperature_ties": lambda: yearly_extreme(t(), "max", ties="all"),
-        "yearly_min_temperature_ties": lambda: yearly_extreme(t(), "min", ties="all"),
-        "monthly_warm_readings": lambda: monthly_exceedance(t(), inclusive=True),
-        "monthly_warm_readings_strict": lambda: monthly_exceedance(t(), inclusive=False),
-        "monthly_warm_stations": lambda: monthly_exceedance(t(), count="stations"),
-        "monthly_warm_stations_strict": lambda: monthly_exceedance(
-            t(), inclusive=False, count="stations"),
-        "warm_months_top20": lambda: top_months(monthly_exceedance(t(), inclusive=False), 20),
-        "monthly_mean_of_readings": lambda: monthly_mean(t(), "readings"),
-        "monthly_mean_of_daily_means": lambda: monthly_mean(t(), "daily_mean"),
-        "monthly_mean_of_daily_midranges": lambda: monthly_mean(t(), "daily_midrange"),
-        "station_screen": lambda: screen_stations(t(), p(), precip_inclusive=True),
-        "station_screen_strict": lambda: screen_stations(t(), p(), precip_inclusive=False),
-        "regional_monthly_precipitation": lambda: regional_monthly_precipitation_of(
-            p(), r(), REGIONAL_YEARS, "semi"),
-        "regional_monthly_precipitation_joined": lambda: regional_monthly_precipitation_of(
-            p(), r(), REGIONAL_JOINED_YEARS, "inner"),
+        "yearly_min_temperature": lambda **o: yearly_extreme(t(), "min", ties="one", **o),
+        "yearly_max_temperature": lambda **o: yearly_extreme(t(), "max", ties="one", **o),
+        "yearly_max_temperature_ties": lambda **o: yearly_extreme(t(), "max", ties="all", **o),
+        "yearly_min_temperature_ties": lambda **o: yearly_extreme(t(), "min", ties="all", **o),
+        "monthly_warm_readings": lambda **o: monthly_exceedance(t(), inclusive=True, **o),
+        "monthly_warm_readings_strict": lambda **o: monthly_exceedance(t(), inclusive=False, **o),
+        "monthly_warm_stations": lambda **o: monthly_exceedance(t(), count="stations", **o),
+        "monthly_warm_stations_strict": lambda **o: monthly_exceedance(
+            t(), inclusive=False, count="stations", **o),
+        "warm_months_top20": lambda **o: top_months(monthly_exceedance(t(), inclusive=False, **o), 20),
+        "monthly_mean_of_readings": lambda **o: monthly_mean(t(), "readings", **o),
+        "monthly_mean_of_daily_means": lambda **o: monthly_mean(t(), "daily_mean", **o),
+        "monthly_mean_of_daily_midranges": lambda **o: monthly_mean(t(), "daily_midrange", **o),
+        "station_screen": lambda **o: screen_stations(t(), p(), precip_inclusive=True, **o),
+        "station_screen_strict": lambda **o: screen_stations(t(), p(), precip_inclusive=False, **o),
+        "regional_monthly_precipitation": lambda **o: regional_monthly_precipitation_of(
+            p(), r(), membership="semi", **o),
+        "regional_monthly_precipitation_joined": lambda **o: regional_monthly_precipitation_of(
+            p(), r(), membership="inner", **{"years": REGIONAL_JOINED_YEARS, **o}),
     }
-    return builders[name]()
+    return builders[name](**options)
 
 
 # Presentation order of each report (applied to the final, small result); a leading
@@ -320,59 +323,70 @@ def report_order(name: str) -> list[Column]:
     return [F.desc(c[1:]) if c.startswith("-") else F.asc(c) for c in REPORT_ORDER[name]]
 
 
-def report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One climate report, ordered for presentation, not written anywhere."""
-    df = build_report(spark, data_dir, name)
+def ordered_report(name: str, rows: DataFrame) -> DataFrame:
+    """The rows of a report in its presentation order."""
     order = report_order(name)
-    return df.orderBy(*order) if order else df
+    return rows.orderBy(*order) if order else rows
+
+
+def report(spark: SparkSession, data_dir: str, name: str, **options) -> DataFrame:
+    """One climate report, ordered for presentation, not written anywhere."""
+    return ordered_report(name, build_report(spark, data_dir, name, **options))
 
 
-def report_to_text(spark: SparkSession, data_dir: str, name: str, path: str | None = None) -> DataFrame:
+def report_to_text(spark: SparkSession, data_dir: str, name: str, path: str | None = None,
+                   **options) -> DataFrame:
     """Write one climate report as ``;``-separated text (one folder of part files) and
-    return its rows read back from that folder, in presentation order."""
+    return its rows read back from that folder; both are in presentation order."""
     path = path or fresh_output_dir(spark, name)
-    return write_and_read_back(spark, build_report(spark, data_dir, name), path,
+    return write_and_read_back(spark, build_report(spark, data_dir, name, **options), path,
                                order_by=report_order(name) or None)
 
 
-def yearly_min_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_min_temperature(spark: SparkSession, data_dir: str, years=EXTREME_YEARS) -> DataFrame:
     """Coldest reading of each year 1950-2014 and its station; written as text."""
-    return report_to_text(spark, data_dir, "yearly_min_temperature")
+    return report_to_text(spark, data_dir, "yearly_min_temperature", years=years)
 
 
-def yearly_max_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_max_temperature(spark: SparkSession, data_dir: str, years=EXTREME_YEARS) -> DataFrame:
     """Warmest reading of each year 1950-2014 and its station; written as text."""
-    return report_to_text(spark, data_dir, "yearly_max_temperature")
+    return report_to_text(spark, data_dir, "yearly_max_temperature", years=years)
 
 
-def yearly_max_temperature_ties(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_max_temperature_ties(spark: SparkSession, data_dir: str,
+                                years=EXTREME_YEARS) -> DataFrame:
     """Every reading at its year's maximum, 1950-2014, ties and copies kept."""
-    return report(spark, data_dir, "yearly_max_temperature_ties")
+    return report(spark, data_dir, "yearly_max_temperature_ties", years=years)
 
 
-def yearly_min_temperature_ties(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_min_temperature_ties(spark: SparkSession, data_dir: str,
+                                years=EXTREME_YEARS) -> DataFrame:
     """Every reading at its year's minimum, 1950-2014, ties and copies kept."""
-    return report(spark, data_dir, "yearly_min_temperature_ties")
+    return report(spark, data_dir, "yearly_min_temperature_ties", years=years)
 
 
-def monthly_warm_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_warm_readings(spark: SparkSession, data_dir: str,
+                          years=EXTREME_YEARS, threshold=WARM_THRESHOLD) -> DataFrame:
     """Readings at or above 10 degrees per month, 1950-2014; written as text."""
-    return report_to_text(spark, data_dir, "monthly_warm_readings")
+    return report_to_text(spark, data_dir, "monthly_warm_readings", years=years, threshold=threshold)
 
 
-def monthly_warm_readings_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_warm_readings_strict(spark: SparkSession, data_dir: str,
+                                 years=EXTREME_YEARS, threshold=WARM_THRESHOLD) -> DataFrame:
     """Readings strictly above 10 degrees per month, 1950-2014."""
-    return report(spark, data_dir, "monthly_warm_readings_strict")
+    return report(spark, data_dir, "monthly_warm_readings_strict", years=years, threshold=threshold)
 
 
-def monthly_warm_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_warm_stations(spark: SparkSession, data_dir: str,
+                          years=EXTREME_YEARS, threshold=WARM_THRESHOLD) -> DataFrame:
     """Distinct stations with a reading at or above 10 degrees per month; written as text."""
-    return report_to_text(spark, data_dir, "monthly_warm_stations")
+    return report_to_text(spark, data_dir, "monthly_warm_stations", years=years, threshold=threshold)
 
 
-def monthly_warm_stations_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_warm_stations_strict(spark: SparkSession, data_dir: str,
+                                 years=EXTREME_YEARS, threshold=WARM_THRESHOLD) -> DataFrame:
     """Distinct stations with a reading strictly above 10 degrees per month."""
-    return report(spark, data_dir, "monthly_warm_stations_strict")
+    return report(spark, data_dir, "monthly_warm_stations_strict", years=years, threshold=threshold)
 
 
 def approx_monthly_warm_stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -384,44 +398,50 @@ def approx_monthly_warm_stations(spark: SparkSession, data_dir: str) -> DataFram
     return monthly_exceedance(_temps(spark, data_dir), count="stations", rsd=0.01)
 
 
-def warm_months_top20(spark: SparkSession, data_dir: str) -> DataFrame:
+def warm_months_top20(spark: SparkSession, data_dir: str,
+                      years=EXTREME_YEARS, threshold=WARM_THRESHOLD) -> DataFrame:
     """The twenty months with the most readings above 10 degrees, with their rank."""
-    return report(spark, data_dir, "warm_months_top20")
+    return report(spark, data_dir, "warm_months_top20", years=years, threshold=threshold)
 
 
-def monthly_mean_of_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_mean_of_readings(spark: SparkSession, data_dir: str, years=MEAN_YEARS) -> DataFrame:
     """Mean of all readings per station and month, 1960-2014; written as text."""
-    return report_to_text(spark, data_dir, "monthly_mean_of_readings")
+    return report_to_text(spark, data_dir, "monthly_mean_of_readings", years=years)
 
 
-def monthly_mean_of_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_mean_of_daily_means(spark: SparkSession, data_dir: str, years=MEAN_YEARS) -> DataFrame:
     """Mean of daily mean temperatures per station and month, 1960-2014."""
-    return report(spark, data_dir, "monthly_mean_of_daily_means")
+    return report(spark, data_dir, "monthly_mean_of_daily_means", years=years)
 
 
-def monthly_mean_of_daily_midranges(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_mean_of_daily_midranges(spark: SparkSession, data_dir: str,
+                                    years=MEAN_YEARS) -> DataFrame:
     """Mean of daily (min + max) / 2 per station and month, 1960-2014; written as text."""
-    return report_to_text(spark, data_dir, "monthly_mean_of_daily_midranges")
+    return report_to_text(spark, data_dir, "monthly_mean_of_daily_midranges", years=years)
 
 
-def station_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_screen(spark: SparkSession, data_dir: str,
+                   temp_band=TEMPERATURE_BAND, precip_band=PRECIPITATION_BAND) -> DataFrame:
     """Stations with maximum in [25, 30] and wettest day in [100, 200] mm; written as text."""
-    return report_to_text(spark, data_dir, "station_screen")
+    return report_to_text(spark, data_dir, "station_screen", temp_band=temp_band, precip_band=precip_band)
 
 
-def station_screen_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_screen_strict(spark: SparkSession, data_dir: str,
+                          temp_band=TEMPERATURE_BAND, precip_band=PRECIPITATION_BAND) -> DataFrame:
     """As station_screen with the wettest day in (100, 200) mm; written as text."""
-    return report_to_text(spark, data_dir, "station_screen_strict")
+    return report_to_text(spark, data_dir, "station_screen_strict", temp_band=temp_band, precip_band=precip_band)
 
 
-def regional_monthly_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
+def regional_monthly_precipitation(spark: SparkSession, data_dir: str,
+                                   years=REGIONAL_YEARS) -> DataFrame:
     """Regional mean of station monthly totals, 1993-2016, by membership; written as text."""
-    return report_to_text(spark, data_dir, "regional_monthly_precipitation")
+    return report_to_text(spark, data_dir, "regional_monthly_precipitation", years=years)
 
 
-def regional_monthly_precipitation_joined(spark: SparkSession, data_dir: str) -> DataFrame:
+def regional_monthly_precipitation_joined(spark: SparkSession, data_dir: str,
+                                          years=REGIONAL_JOINED_YEARS) -> DataFrame:
     """Regional mean of station monthly totals, 1992-2016, by inner join with the list."""
-    return report(spark, data_dir, "regional_monthly_precipitation_joined")
+    return report(spark, data_dir, "regional_monthly_precipitation_joined", years=years)
 
 
 def monthly_station_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:

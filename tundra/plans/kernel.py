@@ -181,36 +181,45 @@ def _per_time(spec: KernelSpec) -> Column:
     ])
 
 
-def kernel_forecast(readings: DataFrame, stations: DataFrame, spec: KernelSpec) -> DataFrame:
-    """One row per target time: ``target_time``, ``prediction`` (NULL without weight).
+def _second_sums(spec: KernelSpec, combine: str) -> list[Column]:
+    """What a forecast needs of the readings of one second of the day."""
+    kd = gaussian("distance_km", spec.h_distance)
+    ka = date_weight(elapsed_days(spec.target_date, "obs_date"), spec)
+    t = F.col("temperature")
+    if combine == "product":
+        return [F.sum(kd * ka * t).alias("product_a"), F.sum(kd * ka).alias("product_b")]
+    if combine == "sum":
+        return [F.sum((kd + ka) * t).alias("sum_a"), F.sum(kd + ka).alias("sum_b"),
+                F.sum(t).alias("s"), F.count(F.lit(1)).alias("n")]
+    raise ValueError(f"combine must be 'sum' or 'product', not {combine!r}")
+
+
+def _weighted_mean(kt: Column, combine: str) -> Column:
+    """The forecast for one target time, whose hour weights are ``kt``; NULL without weight."""
+    if combine == "product":
+        return F.try_divide(F.sum(kt * F.col("product_a")), F.sum(kt * F.col("product_b")))
+    return F.try_divide(F.sum(F.col("sum_a") + kt * F.col("s")), F.sum(F.col("sum_b") + kt * F.col("n")))
+
+
+def kernel_forecasts(readings: DataFrame, stations: DataFrame, spec: KernelSpec,
+                     combine: tuple[str, ...]) -> DataFrame:
+    """One row per target time: ``target_time`` and ``prediction_<c>`` for each way ``c`` of
+    combining the kernels.
 
     The readings are scanned once; see the module notes for the algebra.
     """
     h = history(readings, station_distances(stations, spec), spec.target_date, spec.on_missing)
-    kd = gaussian("distance_km", spec.h_distance)
-    ka = date_weight(elapsed_days(spec.target_date, "obs_date"), spec)
-    t = F.col("temperature")
-    if spec.combine == "product":
-        per_second = h.groupBy("obs_second").agg(
-            F.sum(kd * ka * t).alias("a"), F.sum(kd * ka).alias("b"))
-        kts = [hour_weight(_second(x), F.col("obs_second"), spec) for x in spec.times]
-        sums = per_second.agg(
-            *[F.sum(kt * F.col("a")).alias(f"num{i}") for i, kt in enumerate(kts)],
-            *[F.sum(kt * F.col("b")).alias(f"den{i}") for i, kt in enumerate(kts)],
-        )
-    elif spec.combine == "sum":
-        per_second = h.groupBy("obs_second").agg(
-            F.sum((kd + ka) * t).alias("a"), F.sum(kd + ka).alias("b"),
-            F.sum(t).alias("s"), F.count(F.lit(1)).alias("n"))
-        kts = [hour_weight(_second(x), F.col("obs_second"), spec) for x in spec.times]
-        sums = per_second.agg(
-            *[F.sum(F.col("a") + kt * F.col("s")).alias(f"num{i}") for i, kt in enumerate(kts)],
-            *[F.sum(F.col("b") + kt * F.col("n")).alias(f"den{i}") for i, kt in enumerate(kts)],
-        )
-    else:
-        raise ValueError(f"combine must be 'sum' or 'product', not {spec.combine!r}")
-    return sums.select(F.explode(_per_time(spec)).alias("_r")).select(
-        "_r.target_time", "_r.prediction")
+    per_second = h.groupBy("obs_second").agg(*[x for c in combine for x in _second_sums(spec, c)])
+    rows = [F.struct(F.lit(x).alias("target_time"), *[
+        _weighted_mean(hour_weight(_second(x), F.col("obs_second"), spec), c).alias(f"prediction_{c}")
+        for c in combine]) for x in spec.times]
+    return per_second.agg(F.array(*rows).alias("r")).select(F.explode("r").alias("r")).select("r.*")
+
+
+def kernel_forecast(readings: DataFrame, stations: DataFrame, spec: KernelSpec) -> DataFrame:
+    """One row per target time: ``target_time``, ``prediction`` (NULL without weight)."""
+    return kernel_forecasts(readings, stations, spec, (spec.combine,)).withColumnRenamed(
+        f"prediction_{spec.combine}", "prediction")
 
 
 def kernel_forecast_series(readings: DataFrame, stations: DataFrame, spec: KernelSpec,

@@ -63,6 +63,16 @@ def scale_settings(input_bytes: int, partition_bytes: int = 256 << 20) -> dict[s
     }
 
 
+def fit_to_input(spark: SparkSession, path: str) -> None:
+    """Apply ``scale_settings`` for the files below ``path``, but for those that the session
+    was started with."""
+    p, fs = _hadoop_path(spark, path)
+    started_with = spark.sparkContext.getConf()
+    for key, value in scale_settings(fs.getContentSummary(p).getLength()).items():
+        if not started_with.contains(key):
+            spark.conf.set(key, value)
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output.
 

@@ -88,18 +88,20 @@ def malformed_lines(parsed: DataFrame, line_col: str = "line") -> DataFrame:
     return parsed.where(F.col("malformed")).select(*origin, line_col)
 
 
-def read_reading_files(spark, path: str, strict: bool = False) -> DataFrame:
-    """Read raw reading files (any number, any size) into judged lines.
+def text_lines(spark, path: str) -> DataFrame:
+    """The lines of the text files at or below ``path`` with the file each is from.
 
-    The files are read as text -- one row per line, split across tasks like any text
-    input -- with the source file recorded for each line; each line is then judged and
-    parsed by the rules above.  Lines have no position within their file here (text
-    splits carry none), so ``line_no`` is NULL and the origin is the file alone.
-    Returns the output of :func:`parse_reading_lines` with ``file_name`` and ``line``.
+    Lines have no position within their file here (text splits carry none), so ``line_no``
+    is NULL and the origin is the file alone.
     """
-    lines = spark.read.text(path).select(
+    return spark.read.text(path, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.lit(None).cast("bigint").alias("line_no"),
         F.col("value").alias("line"),
     )
-    return parse_reading_lines(lines, strict=strict)
+
+
+def read_reading_files(spark, path: str, strict: bool = False) -> DataFrame:
+    """Read raw reading files (any number, any size) and judge and parse their lines by the
+    rules above."""
+    return parse_reading_lines(text_lines(spark, path), strict=strict)

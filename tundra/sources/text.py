@@ -66,9 +66,10 @@ def write_and_read_back(spark: SparkSession, df: DataFrame, path: str, order_by=
     """Write a result as delimited text and return the rows read back from the folder.
 
     The written folder is the job's durable output; what the caller gets is read from it,
-    so downstream work does not recompute the job and its lineage ends at the files.
+    so downstream work does not recompute the job and its lineage ends at the files.  With
+    ``order_by`` the part files, in the order of their names, hold the rows in that order.
     """
-    write_delimited(df, path, sep=sep)
+    write_delimited(df.orderBy(*order_by) if order_by else df, path, sep=sep)
     back = read_delimited(spark, path, nullable(df.schema), sep=sep)
     if order_by:
         back = back.orderBy(*order_by)
