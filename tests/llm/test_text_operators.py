@@ -148,6 +148,18 @@ def test_word_baseline_and_model_probabilities(docs):
         assert r.base_score == pytest.approx(sum(math.log10(seen[w] + 0.1) - whole for w in own))
 
 
+def test_scores_count_every_sequence_however_few_are_broadcast(docs):
+    training = docs.where("doc_id % 2 = 0")
+    stream, starts = prediction.byte_stream([prediction.tokens(r.text) for r in training.collect()])
+    whole = prediction.Model(*prediction.tally([np.unique(prediction.contexts(stream, a, b)[real], return_counts=True)
+                                                for a, b, real in prediction.places(stream, starts)]))
+    for limits in ((), (40,)):
+        for r in prediction.score_documents(docs.select("doc_id", "text"), training, *limits).collect():
+            own, first = prediction.byte_stream([prediction.tokens(dict((x[0], x[1]) for x in rows())[r.doc_id])])
+            keys = np.concatenate([prediction.contexts(own, a, b)[real] for a, b, real in prediction.places(own, first)])
+            assert r.score == pytest.approx(whole.log_probabilities(keys).sum())
+
+
 def test_next_byte_probabilities_sum_to_one():
     stream, starts = prediction.byte_stream([prediction.tokens(t) for t in ("abra cadabra abra", "bar", "")])
     parts = [np.unique(prediction.contexts(stream, a, b)[real], return_counts=True) for a, b, real in prediction.places(stream, starts)]

@@ -8,11 +8,12 @@ logarithm of the text's probability.
 
 A word-frequency model with additive smoothing scores the same tokens as a baseline.
 
-Counts cover every training document.  They are summed per task before the shuffle.  The trie
-is broadcast with at most ``max_nodes`` nodes of the highest order: if the corpus has more, the
-rarest are left out and their bytes are predicted from shorter contexts.  Word counts stay
-distributed; only the most frequent ``max_words`` are broadcast, and the other words of a
-document are joined with theirs.
+Counts cover every training document.  They are summed per task before the shuffle and stay
+distributed.  What the most frequent ``max_sequences`` byte sequences and ``max_words`` words add to
+a score is broadcast; the other sequences and words of a document meet their counts in a
+shuffle, so the limits change the speed and not the scores.  Sequences are dealt by the last
+``SHARED`` bytes of context: each task then has all counts of its longer contexts, and
+those of shorter ones, which are few in any corpus, are broadcast.
 
 Defined results for unusual rows: a NULL or empty text is its end mark alone; a NULL id counts
 as held out; rows that repeat an id are scored, and learnt from, one by one.
@@ -20,13 +21,13 @@ as held out; rows that repeat an id are scored, and learnt from, one by one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import repeat
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tundra.llm.common import settle, text_batches
@@ -34,6 +35,7 @@ from tundra.sources.tables import load
 
 END = b"\n"
 ORDER = 5
+SHARED = 3
 SLICE = 1 << 20
 GRAM, WORD = 0, 1
 
@@ -145,10 +147,11 @@ class Level:
 
 
 class Model:
-    def __init__(self, keys: np.ndarray, counts: np.ndarray):
-        """From the counts of all sequences of ``ORDER + 1`` bytes."""
-        self.levels: list[Level] = []
-        for order in range(ORDER + 1):
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, shorter: Sequence[Level] = (), longest: int = ORDER):
+        """From the counts of all sequences of ``longest + 1`` bytes.  With the levels of the
+        ``shorter`` contexts given, all sequences that share longer ones are enough."""
+        self.levels: list[Level] = [*shorter]
+        for order in range(len(shorter), longest + 1):
             self.levels.append(Level(*tally([(Level.cut(keys, order + 1), counts)]),
                                      self.levels[-1] if self.levels else None, order))
 
@@ -178,12 +181,19 @@ class Model:
         result[todo] -= np.log10(256 - gone_kinds)
         return result
 
-    def score(self, texts: list[list[bytes]]) -> np.ndarray:
-        stream, starts = byte_stream(texts)
-        logs = np.zeros(len(stream))
-        for start, stop, real in places(stream, starts):
-            logs[start:stop] = np.where(real, self.log_probabilities(contexts(stream, start, stop)), 0)
-        return np.add.reduceat(logs, starts)
+
+def known_logs(texts: list[list[bytes]], index: Index, logs: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """For each text, the sum of ``logs`` over its sequences in ``index``, and its other sequences."""
+    stream, starts = byte_stream(texts)
+    found, others, spots = np.zeros(len(stream)), [], []
+    for start, stop, real in places(stream, starts):
+        keys = contexts(stream, start, stop)
+        at = index.find(keys)
+        found[start:stop] = np.where(real & (at >= 0), logs[at], 0)
+        missed = np.flatnonzero(real & (at < 0))
+        others.append(keys[missed].view(np.int64))
+        spots.append(missed + start)
+    return np.add.reduceat(found, starts), np.split(np.concatenate(others), np.searchsorted(np.concatenate(spots), starts[1:]))
 
 
 def corpus_counts(docs: DataFrame) -> DataFrame:
@@ -206,9 +216,8 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
             .groupBy("kind", "key").agg(F.sum("n").alias("n")))
 
 
-def most_frequent(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """Keys and counts of at most ``limit`` rows, in ascending order of the keys, and the count
-    from which on all rows are among them (a power of two)."""
+def most_frequent(counts: DataFrame, limit: int, value: str = "n") -> tuple[Index, np.ndarray]:
+    """At most ``limit`` of the most frequent keys, and the ``value`` of each with a 0 behind them."""
     size = F.floor(F.log2("n")).cast("int")
     sizes = sorted(counts.groupBy(size.alias("size")).count().collect(), reverse=True)
     least, total = 64, 0
@@ -216,26 +225,53 @@ def most_frequent(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray
         if (total := total + row["count"]) > limit:
             break
         least = row["size"]
-    table = counts.where(F.col("n") >= F.lit(2.0) ** least).select("key", "n").toArrow()
-    keys, n = table["key"].to_numpy().view(np.uint64), table["n"].to_numpy()
+    table = counts.where(F.col("n") >= F.lit(2.0) ** least).select("key", "n", F.col(value).alias("value")).toArrow()
+    keys, n, values = table["key"].to_numpy().view(np.uint64), table["n"].to_numpy(), table["value"].to_numpy()
     order = np.argsort(keys)
-    return keys[order], n[order], 1 << least
+    return Index(keys[order], n[order]), np.append(values[order], 0)
 
 
-def score_documents(docs: DataFrame, training: DataFrame, max_nodes: int = 4_000_000,
+def sequence_logs(grams: DataFrame, asked: DataFrame) -> DataFrame:
+    """(row, more_score): the summed logarithms of the sequences (row, key) in ``asked``, by the
+    counts (key, n) of all sequences in ``grams``."""
+    low = F.col("key").bitwiseAND(F.lit((1 << 8 * SHARED) - 1))
+    table = grams.groupBy(low.alias("key")).agg(F.sum("n").alias("n")).toArrow()
+    few = Model(table["key"].to_numpy().view(np.uint64), table["n"].to_numpy(), longest=SHARED - 1)
+    shared = grams.sparkSession.sparkContext.broadcast(few.levels)
+
+    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model, counted = None, [(np.empty(0, np.uint64), np.empty(0, np.int64))]
+        for batch in batches:
+            keys, n = batch["key"].to_numpy().view(np.uint64), batch["n"].to_numpy()
+            asks = n == 0
+            if not asks.all():
+                counted.append((keys[~asks], n[~asks]))
+            if asks.any():
+                model = model or Model(*tally(counted), shared.value)
+                yield pd.DataFrame({"row": batch["row"].to_numpy()[asks], "log": model.log_probabilities(keys[asks])})
+
+    context = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * SHARED) - 1))
+    both = (grams.select(F.lit(-1).cast("long").alias("row"), "key", "n")
+            .union(asked.select("row", "key", F.lit(0).cast("long"))))
+    return (both.repartition(context).sortWithinPartitions(F.col("n") == 0)
+            .mapInPandas(look_up, "row long, log double").groupBy("row").agg(F.sum("log").alias("more_score")))
+
+
+def score_documents(docs: DataFrame, training: DataFrame, max_sequences: int = 4_000_000,
                     max_words: int = 1_000_000) -> DataFrame:
     """``docs`` (without its text) with n_tokens, n_known, train_tokens, base_score and score."""
     spark = docs.sparkSession
     counts = settle(corpus_counts(text_batches(training)))
-    word_counts = counts.where(F.col("kind") == WORD)
+    word_counts, grams = (counts.where(F.col("kind") == kind).select("key", "n") for kind in (WORD, GRAM))
     distinct, total = word_counts.agg(F.count("n"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    grams = most_frequent(counts.where(F.col("kind") == GRAM), max_nodes)[:2]
-    known, often, _ = most_frequent(word_counts, max_words)
-    shared = spark.sparkContext.broadcast((Model(*grams), Index(known, often), np.append(often, 0)))
+    context = Window.partitionBy(F.shiftright("key", 8))
+    first_log = F.log10(F.col("n") / (F.sum("n").over(context) + F.count("n").over(context)))
+    shared = spark.sparkContext.broadcast((
+        *most_frequent(grams.withColumn("log", first_log), max_sequences, "log"), *most_frequent(word_counts, max_words)))
 
-    @F.pandas_udf("n_tokens long, n_known long, logs double, score double, rare array<long>")
+    @F.pandas_udf("n_tokens long, n_known long, logs double, score double, rare array<long>, others array<long>")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        model, index, often = shared.value
+        sequences, first_logs, index, often = shared.value
         for batch in batches:
             parts = []
             for texts in groups(batch):
@@ -245,21 +281,24 @@ def score_documents(docs: DataFrame, training: DataFrame, max_nodes: int = 4_000
                 common = at >= 0
                 logs = np.where(common, np.log10(often[at] + 0.1), 0)
                 rare = [codes[s:s + n][~common[s:s + n]].view(np.int64) for s, n in zip(starts, sizes)]
+                known, others = known_logs(texts, sequences, first_logs)
                 parts.append(pd.DataFrame({
                     "n_tokens": sizes, "n_known": np.add.reduceat(common.astype(np.int64), starts),
-                    "logs": np.add.reduceat(logs, starts), "score": model.score(texts), "rare": rare}))
-            yield pd.concat(parts) if parts else pd.DataFrame(columns=["n_tokens", "n_known", "logs", "score", "rare"])
+                    "logs": np.add.reduceat(logs, starts), "score": known, "rare": rare, "others": others}))
+            yield pd.concat(parts) if parts else pd.DataFrame(columns=["n_tokens", "n_known", "logs", "score", "rare", "others"])
 
     kept = [c for c in docs.columns if c != "text"]
     scored = settle(docs.select(F.struct(*kept).alias("doc"), score("text").alias("s"))
                     .select(F.monotonically_increasing_id().alias("row"), "doc", "s.*"))
     rare = (scored.select("row", F.explode("rare").alias("key")).join(word_counts.select("key", "n"), "key", "left")
             .groupBy("row").agg(F.count("n").alias("more_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("more_logs")))
+    others = sequence_logs(grams, scored.select("row", F.explode("others").alias("key")))
     whole = float(np.log10(total + 0.1 * (distinct + 1)))
-    return scored.join(rare, "row", "left").select(
+    return scored.join(rare, "row", "left").join(others, "row", "left").select(
         "doc.*", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) - F.col("n_tokens") * whole).alias("base_score"), "score")
+        (F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) - F.col("n_tokens") * whole).alias("base_score"),
+        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
