@@ -137,6 +137,15 @@ def test_boilerplate_depletes_a_document(spark):
     assert not kept[0] and all(kept[i] for i in range(1, 30))
 
 
+def test_boilerplate_on_large_and_small_hosts(spark):
+    line = " ".join(words(9, 60))
+    made = [(i, f"{line}\nown {i}" if i < 25 else f"text {i}", "en", "large", 0) for i in range(600)]
+    made += [(1000 + i, f"{line}\nown {i}", "en", "small", 0) for i in range(4)]
+    made += [(2000 + i, f"{line}\nown {i}" if i < 4 else f"text {i}", "en", "medium", 0) for i in range(30)]
+    found = {r.doc_id for r in quality.judge_documents(spark.createDataFrame(made, SCHEMA)).collect() if r.boilerplate_chars}
+    assert found == {*range(25), *range(1000, 1004)}
+
+
 def test_word_baseline_and_model_probabilities(docs):
     training = docs.where("doc_id % 2 = 0")
     seen = Counter(w for r in training.collect() for w in prediction.tokens(r.text))

@@ -2,9 +2,9 @@
 
 Rules on a single text: it has at least fifty words, and at most half of its words lie in
 three-word windows that occur more than once.  Across documents: normalised lines are
-hashed and counted by host (the ``source`` column).  A line found in more than a given share
-of the host's documents is boilerplate, and a document of which boilerplate makes up over half
-is rejected as depleted.  Exact copies of a text count once there, so that copies alone
+hashed and counted by host (the ``source`` column).  A line found in more than a fixed number
+of documents is boilerplate however large the host; on a host too small for that, so is one in
+most of its documents.  A document of which boilerplate makes up over half is rejected as depleted.  Exact copies of a text count once there, so that copies alone
 don't turn a text into boilerplate.
 
 Defined results for unusual rows: a NULL or empty text has no words and fails; documents
@@ -59,10 +59,10 @@ def measures(text: Column) -> Column:
         repeat_words(words).alias("n_repeat_words")))
 
 
-def judge_documents(docs: DataFrame, max_share: float = 0.05, min_documents: int = 20) -> DataFrame:
+def judge_documents(docs: DataFrame, max_documents: int = 20, small_host_share: float = 0.5) -> DataFrame:
     """Per row of ``docs``: doc_id, the figures of ``BASE``, base_failed, boilerplate_chars
-    (in lines of more than ``min_documents`` documents and ``max_share`` of the host's
-    documents) and kept."""
+    (in lines of more than ``max_documents`` documents of the host, or of at least three and more
+    than ``small_host_share`` of them) and kept."""
     plain = F.trim(F.regexp_replace(F.lower(text_of()), r"[\x20\x09\x0B-\x0D]+", " "))
     lines = F.transform(F.filter(F.split(plain, " ?\n ?"), lambda x: x != ""), lambda x: F.struct(
         F.xxhash64(x).alias("line"), F.length(x).alias("chars")))
@@ -73,8 +73,8 @@ def judge_documents(docs: DataFrame, max_share: float = 0.05, min_documents: int
     texts = rows.select("host", "version").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("texts"))
     single = rows.select("host", "version", "row", F.explode("lines").alias("l")).select("host", "version", "row", "l.*")
     common = (single.select("host", "line", "version").distinct()
-              .groupBy("host", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > min_documents)
-              .join(texts, "host").where(F.col("n") > max_share * F.col("texts")).select("host", "line"))
+              .groupBy("host", "line").agg(F.count(F.lit(1)).alias("n")).where("n >= 3").join(texts, "host")
+              .where((F.col("n") > max_documents) | (F.col("n") > small_host_share * F.col("texts"))).select("host", "line"))
     lost = single.join(common, ["host", "line"]).groupBy("row").agg(F.sum("chars").alias("boilerplate_chars"))
 
     chars = F.aggregate("lines", F.lit(0).cast("long"), lambda total, x: total + x["chars"])
