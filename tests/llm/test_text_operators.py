@@ -146,6 +146,16 @@ def test_boilerplate_on_large_and_small_hosts(spark):
     assert found == {*range(25), *range(1000, 1004)}
 
 
+def test_boilerplate_is_cut_from_the_text(spark):
+    made = [(i, f"Menu\n\nown {i}\n  MENU \nAll rights\nend {i}\n", "en", None, 0) for i in (0, 1, 2, 3, 3)]
+    found = quality.judge_documents(spark.createDataFrame([*made, (None, None, "en", None, 0)], SCHEMA)).collect()
+    assert len(found) == 6
+    for r in found:
+        assert r.text == (None if r.doc_id is None else f"\nown {r.doc_id}\nend {r.doc_id}\n")
+        assert [tuple(x) for x in r.removed_lines] == ([] if r.doc_id is None else [(0, 1), (3, 5)])
+        assert r.boilerplate_chars == (0 if r.doc_id is None else 18)
+
+
 def test_word_baseline_and_model_probabilities(docs):
     training = docs.where("doc_id % 2 = 0")
     seen = Counter(w for r in training.collect() for w in prediction.tokens(r.text))

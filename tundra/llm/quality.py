@@ -4,7 +4,7 @@ Rules on a single text: it has at least fifty words, and at most half of its wor
 three-word windows that occur more than once.  Across documents: normalised lines are
 hashed and counted by host (the ``source`` column).  A line found in more than a fixed number
 of documents is boilerplate however large the host; on a host too small for that, so is one in
-most of its documents.  A document of which boilerplate makes up over half is rejected as depleted.  Exact copies of a text count once there, so that copies alone
+most of its documents.  Boilerplate is removed from the text, and a document of which boilerplate makes up over half is rejected as depleted.  Exact copies of a text count once there, so that copies alone
 don't turn a text into boilerplate.
 
 Defined results for unusual rows: a NULL or empty text has no words and fails; documents
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tundra.llm.common import SPACES, let, settle, text_of
+from tundra.llm.common import SPACES, let, merged_runs, settle, text_of, without_runs
 from tundra.sources.tables import load
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -62,29 +62,39 @@ def measures(text: Column) -> Column:
 def judge_documents(docs: DataFrame, max_documents: int = 20, small_host_share: float = 0.5) -> DataFrame:
     """Per row of ``docs``: doc_id, the figures of ``BASE``, base_failed, boilerplate_chars
     (in lines of more than ``max_documents`` documents of the host, or of at least three and more
-    than ``small_host_share`` of them) and kept."""
+    than ``small_host_share`` of them), kept, the text without those lines, and removed_lines:
+    their (start, end) line numbers in the original text, from 0, end excluded."""
     plain = F.trim(F.regexp_replace(F.lower(text_of()), r"[\x20\x09\x0B-\x0D]+", " "))
-    lines = F.transform(F.filter(F.split(plain, " ?\n ?"), lambda x: x != ""), lambda x: F.struct(
-        F.xxhash64(x).alias("line"), F.length(x).alias("chars")))
-    rows = settle(docs.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("source").alias("host"),
-        F.xxhash64("text").alias("version"), measures(text_of()).alias("m"), lines.alias("lines")))
+    lines = F.filter(F.transform(F.split(plain, " ?\n ?"), lambda x, i: F.struct(
+        F.xxhash64(x).alias("line"), F.length(x).alias("chars"), i.alias("at"))), lambda x: x["chars"] > 0)
+    place = [F.col("doc_id").alias("id"), F.xxhash64("source").alias("host"), F.xxhash64("text").alias("version")]
+    rows = settle(docs.select(*place, lines.alias("lines")))
 
     texts = rows.select("host", "version").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("texts"))
-    single = rows.select("host", "version", "row", F.explode("lines").alias("l")).select("host", "version", "row", "l.*")
+    chars = F.aggregate("lines", F.lit(0).cast("long"), lambda total, x: total + x["chars"])
+    single = rows.select("id", "host", "version", chars.alias("all_chars"), F.explode("lines").alias("l")).select(
+        "id", "host", "version", "all_chars", "l.*")
     common = (single.select("host", "line", "version").distinct()
               .groupBy("host", "line").agg(F.count(F.lit(1)).alias("n")).where("n >= 3").join(texts, "host")
               .where((F.col("n") > max_documents) | (F.col("n") > small_host_share * F.col("texts"))).select("host", "line"))
-    lost = single.join(common, ["host", "line"]).groupBy("row").agg(F.sum("chars").alias("boilerplate_chars"))
-
-    chars = F.aggregate("lines", F.lit(0).cast("long"), lambda total, x: total + x["chars"])
-    judged = (rows.select("row", "doc_id", "m.*", chars.alias("chars")).join(lost, "row", "left")
-              .fillna(0, ["boilerplate_chars"])
-              .withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))))
-    return judged.select("doc_id", *BASE, "base_failed", "boilerplate_chars",
-                         (~F.col("base_failed") & (2 * F.col("boilerplate_chars") <= F.col("chars"))).alias("kept"))
+    lost = (single.join(common, ["host", "line"]).groupBy("id", "host", "version", "all_chars")
+            .agg(F.array_sort(F.collect_set(F.struct("at", "chars"))).alias("found"))
+            .select("id", "host", "version", "all_chars", merged_runs(F.transform("found", lambda x: x["at"]), 1).alias("runs"),
+                    F.aggregate("found", F.lit(0).cast("long"), lambda total, x: total + x["chars"]).alias("lost_chars")))
+
+    own = docs.select("doc_id", "text", *place[1:], measures(text_of()).alias("m")).alias("d")
+    judged = own.join(lost.alias("l"), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("d.host") == F.col("l.host"))
+                      & (F.col("d.version") == F.col("l.version")), "left")
+    failed = (F.col("m.n_words") < 50) | (100 * F.col("m.n_repeat_words") > 50 * F.col("m.n_words"))
+    depleted = F.coalesce(2 * F.col("lost_chars") > F.col("all_chars"), F.lit(False))
+    rest = F.array_join(without_runs(F.split("text", "\n"), F.col("runs")), "\n")
+    none = F.array().cast("array<struct<start:int,end:int>>")
+    return judged.select(
+        "doc_id", "m.*", failed.alias("base_failed"), F.coalesce("lost_chars", F.lit(0).cast("long")).alias("boilerplate_chars"),
+        (~failed & ~depleted).alias("kept"), F.when(F.col("runs").isNull(), F.col("text")).otherwise(rest).alias("text"),
+        F.coalesce("runs", none).alias("removed_lines"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quality figures of every document and whether it is kept."""
+    """Every document without boilerplate, its quality figures and whether it is kept."""
     return judge_documents(load(spark, data_dir, "documents"))
