@@ -206,6 +206,16 @@ def test_questions_with_other_numbers_are_found(spark):
     assert not {r.doc_id for r in found.collect()} & {4, 5}
 
 
+def test_questions_whose_sentences_start_with_other_names_are_found(spark):
+    ask = "{0} has {2} apples. {1} has {3} apples. {0} gives {1} {4} apples. How many apples does {0} have?"
+    made = [(1, "Some words before. " + ask.format("Anna", "Peter", 7, 4, 6) + " And after."),
+            (3, ask.format("Mary", "John", 5, 3, 2))]
+    found = templates.find_templates(spark.createDataFrame(made, "doc_id long, text string"),
+                                     spark.createDataFrame([(9, ask.format("Mary", "John", 5, 3, 2))], "item_id long, text string"))
+    changed = {r.doc_id: r.changed_slots for r in found.collect()}
+    assert changed[1] == 5 and changed[3] == 0
+
+
 def test_empty_tables(spark, docs, model):
     none = docs.limit(0)
     for result in (suffixes.remove_earlier_strings(none), units.repeated_units(none), line_windows.remove_repeated_windows(none),

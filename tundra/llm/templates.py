@@ -1,8 +1,9 @@
 """Find benchmark questions in documents, also with other numbers, names or units.
 
 Texts are reduced to templates: every number becomes ``#``, a name (a capitalised word inside
-a sentence) ``@`` and a unit behind a number ``%``; case and punctuation go.  Windows of
-eight template words are hashed and joined.  A document that has at least half of a
+a sentence) ``@`` and a unit behind a number ``%``; case and punctuation go.  A capitalised
+word at the start of a sentence may be a name or not, so windows with one count in both
+readings: as that word and as ``@``.  Windows of eight template words are hashed and joined.  A document that has at least half of a
 question's windows is a candidate; then the slots are checked: a re-parameterised copy
 replaces one value by the same other value throughout, a chance match does not.
 
@@ -27,16 +28,29 @@ PLACEHOLDERS = ("#", "@", "%")
 
 
 def plain_words(text: Column) -> Column:
-    """The text's words one blank apart, names marked with a leading control character."""
+    """The text's words one blank apart, names marked with a leading control character and
+    other capitalised words, which may be names, with another."""
     names = F.regexp_replace(text, r"(?<=[\p{Ll}\p{N},;] )(?=\p{Lu})", "\x01")
-    return F.trim(F.regexp_replace(names, r"[^\p{L}\p{N}\x01]+", " "))
+    starts = F.regexp_replace(names, r"(?=\p{Lu})(?<![\p{L}\p{N}\x01])", "\x02")
+    return F.trim(F.regexp_replace(starts, r"[^\p{L}\p{N}\x01\x02]+", " "))
+
+
+def values(plain: Column) -> Column:
+    """The words of ``plain_words`` as an array, without marks."""
+    return F.split(F.translate(plain, "\x01\x02", ""), " ")
 
 
 def template(plain: Column) -> Column:
-    """The words of ``plain_words`` with typed placeholders; as many words as before."""
+    """The words of ``plain_words`` with typed placeholders, as many as before; words that may
+    be names keep their mark."""
     numbers = F.regexp_replace(plain, r"\x01?\p{N}[\p{L}\p{N}\x01]*", "#")
     names = F.regexp_replace(numbers, r"\x01[^ ]*", "@")
-    return F.regexp_replace(F.lower(names), f"(?<=# )(?:{'|'.join(UNITS)})(?= |$)", "%")
+    return F.regexp_replace(F.lower(names), f"(?<=# )\x02?(?:{'|'.join(UNITS)})(?= |$)", "%")
+
+
+def readings(marked: Column) -> tuple[Column, Column]:
+    """The words of a ``template``, those that may be names read as words and as names."""
+    return F.split(F.translate(marked, "\x02", ""), " "), F.split(F.regexp_replace(marked, "\x02[^ ]*", "@"), " ")
 
 
 def _windows(words: Column, size: int) -> Column:
@@ -46,6 +60,15 @@ def _windows(words: Column, size: int) -> Column:
     return let(F.transform(words, lambda w: F.xxhash64(w)), hashed)
 
 
+def _both_windows(marked: Column, size: int) -> Column:
+    """(place, code) of the windows in the first reading, and in the second where it differs."""
+    def placed(plain: Column, named: Column) -> Column:
+        at = lambda code, i: F.struct(i.alias("place"), code.alias("code"))
+        return F.concat(F.transform(plain, at), F.filter(F.transform(named, at), lambda w: w["code"] != F.get(plain, w["place"])))
+    plain, named = readings(marked)
+    return let(_windows(plain, size), lambda p: let(_windows(named, size), lambda n: placed(p, n)))
+
+
 def find_templates(docs: DataFrame, questions: DataFrame, window: int = 8, coverage: float = 0.5,
                    broadcast_rows: int = 1_000_000) -> DataFrame:
     """One row per document and question found in it: doc_id, item_id, coverage (the share
@@ -55,20 +78,21 @@ def find_templates(docs: DataFrame, questions: DataFrame, window: int = 8, cover
     both sides are shuffled by window.
     """
     items = questions.select(F.monotonically_increasing_id().alias("row"), "item_id", plain_words(text_of()).alias("plain"))
-    asked = settle(items.select("row", "item_id", F.split("plain", " ").alias("asked"),
-                                F.split(template(F.col("plain")), " ").alias("form")))
+    asked = settle(items.select("row", "item_id", values(F.col("plain")).alias("asked"), F.array(
+        *readings(template(F.col("plain")))).alias("forms")))
     literal = lambda i: F.size(F.filter(F.slice("form", i + 1, window), lambda w: ~w.isin(*PLACEHOLDERS)))
-    telling = (asked.select("row", "form", F.posexplode(_windows(F.col("form"), window)).alias("at", "code"))
-               .where(literal(F.col("at")) * 2 >= window).drop("form"))
+    telling = (asked.select("row", F.posexplode("forms").alias("reading", "form"))
+               .select("row", "reading", "form", F.posexplode(_windows(F.col("form"), window)).alias("at", "code"))
+               .where(literal(F.col("at")) * 2 >= window).groupBy("row", "at", "code").agg(F.min("reading").alias("reading")))
     small = telling.count() <= broadcast_rows
-    sizes = telling.groupBy("row").agg(F.count(F.lit(1)).alias("windows"))
+    sizes = telling.groupBy("row").agg(F.countDistinct("at").alias("windows"))
 
     own = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"), text_of().alias("text"))
-    found = own.select("id", "version", F.posexplode(_windows(F.split(template(plain_words(F.col("text"))), " "), window))
-                       .alias("place", "code"))
+    found = own.select("id", "version", F.explode(let(template(plain_words(F.col("text"))), lambda x: _both_windows(x, window)))
+                       .alias("w")).select("id", "version", "w.*")
     matches = (found.join(F.broadcast(telling) if small else telling, "code")
-               .groupBy("id", "version", "row", "at").agg(F.min("place").alias("place"))
-               .groupBy("id", "version", "row").agg(F.collect_list(F.struct("at", "place")).alias("met"))
+               .groupBy("id", "version", "row", "at").agg(F.min(F.struct("reading", "place")).alias("m"))
+               .groupBy("id", "version", "row").agg(F.collect_list(F.struct("at", "m.*")).alias("met"))
                .join(sizes, "row").withColumn("coverage", F.size("met") / F.col("windows"))
                .where(F.col("coverage") >= coverage))
 
@@ -76,14 +100,14 @@ def find_templates(docs: DataFrame, questions: DataFrame, window: int = 8, cover
     def pairs(words: Column) -> Column:
         """Each slot's value in the question beside the one in the document."""
         return F.flatten(F.transform("met", lambda m: F.transform(F.sequence(F.lit(0), F.lit(window - 1)), lambda k: F.when(
-            F.get("form", m["at"] + k).isin(*PLACEHOLDERS),
+            F.get(F.get("forms", m["reading"]), m["at"] + k).isin(*PLACEHOLDERS),
             F.struct(F.get("asked", m["at"] + k).alias("was"), F.get(words, m["place"] + k).alias("now"))))))
 
     checked = (
         matches.join(texts, F.col("id").eqNullSafe(F.col("own_id")) & (F.col("version") == F.col("own_version")))
         .join(asked, "row")
         .withColumn("pairs", F.array_distinct(F.filter(
-            let(F.split(plain_words(F.col("text")), " "), pairs), lambda p: p.isNotNull())))
+            let(values(plain_words(F.col("text"))), pairs), lambda p: p.isNotNull())))
         .withColumn("slots", F.size(F.array_distinct(F.transform("pairs", lambda p: p["was"]))))
         .where((F.size("pairs") - F.col("slots")) * 2 <= F.col("slots")))
     changed = F.size(F.filter("pairs", lambda p: p["was"] != p["now"]))
