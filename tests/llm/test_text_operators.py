@@ -89,6 +89,23 @@ def test_fingerprints_link_all_pairs_within_distance(docs):
     assert sorted(kept) == sorted(set(groups.values()))
 
 
+def test_links_are_those_of_all_pairs(spark):
+    pick = random.Random(11)
+    centres = [pick.getrandbits(64) | 1 << 63 for _ in range(30)]
+    flipped = [c ^ (1 << 63 if k % 2 else 0) ^ sum(1 << b for b in pick.sample(range(63), k % 5)) for c in centres for k in range(6)]
+    values = sorted({v - (1 << 64) if v >> 63 else v for v in (*centres, *flipped)})
+    groups = list(range(len(values)))
+    for a, x in enumerate(values):
+        for b, y in enumerate(values[:a]):
+            if ((x ^ y) & (1 << 64) - 1).bit_count() <= 4:
+                groups = [groups[b] if g == groups[a] else g for g in groups]
+    prints = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "print long, id long")
+    found = {r.node: r.component for r in simhash.connected_components(simhash.near_links(prints, 4)).collect()}
+    least = {g: groups.index(g) for g in groups}
+    assert {i: found.get(i, i) for i in range(len(values))} == {i: least[g] for i, g in enumerate(groups)}
+    assert len(set(groups)) < len(values) - 60
+
+
 def test_slices_of_a_crowded_block_stay_connected(spark):
     pick = random.Random(5)
     values = sorted({sum(1 << pick.randrange(20) for _ in range(3)) for _ in range(200)})

@@ -59,14 +59,14 @@ def fingerprints(text: Column, shingle_words: int) -> Column:
 
 
 def spanning_links(values: np.ndarray, distance: int) -> tuple[list[int], list[int]]:
-    """Positions of linked values, just enough links to connect what is connected."""
+    """Positions of linked values (signed longs), just enough links to connect what is connected."""
     left, right = [], []
     unseen = np.arange(len(values))
     while len(unseen):
         todo, unseen = [unseen[0]], unseen[1:]
         while todo and len(unseen):
             at = todo.pop()
-            near = np.bitwise_count(values[unseen] ^ values[at]) <= distance
+            near = np.bitwise_count((values[unseen] ^ values[at]).view(np.uint64)) <= distance
             found = unseen[near]
             if len(found):
                 left += [at] * len(found)
