@@ -11,6 +11,7 @@ from oracle import compare, duck_connection, sql_rows
 
 MODULES = [
     "tundra.plans.climate",
+    "tundra.plans.feeds",
     "tundra.plans.kernel",
     "tundra.plans.backtest",
     "tundra.plans.retail",

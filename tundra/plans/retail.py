@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tundra.operators.hierarchy import reporting_lines
 from tundra.operators.keys import dangling_references, duplicate_keys
 from tundra.session import result_table
 from tundra.sources.tables import load, save_table
@@ -184,6 +185,11 @@ def employees_by_surname(spark: SparkSession, data_dir: str) -> DataFrame:
     return names_with_surname_suffix(load(spark, data_dir, "staff"), "son")
 
 
+def staff_reporting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each employee's level in the hierarchy, the person at its top, and how many report to them."""
+    return reporting_lines(load(spark, data_dir, "staff"), "manager")
+
+
 def items_from_supplier(spark: SparkSession, data_dir: str, maker_name: str | None = None) -> DataFrame:
     """Items of the makers with a name (default: the smallest-id maker's), by subquery."""
     makers = load(spark, data_dir, "makers")
@@ -263,6 +269,21 @@ EMPLOYEES_IN_SALARY_BAND_SQL = "SELECT name FROM staff WHERE salary BETWEEN 9000
 EMPLOYEE_START_AGE_SQL = "SELECT id, name, startyear - birthyear AS start_age FROM staff"
 EMPLOYEES_BY_SURNAME_SQL = "SELECT name FROM staff WHERE contains(lower(name), 'son,')"
 
+# Every pair of an employee and somebody on their chain; reaching oneself again means a circle.
+STAFF_REPORTING_LINES_SQL = """
+WITH RECURSIVE m AS (SELECT s.id, b.id AS up FROM staff s LEFT JOIN staff b ON b.id = s.manager),
+above AS (SELECT id, up FROM m WHERE up IS NOT NULL
+          UNION SELECT a.id, m.up FROM above a JOIN m ON m.id = a.up WHERE m.up IS NOT NULL),
+circle AS (SELECT id FROM above WHERE id = up),
+endless AS (SELECT id FROM circle UNION SELECT a.id FROM above a JOIN circle c ON a.up = c.id),
+tops AS (SELECT id FROM m WHERE up IS NULL),
+levels AS (SELECT id, count(up) + 1 AS level, max(up) FILTER (WHERE up IN (FROM tops)) AS top FROM above GROUP BY id)
+SELECT m.id, CASE WHEN e.id IS NULL THEN CAST(coalesce(l.level, 1) AS INTEGER) END AS level,
+       CASE WHEN e.id IS NULL THEN coalesce(l.top, m.id) END AS top_id,
+       (SELECT count(*) FROM m d WHERE d.up = m.id AND d.id <> m.id) AS n_direct,
+       (SELECT count(*) FROM above a WHERE a.up = m.id AND a.id <> m.id) AS n_reports
+FROM m LEFT JOIN endless e ON e.id = m.id LEFT JOIN levels l ON l.id = m.id"""
+
 _FIRST_MAKER = "(SELECT lower(name) FROM makers ORDER BY id LIMIT 1)"
 ITEMS_FROM_SUPPLIER_SQL = f"""
 SELECT name FROM catalog_items

@@ -12,7 +12,7 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_KEY = "tundra.work.dir"
 
@@ -101,6 +101,12 @@ def work_dir(spark: SparkSession) -> str:
     return base
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and go on from a copy in the shared checkpoint folder."""
+    work_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def output_root(spark: SparkSession) -> str:
     """Root folder under which jobs write their results (``<work dir>/output``)."""
     return work_dir(spark) + "/output"
