@@ -12,6 +12,8 @@ from oracle import compare, duck_connection, sql_rows
 MODULES = [
     "tundra.plans.climate",
     "tundra.plans.feeds",
+    "tundra.plans.neighbours",
+    "tundra.plans.versions",
     "tundra.plans.kernel",
     "tundra.plans.backtest",
     "tundra.plans.retail",

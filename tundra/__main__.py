@@ -19,10 +19,12 @@ import ast
 import inspect
 import sys
 
-from tundra.plans import backtest, batch, climate, kernel, quality, retail, storage, textfiles, trends
+from tundra.plans import (backtest, batch, climate, feeds, kernel, model, neighbours, quality, quantiles, retail, series,
+                          storage, textfiles, trends, versions)
 from tundra.streaming import extremes, ingest
 
-_MODULES = (climate, kernel, backtest, quality, retail, storage, textfiles, trends, batch, ingest, extremes)
+_MODULES = (climate, kernel, backtest, model, quality, versions, quantiles, series, neighbours, feeds, retail, storage,
+            textfiles, trends, batch, ingest, extremes)
 
 
 def jobs() -> dict:
