@@ -27,6 +27,22 @@ def text_batches(docs: DataFrame, size: str = "8m") -> DataFrame:
     return docs
 
 
+def with_chance(rows: DataFrame, key: Column, known: DataFrame, known_key: Column, parts: int = 1024) -> DataFrame:
+    """``rows`` with a column ``listed``, which is false only if ``key`` (a long) is not among the
+    ``known_key`` of ``known``.  Rows that need nothing from ``known`` can so be told without a join.
+
+    One bit in ``parts`` bitmaps of 32,768 stands for each known key: the broadcast has the same size
+    however many there are, and more of them only make more rows look listed."""
+    bit = lambda k: F.pmod(k, F.lit(parts * 32_768)) + 1
+    maps = (known.select(bit(known_key).alias("bit"))
+            .select(F.bitmap_bucket_number("bit").alias("part"), F.bitmap_bit_position("bit").alias("at")).repartition("part")
+            .groupBy("part").agg(F.bitmap_construct_agg("at").alias("bits")))
+    at = F.bitmap_bit_position(bit(key))
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return (rows.join(F.broadcast(maps), F.bitmap_bucket_number(bit(key)) == F.col("part"), "left")
+            .select(*(rows[c] for c in rows.columns), F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False)).alias("listed")))
+
+
 def text_of(column: str = "text") -> Column:
     """The text with NULL read as empty."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))

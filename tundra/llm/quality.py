@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tundra.llm.common import SPACES, let, merged_runs, settle, text_of, without_runs
+from tundra.llm.common import SPACES, let, merged_runs, settle, text_of, with_chance, without_runs
 from tundra.sources.tables import load
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -60,9 +60,9 @@ def measures(text: Column) -> Column:
 
 
 def judge_documents(docs: DataFrame, max_documents: int = 20, small_host_share: float = 0.5) -> DataFrame:
-    """Per row of ``docs``: doc_id, the figures of ``BASE``, base_failed, boilerplate_chars
+    """Per row of ``docs``: doc_id, the figures of ``BASE``, base_failed, kept, boilerplate_chars
     (in lines of more than ``max_documents`` documents of the host, or of at least three and more
-    than ``small_host_share`` of them), kept, the text without those lines, and removed_lines:
+    than ``small_host_share`` of them), the text without those lines, and removed_lines:
     their (start, end) line numbers in the original text, from 0, end excluded."""
     plain = F.trim(F.regexp_replace(F.lower(text_of()), r"[\x20\x09\x0B-\x0D]+", " "))
     lines = F.filter(F.transform(F.split(plain, " ?\n ?"), lambda x, i: F.struct(
@@ -82,17 +82,24 @@ def judge_documents(docs: DataFrame, max_documents: int = 20, small_host_share:
             .select("id", "host", "version", "all_chars", merged_runs(F.transform("found", lambda x: x["at"]), 1).alias("runs"),
                     F.aggregate("found", F.lit(0).cast("long"), lambda total, x: total + x["chars"]).alias("lost_chars")))
 
-    own = docs.select("doc_id", "text", *place[1:], measures(text_of()).alias("m")).alias("d")
-    judged = own.join(lost.alias("l"), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("d.host") == F.col("l.host"))
-                      & (F.col("d.version") == F.col("l.version")), "left")
+    # Most documents lose nothing.  They are judged where they are; only the others meet their lines.
+    lost = settle(lost)
+    code = F.xxhash64("id", "host", "version")
+    own = with_chance(docs.select("doc_id", "text", *place), code, lost, code)
+    given = own.where("listed").alias("d").join(
+        lost.alias("l"), F.col("d.id").eqNullSafe(F.col("l.id")) & (F.col("d.host") == F.col("l.host"))
+        & (F.col("d.version") == F.col("l.version")), "left").select("d.doc_id", "d.text", "runs", "lost_chars", "all_chars")
+    spans = "array<struct<start:int,end:int>>"
+    rest = own.where("not listed").select("doc_id", "text", F.lit(None).cast(spans).alias("runs"),
+                                          *(F.lit(None).cast("long").alias(c) for c in ("lost_chars", "all_chars")))
     failed = (F.col("m.n_words") < 50) | (100 * F.col("m.n_repeat_words") > 50 * F.col("m.n_words"))
     depleted = F.coalesce(2 * F.col("lost_chars") > F.col("all_chars"), F.lit(False))
-    rest = F.array_join(without_runs(F.split("text", "\n"), F.col("runs")), "\n")
-    none = F.array().cast("array<struct<start:int,end:int>>")
-    return judged.select(
-        "doc_id", "m.*", failed.alias("base_failed"), F.coalesce("lost_chars", F.lit(0).cast("long")).alias("boilerplate_chars"),
-        (~failed & ~depleted).alias("kept"), F.when(F.col("runs").isNull(), F.col("text")).otherwise(rest).alias("text"),
-        F.coalesce("runs", none).alias("removed_lines"))
+    cut = F.array_join(without_runs(F.split("text", "\n"), F.col("runs")), "\n")
+    judge = lambda part: part.withColumn("m", measures(text_of())).select(
+        "doc_id", "m.*", failed.alias("base_failed"), (~failed & ~depleted).alias("kept"),
+        F.coalesce("lost_chars", F.lit(0).cast("long")).alias("boilerplate_chars"),
+        F.when(F.col("runs").isNull(), F.col("text")).otherwise(cut).alias("text"), F.coalesce("runs", F.array().cast(spans)).alias("removed_lines"))
+    return judge(given).union(judge(rest))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
