@@ -75,6 +75,11 @@ def test_blank_lines_around_a_line_do_not_repeat_it(spark):
     assert all(not r.removed_lines for r in line_windows.remove_repeated_windows(made).collect())
 
 
+def test_the_first_of_overlapping_windows_stays(spark):
+    made = spark.createDataFrame([(1, "\n".join("a" * 5)), (2, "\n".join(["b"] * 7)), (3, "b\nb\nb")], "doc_id long, text string")
+    assert [r.text for r in line_windows.remove_repeated_windows(made).orderBy("doc_id").collect()] == ["\n".join("a" * 5), "b\nb\nb", ""]
+
+
 def test_fingerprints_link_all_pairs_within_distance(docs):
     found = simhash.near_duplicate_components(docs).collect()
     prints = {r.doc_id: r.print & (1 << 64) - 1 for r in found}

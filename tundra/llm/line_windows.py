@@ -1,7 +1,7 @@
 """Remove passages of three or more lines that an earlier document already has.
 
 Consecutive lines are hashed in overlapping windows of three.  Of all windows with the same
-hash in the corpus the earliest one, by document id and line number, stays; the lines
+hash in the corpus the earliest one, by document id and line number, stays whole; the lines
 covered by later ones are merged into runs and removed.  The line text itself is compared
 without regard to case and runs of blanks.
 
@@ -42,7 +42,9 @@ def remove_repeated_windows(docs: DataFrame, window: int = 3) -> DataFrame:
     here = F.struct("id", "version", "line")
     repeated = (rows.groupBy("code", "more").agg(F.min(here).alias("first"), F.count(F.lit(1)).alias("n"))
                 .where("n > 1").drop("n"))
-    later = (rows.join(repeated, ["code", "more"]).where(here > F.col("first"))
+    ahead = (F.col("id").eqNullSafe(F.col("first.id")) & (F.col("version") == F.col("first.version"))
+             & (F.col("line") < F.col("first.line") + window))  # shares lines with the first one, which stay
+    later = (rows.join(repeated, ["code", "more"]).where((here > F.col("first")) & ~ahead)
              .groupBy("id", "version").agg(F.array_sort(F.collect_set("line")).alias("starts"))
              .select("id", "version", merged_runs(F.col("starts"), window).alias("runs")))
 

@@ -5,19 +5,20 @@ a sentence) ``@`` and a unit behind a number ``%``; case and punctuation go.  A
 word at the start of a sentence may be a name or not, so windows with one count in both
 readings: as that word and as ``@``.  Windows of eight template words are hashed and joined.  A document that has at least half of a
 question's windows is a candidate; then the slots are checked: a re-parameterised copy
-replaces one value by the same other value throughout, a chance match does not.
+replaces one value by the same other value throughout, a chance match does not.  A shorter
+question is one window.  One that is little else than numbers and names is matched word for word.
 
-Defined results for unusual rows: NULL and empty texts match nothing, nor do questions of
-fewer than eight words; questions with the same id count one by one; rows that repeat both
-the id and the text of a document give one result.
+Defined results for unusual rows: NULL and empty texts match nothing, nor do questions without
+a word; questions with the same id count one by one; rows that repeat both the id and the text
+of a document give one result; texts of any length are read whole; other columns are ignored.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tundra.llm.common import let, settle, text_of
+from tundra.llm.common import let, settle, text_of, with_chance
 from tundra.sources.tables import load
 
 UNITS = ("mm cm m km in ft yd mi mg g kg t oz lb lbs ml cl l s sec min h hr hrs hour hours minute minutes "
@@ -60,13 +61,20 @@ def _windows(words: Column, size: int) -> Column:
     return let(F.transform(words, lambda w: F.xxhash64(w)), hashed)
 
 
-def _both_windows(marked: Column, size: int) -> Column:
-    """(place, code) of the windows in the first reading, and in the second where it differs."""
-    def placed(plain: Column, named: Column) -> Column:
-        at = lambda code, i: F.struct(i.alias("place"), code.alias("code"))
-        return F.concat(F.transform(plain, at), F.filter(F.transform(named, at), lambda w: w["code"] != F.get(plain, w["place"])))
-    plain, named = readings(marked)
-    return let(_windows(plain, size), lambda p: let(_windows(named, size), lambda n: placed(p, n)))
+def _placed_windows(plain: Column, sizes: list[int], literal_sizes: list[int]) -> Column:
+    """(place, code) of a text's windows of each of ``sizes``, in the first reading and in the second
+    where it differs, and of its unchanged words for each of ``literal_sizes``."""
+    at = lambda code, i: F.struct(i.alias("place"), code.alias("code"))
+
+    def both(marked: Column) -> Column:
+        first, second = readings(marked)
+        differs = lambda p, n: F.concat(F.transform(p, at), F.filter(F.transform(n, at), lambda w: w["code"] != F.get(p, w["place"])))
+        merged = lambda p, n: let(p, lambda x: let(n, lambda y: F.coalesce(differs(x, y), none)))
+        return F.concat(none, *(merged(_windows(first, size), _windows(second, size)) for size in sizes))
+
+    none = F.array().cast("array<struct<place:int,code:long>>")
+    words = [F.coalesce(F.transform(_windows(F.transform(values(plain), F.lower), size), at), none) for size in literal_sizes]
+    return F.concat(let(template(plain), both), *words)
 
 
 def find_templates(docs: DataFrame, questions: DataFrame, window: int = 8, coverage: float = 0.5,
@@ -77,29 +85,40 @@ def find_templates(docs: DataFrame, questions: DataFrame, window: int = 8, cover
     The question windows are broadcast if there are at most ``broadcast_rows``; otherwise
     both sides are shuffled by window.
     """
-    items = questions.select(F.monotonically_increasing_id().alias("row"), "item_id", plain_words(text_of()).alias("plain"))
-    asked = settle(items.select("row", "item_id", values(F.col("plain")).alias("asked"), F.array(
-        *readings(template(F.col("plain")))).alias("forms")))
-    literal = lambda i: F.size(F.filter(F.slice("form", i + 1, window), lambda w: ~w.isin(*PLACEHOLDERS)))
-    telling = (asked.select("row", F.posexplode("forms").alias("reading", "form"))
-               .select("row", "reading", "form", F.posexplode(_windows(F.col("form"), window)).alias("at", "code"))
-               .where(literal(F.col("at")) * 2 >= window).groupBy("row", "at", "code").agg(F.min("reading").alias("reading")))
+    plain = plain_words(text_of())
+    asked = settle(questions.select(F.monotonically_increasing_id().alias("row"), "item_id", plain.alias("plain")).where("plain <> ''").select(
+        "row", "item_id", values(F.col("plain")).alias("asked"), F.array(
+            *readings(template(F.col("plain"))), F.transform(values(F.col("plain")), F.lower)).alias("forms"))
+        .withColumn("size", F.least(F.size("asked"), F.lit(window))))
+    # Windows that are mostly placeholders tell nothing; a question of only such ones is matched word for word.
+    slots = lambda i: F.size(F.filter(F.slice("form", i + 1, F.col("size")), lambda w: w.isin(*PLACEHOLDERS)))
+    codes = F.coalesce(*(F.when(F.col("size") == n, _windows(F.col("form"), n)) for n in range(1, window + 1)))
+    windows = (asked.select("row", "size", F.posexplode("forms").alias("reading", "form"))
+               .select("row", "size", "reading", "form", F.posexplode(codes).alias("at", "code"))
+               .where((F.col("reading") == 2) | (slots(F.col("at")) * 2 <= F.col("size"))).drop("form"))
+    literal = F.min("reading").over(Window.partitionBy("row")) == 2
+    telling = settle(windows.withColumn("literal", literal).where((F.col("reading") < 2) | F.col("literal"))
+                     .groupBy("row", "at", "code", "size", "literal").agg(F.min("reading").alias("reading")))
+    kinds = sorted((r.literal, r["size"]) for r in telling.select("literal", "size").distinct().collect())
     small = telling.count() <= broadcast_rows
-    sizes = telling.groupBy("row").agg(F.countDistinct("at").alias("windows"))
+    totals = telling.groupBy("row").agg(F.countDistinct("at").alias("windows"))
 
     own = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"), text_of().alias("text"))
-    found = own.select("id", "version", F.explode(let(template(plain_words(F.col("text"))), lambda x: _both_windows(x, window)))
-                       .alias("w")).select("id", "version", "w.*")
-    matches = (found.join(F.broadcast(telling) if small else telling, "code")
-               .groupBy("id", "version", "row", "at").agg(F.min(F.struct("reading", "place")).alias("m"))
-               .groupBy("id", "version", "row").agg(F.collect_list(F.struct("at", "m.*")).alias("met"))
-               .join(sizes, "row").withColumn("coverage", F.size("met") / F.col("windows"))
-               .where(F.col("coverage") >= coverage))
-
-    texts = own.select(F.col("id").alias("own_id"), F.col("version").alias("own_version"), "text")
+    placed = let(plain_words(F.col("text")), lambda words: _placed_windows(words, *([n for kind, n in kinds if kind == k] for k in (False, True))))
+    found = own.select("id", "version", F.explode(placed).alias("w")).select("id", "version", "w.*")
+    matches = settle(found.join(F.broadcast(telling) if small else telling, "code")
+                     .groupBy("id", "version", "row", "at").agg(F.min(F.struct("reading", "place")).alias("m"))
+                     .groupBy("id", "version", "row").agg(F.collect_list(F.struct("at", "m.*")).alias("met"))
+                     .join(totals, "row").withColumn("coverage", F.size("met") / F.col("windows"))
+                     .where(F.col("coverage") >= coverage))
+
+    # Only texts with a match are read again for their slots; the others stay where they are.
+    code = F.xxhash64("id", "version")
+    texts = with_chance(own, code, matches, code).where("listed").select(F.col("id").alias("own_id"), F.col("version").alias("own_version"), "text")
+
     def pairs(words: Column) -> Column:
         """Each slot's value in the question beside the one in the document."""
-        return F.flatten(F.transform("met", lambda m: F.transform(F.sequence(F.lit(0), F.lit(window - 1)), lambda k: F.when(
+        return F.flatten(F.transform("met", lambda m: F.transform(F.sequence(F.lit(0), F.col("size") - 1), lambda k: F.when(
             F.get(F.get("forms", m["reading"]), m["at"] + k).isin(*PLACEHOLDERS),
             F.struct(F.get("asked", m["at"] + k).alias("was"), F.get(words, m["place"] + k).alias("now"))))))
 
