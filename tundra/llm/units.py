@@ -20,10 +20,11 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tundra.llm.common import let, settle, text_batches, text_of
+from tundra.llm.common import let, text_batches, text_of
+from tundra.session import fresh_output_dir
 from tundra.sources.tables import load
 
 #: Line ends, blanks behind punctuation, and the places behind punctuation of scripts without blanks.
@@ -44,6 +45,11 @@ def units_of(text: str, boundaries: re.Pattern) -> Iterator[tuple[int, int, int,
         start = len(text) if cut is None else cut.end()
 
 
+def version_of(text: str = "text") -> Column:
+    """A small hash that tells apart the texts of rows with the same id."""
+    return F.pmod(F.xxhash64(text), F.lit(1 << 15)).cast("short")
+
+
 def repeated_units(docs: DataFrame, boundaries: str = CLAUSES, min_words: int = 30) -> DataFrame:
     """One row per unit to remove: doc_id, start, end (character offsets in the text, end
     excluded), n_words, where its first occurrence is (first_doc_id, first_start), and version, a hash
@@ -56,11 +62,15 @@ def repeated_units(docs: DataFrame, boundaries: str = CLAUSES, min_words: int =
             own = found.pop("row").astype(int)
             yield found.assign(doc_id=batch["doc_id"].astype("Int64").to_numpy()[own], version=batch["version"].to_numpy()[own])
 
-    units = settle(text_batches(docs).select("doc_id", F.xxhash64("text").alias("version"), "text").mapInPandas(
-        cut, "doc_id long, version long, number int, start int, end int, n_words int, digest binary"))
+    # Written as Parquet, which keeps the ids of neighbouring units in little space.
+    folder = fresh_output_dir(docs.sparkSession, "text_units")
+    text_batches(docs).select("doc_id", version_of().alias("version"), "text").mapInPandas(
+        cut, "doc_id long, version short, number int, start int, end int, n_words int, digest binary").write.parquet(folder)
+    units = docs.sparkSession.read.parquet(folder)
     here = F.struct("doc_id", "version", "start")
-    first = units.groupBy("digest").agg(F.min(here).alias("first"), F.max(here).alias("last")).where("first <> last").drop("last")
-    repeats = units.join(first, "digest").where(here != F.col("first")).drop("digest").distinct()
+    first = units.groupBy("digest").agg(F.min(here).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    repeats = (units.join(first, "digest").where(here != F.col("first")).drop("digest")
+               .repartition("doc_id", "version").dropDuplicates(["doc_id", "version", "number"]))
     # Units that follow each other directly have the same difference of number and rank.
     text = Window.partitionBy("doc_id", "version")
     runs = repeats.withColumn("run", F.col("number") - F.row_number().over(text.orderBy("number")))
@@ -81,7 +91,7 @@ def without_units(docs: DataFrame, removed: DataFrame) -> DataFrame:
         return F.array_join(F.transform(stops, lambda s, i: F.substring(
             text, (after(i) + 1).cast("int"), (s["start"] - after(i)).cast("int"))), "")
 
-    row = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("own")).join(
+    row = docs.select(F.struct("*").alias("row"), version_of().alias("own")).join(
         spans, F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("own") == F.col("version")), "left")
     cut = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(let(F.col("spans"), rest))
     return row.select(*(cut.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
