@@ -2,7 +2,7 @@
 
 Texts are cut into units at line ends and behind punctuation, so that a passage is recognised inside
 other lines too.  Every unit is normalised -- letter case, blanks and punctuation don't count --
-and reduced to a digest.  Of all units with the same digest the first by document id and position
+and reduced to a digest of 64 bits.  Of all units with the same digest the first by document id and position
 stays; the later ones are repeats.  Repeats that follow each other directly are removed if they have
 ``min_words`` words together, each with its character offsets in the original text: shorter runs are
 headings, greetings and phrases that recur in texts that have nothing else in common.
@@ -15,15 +15,16 @@ whole, with one row per unit.  Other columns are passed through by ``without_uni
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tundra.llm.common import let, text_batches, text_of
+from tundra.llm.common import let, settle, text_batches, text_of
 from tundra.session import fresh_output_dir
 from tundra.sources.tables import load
 
@@ -33,7 +34,7 @@ CLAUSES = r"\n|(?<=[.!?…,;:])[^\S\n]+|(?<=[。！？，、；：])(?=[^\n])"
 WORD = re.compile(r"[฀-໿က-႟ក-៿぀-ヿ㐀-䶿一-鿿]|\w+")
 
 
-def units_of(text: str, boundaries: re.Pattern) -> Iterator[tuple[int, int, int, bytes]]:
+def units_of(text: str, boundaries: re.Pattern) -> Iterator[tuple[int, int, int, int]]:
     """(start, end, words, digest) of each unit with a word.  Blanks behind punctuation belong to the
     unit before them, line ends to none."""
     start = 0
@@ -41,7 +42,7 @@ def units_of(text: str, boundaries: re.Pattern) -> Iterator[tuple[int, int, int,
         end = len(text) if cut is None else cut.start() if "\n" in cut[0] else cut.end()
         words = WORD.findall(text[start:end].lower())
         if words:
-            yield start, end, len(words), hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest()
+            yield start, end, len(words), xxhash.xxh3_64_intdigest(" ".join(words))
         start = len(text) if cut is None else cut.end()
 
 
@@ -60,16 +61,24 @@ def repeated_units(docs: DataFrame, boundaries: str = CLAUSES, min_words: int =
             rows = [(i, k, *u) for i, text in enumerate(batch["text"]) if text for k, u in enumerate(units_of(text, pattern))]
             found = pd.DataFrame(rows, columns=["row", "number", "start", "end", "n_words", "digest"])
             own = found.pop("row").astype(int)
+            found["digest"] = found["digest"].to_numpy(np.uint64).view(np.int64)
             yield found.assign(doc_id=batch["doc_id"].astype("Int64").to_numpy()[own], version=batch["version"].to_numpy()[own])
 
     # Written as Parquet, which keeps the ids of neighbouring units in little space.
     folder = fresh_output_dir(docs.sparkSession, "text_units")
     text_batches(docs).select("doc_id", version_of().alias("version"), "text").mapInPandas(
-        cut, "doc_id long, version short, number int, start int, end int, n_words int, digest binary").write.parquet(folder)
+        cut, "doc_id long, version short, number int, start int, end int, n_words int, digest long").write.parquet(folder)
     units = docs.sparkSession.read.parquet(folder)
     here = F.struct("doc_id", "version", "start")
-    first = units.groupBy("digest").agg(F.min(here).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    repeats = (units.join(first, "digest").where(here != F.col("first")).drop("digest")
+    first = settle(units.groupBy("digest").agg(F.min(here).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"))
+    # At most a thousand digests can each have over a thousandth of all units: these are looked up in
+    # a broadcast table, so that no task gets all units of one digest.
+    often = F.col("n") * 1000 > units.count()
+    known = units.join(F.broadcast(first.where(often).select("digest", F.col("first").alias("known"))), "digest", "left")
+    met = (known.where("known is null").drop("known").join(first.where(~often).select("digest", "first"), "digest")
+           .unionByName(known.where("known is not null").withColumnRenamed("known", "first")))
+    repeats = (met.where(here != F.col("first"))
+               .select("doc_id", "version", "number", "start", "end", "n_words", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"))
                .repartition("doc_id", "version").dropDuplicates(["doc_id", "version", "number"]))
     # Units that follow each other directly have the same difference of number and rank.
     text = Window.partitionBy("doc_id", "version")
@@ -77,7 +86,7 @@ def repeated_units(docs: DataFrame, boundaries: str = CLAUSES, min_words: int =
     total = F.sum("n_words").over(Window.partitionBy("doc_id", "version", "run"))
     return runs.withColumn("total", total).where(F.col("total") >= min_words).select(
         "doc_id", F.col("start").cast("long").alias("start"), F.col("end").cast("long").alias("end"), F.col("n_words").cast("long").alias("n_words"),
-        F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").cast("long").alias("first_start"), "version")
+        "first_doc_id", F.col("first_start").cast("long").alias("first_start"), "version")
 
 
 def without_units(docs: DataFrame, removed: DataFrame) -> DataFrame:
