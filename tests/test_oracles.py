@@ -21,6 +21,7 @@ MODULES = [
     "tundra.plans.storage",
     "tundra.streaming.ingest",
     "tundra.streaming.extremes",
+    "tundra.streaming.spells",
 ]
 
 # Jobs whose reference SQL describes another job's rows (same result by construction).
