@@ -11,7 +11,9 @@ of their ids; its size is bounded by the number of languages times ``FEATURES``.
 
 Defined results for unusual rows: a text that is NULL or has no letter is ``und`` with
 score 0, and so is every text if nothing is labelled; a document with a NULL id is never
-learnt from and counts as held out.
+learnt from and counts as held out.  A text of many megabytes is read whole, in no more than
+``FEATURES`` numbers per language.  Columns of the input that are named like one of the result
+are replaced by it.
 """
 
 from __future__ import annotations
@@ -29,34 +31,39 @@ from tundra.sources.tables import load
 FEATURES = 1 << 16
 
 
-def features(text: str) -> np.ndarray:
-    """Hashed three-byte sequences of the lower-cased text, with a blank at either end."""
-    b = np.frombuffer(f" {text.lower()} ".encode(), np.uint8).astype(np.uint32)
-    return ((b[:-2] << 16 | b[1:-1] << 8 | b[2:]) * np.uint32(2654435761)) >> np.uint32(16)
+def features(text: str, slice_bytes: int = 1 << 20) -> np.ndarray:
+    """How often each hashed three-byte sequence occurs in the lower-cased text, with a blank at
+    either end.  Beside the text itself, this takes the same memory however long it is."""
+    whole = np.frombuffer(f" {text.lower()} ".encode(), np.uint8)
+    n = np.zeros(FEATURES, np.int64)
+    for at in range(0, len(whole) - 2, slice_bytes):
+        b = whole[at:at + slice_bytes + 2].astype(np.uint32)
+        n += np.bincount(((b[:-2] << 16 | b[1:-1] << 8 | b[2:]) * np.uint32(2654435761)) >> np.uint32(16), minlength=FEATURES)
+    return n
 
 
-def mixture(likely: np.ndarray, rounds: int = 30) -> tuple[np.ndarray, float]:
-    """Proportions of the columns of ``likely`` (sequences x languages) that maximise the
-    likelihood, and its logarithm."""
+def mixture(likely: np.ndarray, n: np.ndarray, rounds: int = 30) -> tuple[np.ndarray, float]:
+    """Proportions of the columns of ``likely`` (distinct sequences x languages) that maximise the
+    likelihood of a text with ``n`` of each sequence, and its logarithm."""
     share = np.full(likely.shape[1], 1 / likely.shape[1], np.float32)
     if len(share) > 1:
         for _ in range(rounds):
-            new = share * ((1 / (likely @ share)) @ likely) / len(likely)
+            new = share * ((n / (likely @ share)) @ likely) / n.sum()
             moved, share = np.abs(new - share).max(), new
             if moved < 1e-3:
                 break
-    return share, float(np.log(likely @ share).sum(dtype=np.float64))
+    return share, float(np.log(likely @ share) @ n)
 
 
-def languages_of(likely: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+def languages_of(likely: np.ndarray, n: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
     """The chosen languages (column numbers) and their proportions: the least likely one is
     dropped for as long as that costs less than ``penalty`` times the log of the length."""
     chosen = np.arange(likely.shape[1])
-    share, fit = mixture(likely)
+    share, fit = mixture(likely, n)
     while len(chosen) > 1:
         fewer = np.delete(chosen, share.argmin())
-        less, worse = mixture(likely[:, fewer])
-        if fit - worse > penalty * np.log(len(likely) + 1):
+        less, worse = mixture(likely[:, fewer], n)
+        if fit - worse > penalty * np.log(n.sum() + 1):
             break
         chosen, share, fit = fewer, less, worse
     return chosen, share
@@ -72,8 +79,7 @@ def learn(labelled: DataFrame, sample_docs: int = 20_000) -> tuple[list[str], np
         seen: dict[str, np.ndarray] = {}
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"]):
-                found = np.bincount(features(text), minlength=FEATURES)
-                seen[lang] = seen[lang] + found if lang in seen else found
+                seen[lang] = seen.get(lang, 0) + features(text)
         for lang, n in seen.items():
             yield pd.DataFrame({"lang": lang, "feature": (at := np.flatnonzero(n)), "n": n[at]})
 
@@ -97,14 +103,16 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, penalty: float = 3.
         def one(text: str | None):
             if not names or not text or not any(map(str.isalpha, text)):
                 return "und", 0.0, {}
-            chosen, share = languages_of(ratios[features(text)], penalty)
+            n = features(text)
+            at = np.flatnonzero(n)
+            chosen, share = languages_of(ratios[at], n[at].astype(np.float64), penalty)
             best = share.argmax()
             return names[chosen[best]], min(1.0, float(share[best])), {names[c]: float(s) for c, s in zip(chosen, share)}
         for batch in texts:
             yield pd.DataFrame([one(t) for t in batch], columns=["lang_pred", "score", "mixture"])
 
     kept = [c for c in docs.columns if c not in ("lang_pred", "score", "mixture")]
-    return docs.select(*kept, predict("text").alias("found")).select(*kept, "found.*")
+    return docs.select(F.struct(*kept).alias("doc"), predict("text").alias("found")).select("doc.*", "found.*")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
