@@ -16,7 +16,8 @@ shuffle, so the limits change the speed and not the scores.  Sequences are dealt
 those of shorter ones, which are few in any corpus, are broadcast.
 
 Defined results for unusual rows: a NULL or empty text is its end mark alone; a NULL id counts
-as held out; rows that repeat an id are scored, and learnt from, one by one.
+as held out; rows that repeat an id are scored, and learnt from, one by one.  Columns of the
+input that are named like one of the result are replaced by it.
 """
 
 from __future__ import annotations
@@ -233,7 +234,8 @@ def most_frequent(counts: DataFrame, limit: int, value: str = "n") -> tuple[Inde
 
 def sequence_logs(grams: DataFrame, asked: DataFrame) -> DataFrame:
     """(row, more_score): the summed logarithms of the sequences (row, key) in ``asked``, by the
-    counts (key, n) of all sequences in ``grams``."""
+    counts (key, n) of all sequences in ``grams``.  Each distinct sequence is looked up once, however
+    many texts have it."""
     low = F.col("key").bitwiseAND(F.lit((1 << 8 * SHARED) - 1))
     table = grams.groupBy(low.alias("key")).agg(F.sum("n").alias("n")).toArrow()
     few = Model(table["key"].to_numpy().view(np.uint64), table["n"].to_numpy(), longest=SHARED - 1)
@@ -248,13 +250,12 @@ def sequence_logs(grams: DataFrame, asked: DataFrame) -> DataFrame:
                 counted.append((keys[~asks], n[~asks]))
             if asks.any():
                 model = model or Model(*tally(counted), shared.value)
-                yield pd.DataFrame({"row": batch["row"].to_numpy()[asks], "log": model.log_probabilities(keys[asks])})
+                yield pd.DataFrame({"key": batch["key"].to_numpy()[asks], "log": model.log_probabilities(keys[asks])})
 
     context = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * SHARED) - 1))
-    both = (grams.select(F.lit(-1).cast("long").alias("row"), "key", "n")
-            .union(asked.select("row", "key", F.lit(0).cast("long"))))
-    return (both.repartition(context).sortWithinPartitions(F.col("n") == 0)
-            .mapInPandas(look_up, "row long, log double").groupBy("row").agg(F.sum("log").alias("more_score")))
+    both = grams.select("key", "n").union(asked.select("key").distinct().select("key", F.lit(0).cast("long")))
+    logs = both.repartition(context).sortWithinPartitions(F.col("n") == 0).mapInPandas(look_up, "key long, log double")
+    return asked.join(logs, "key").groupBy("row").agg(F.sum("log").alias("more_score"))
 
 
 def score_documents(docs: DataFrame, training: DataFrame, max_sequences: int = 4_000_000,
@@ -287,7 +288,7 @@ def score_documents(docs: DataFrame, training: DataFrame, max_sequences: int = 4
                     "logs": np.add.reduceat(logs, starts), "score": known, "rare": rare, "others": others}))
             yield pd.concat(parts) if parts else pd.DataFrame(columns=["n_tokens", "n_known", "logs", "score", "rare", "others"])
 
-    kept = [c for c in docs.columns if c != "text"]
+    kept = [c for c in docs.columns if c not in ("text", "n_tokens", "n_known", "train_tokens", "base_score", "score")]
     scored = settle(docs.select(F.struct(*kept).alias("doc"), score("text").alias("s"))
                     .select(F.monotonically_increasing_id().alias("row"), "doc", "s.*"))
     rare = (scored.select("row", F.explode("rare").alias("key")).join(word_counts.select("key", "n"), "key", "left")
