@@ -115,6 +115,27 @@ def shipped_weight_by_maker(supply: DataFrame, makers: DataFrame, towns: DataFra
     )
 
 
+def supply_dependence(supply: DataFrame, makers: DataFrame, parts: DataFrame) -> DataFrame:
+    """Per row of ``parts``: how many makers deliver the part, the quantity delivered, the maker that
+    delivers most of it (the smallest id on a tie) and that maker's share.
+
+    Deliveries are summed per part and maker before anything is joined, so neither a busy maker
+    nor a common part sends all its rows to one task.
+    """
+    delivered = (
+        supply.where("part is not null and quan is not null")
+        .groupBy("part", "supplier").agg(F.sum("quan").alias("quan"))
+        .join(makers.select(F.col("id").alias("supplier")), "supplier", "left_semi")
+    )
+    most = F.max(F.struct("quan", (-F.col("supplier")).alias("last")))
+    per_part = delivered.groupBy("part").agg(
+        F.count(F.lit(1)).alias("n_makers"), F.sum("quan").alias("total_quantity"), most.alias("most"))
+    return parts.select(F.col("id").alias("part")).join(per_part, "part", "left").select(
+        "part", F.coalesce("n_makers", F.lit(0).cast("long")).alias("n_makers"), "total_quantity",
+        (-F.col("most.last")).alias("main_maker"),
+        F.try_divide(F.col("most.quan").cast("double"), F.col("total_quantity").cast("double")).alias("main_share"))
+
+
 def items_cheaper_than_mean(items: DataFrame) -> DataFrame:
     """Items priced strictly below the mean of all non-NULL prices (scalar subquery)."""
     mean_price = items.agg(F.avg("price")).scalar()
@@ -238,6 +259,12 @@ def supplier_shipped_weight(spark: SparkSession, data_dir: str, state: str | Non
                                    load(spark, data_dir, "stock_parts"), chosen)
 
 
+def part_supply_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each part depends on the maker that delivers most of it."""
+    return supply_dependence(load(spark, data_dir, "part_supply"), load(spark, data_dir, "makers"),
+                             load(spark, data_dir, "stock_parts"))
+
+
 def items_below_mean_price(spark: SparkSession, data_dir: str, table: str | None = None,
                            replace: bool = False) -> DataFrame:
     """Store the items cheaper than the mean price as a table and read it back."""
@@ -312,6 +339,14 @@ FROM part_supply s JOIN makers m ON s.supplier = m.id JOIN towns t ON m.city = t
 JOIN stock_parts p ON s.part = p.id
 WHERE lower(t.state) = {_BUSIEST_STATE}
 GROUP BY m.name"""
+PART_SUPPLY_DEPENDENCE_SQL = """
+WITH d AS (SELECT part, supplier, CAST(sum(quan) AS BIGINT) AS quan FROM part_supply
+           WHERE quan IS NOT NULL AND supplier IN (SELECT id FROM makers WHERE id IS NOT NULL) GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY part ORDER BY quan DESC, supplier) AS place,
+                  count(*) OVER (PARTITION BY part) AS n, CAST(sum(quan) OVER (PARTITION BY part) AS BIGINT) AS total FROM d)
+SELECT p.id AS part, coalesce(n, 0) AS n_makers, total AS total_quantity, supplier AS main_maker,
+       quan / nullif(total, 0) AS main_share
+FROM stock_parts p LEFT JOIN ranked r ON r.part = p.id AND r.place = 1"""
 ITEMS_BELOW_MEAN_PRICE_SQL = """
 SELECT id, name, price, supplier FROM catalog_items
 WHERE price < (SELECT avg(price) FROM catalog_items)"""
