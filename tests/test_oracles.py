@@ -13,6 +13,7 @@ MODULES = [
     "tundra.plans.climate",
     "tundra.plans.feeds",
     "tundra.plans.neighbours",
+    "tundra.plans.maps",
     "tundra.plans.versions",
     "tundra.plans.kernel",
     "tundra.plans.backtest",

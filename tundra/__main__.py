@@ -19,11 +19,11 @@ import ast
 import inspect
 import sys
 
-from tundra.plans import (backtest, batch, climate, feeds, kernel, maintenance, model, neighbours, quality, quantiles, retail, series,
+from tundra.plans import (backtest, batch, climate, feeds, kernel, maintenance, maps, model, neighbours, quality, quantiles, retail, series,
                           storage, textfiles, trends, versions)
 from tundra.streaming import extremes, ingest, spells
 
-_MODULES = (climate, kernel, backtest, model, quality, versions, quantiles, series, neighbours, feeds, retail, storage,
+_MODULES = (climate, kernel, backtest, model, quality, versions, quantiles, series, neighbours, maps, feeds, retail, storage,
             maintenance, textfiles, trends, batch, ingest, extremes, spells)
 
 
