@@ -40,7 +40,8 @@ def model():
     return packing.tokenizer_model()
 
 
-def test_earlier_strings_match_brute_force(docs):
+@pytest.mark.parametrize("crowd", [1 << 16, 1])
+def test_earlier_strings_match_brute_force(docs, crowd):
     seen, expected = {}, {}
     for doc, text in sorted({(r[0], r[1]) for r in rows()}, key=lambda r: r[0]):
         data = (text or "").encode()
@@ -52,11 +53,38 @@ def test_earlier_strings_match_brute_force(docs):
         runs = sum(gone[k] and not (k and gone[k - 1]) for k in range(len(gone)))
         kept = bytes(c for c, g in zip(data, gone) if not g)
         expected[doc] = (len(data), sum(gone), runs, hashlib.sha256(kept).hexdigest())
-    found = suffixes.remove_earlier_strings(docs).collect()
+    found = suffixes.remove_earlier_strings(docs, crowd=crowd).collect()
     assert len(found) == len(rows())
     assert all(tuple(r)[1:5] == expected[r.doc_id] for r in found)
 
 
+def test_previous_factors_match_brute_force():
+    pick = random.Random(3)
+    for _ in range(200):
+        made = sorted((bytes(pick.choice(b"ab") for _ in range(6)), pick.randrange(8)) for _ in range(pick.randrange(1, 40)))
+        pick.shuffle(made)
+        made.sort(key=lambda m: m[0])
+        strings, doc = np.array([m[0] for m in made], "S6"), np.array([m[1] for m in made])
+        common = lambda a, b: len(os.path.commonprefix([a, b]))
+        longest = [max([common(a, b) for b, e in made if e < d], default=0) for a, d in made]
+        for enough in (1, 4, 6):
+            found = suffixes.previous_factors(doc, suffixes.shared_bytes(strings, 6), enough)
+            assert found.tolist() == [n if n >= enough else 0 for n in longest]
+
+
+def test_many_texts_around_one_common_piece(spark):
+    common = " ".join(words(6, 9))[:45]
+    texts = [f"{' '.join(words(k % 40 + 50, 20))} {common} {' '.join(words(k % 7 + 100, 20))}" for k in range(120)]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    few, many = ({tuple(r) for r in suffixes.remove_earlier_strings(made, crowd=n).drop("spans").collect()} for n in (3, 1 << 16))
+    seen, removed = set(), {}
+    for doc, text in enumerate(texts):
+        own = [text.encode()[s:s + 50] for s in range(len(text.encode()) - 49)]
+        removed[doc] = len({b for s, x in enumerate(own) if x in seen for b in range(s, s + 50)})
+        seen.update(own)
+    assert few == many and {r[0]: r[2] for r in many} == removed
+
+
 def test_repeated_units_keep_the_first(docs):
     found = units.repeated_units(docs, min_words=20)
     assert {(r.doc_id, r.first_doc_id) for r in found.collect()} == {(1, 0), (100, 0), (4, 3)}

@@ -6,10 +6,14 @@ count, and all strings are those of the input.
 Sorting all suffixes of a corpus would move it fifty times over, so each 50-byte string is
 first represented by the smallest hash among its 20-byte pieces.  Equal strings have equal
 representatives, and neighbouring strings mostly share theirs, so that a text becomes a few runs.
-Runs meet by representative.  One whose bytes an earlier document repeats as a whole is
-removed right there.  Of the others that share a representative, the first of each kind sends
-its bytes, which are put in suffix order: in the order of documents within equal suffixes, the
-previous smaller document is an earlier match of at least 50 bytes.
+Runs meet by representative.  One whose bytes an earlier document has as a whole is removed right
+there, mostly before anything is shuffled.  Of the others that share a representative, the first of
+each kind sends its bytes, which are put in suffix order.  The previous and the next smaller document
+in that order are the only ones that can hold the longest earlier match of a suffix; if it has 50
+bytes, the string goes.
+
+A representative that very many different runs share doesn't bring them into one task: these runs are
+cut into their single strings, which meet by their own bytes.
 
 Defined results for unusual rows: a NULL text is empty, and texts of fewer than 50 bytes lose
 nothing; rows that share an id never remove anything from each other; a row with a NULL id
@@ -24,7 +28,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tundra.llm.common import text_batches, text_of
@@ -94,55 +98,95 @@ def firsts(*columns: np.ndarray) -> np.ndarray:
     return np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
 
 
-def remove_earlier_strings(docs: DataFrame, length: int = 50) -> DataFrame:
+def shared_bytes(strings: np.ndarray, length: int) -> np.ndarray:
+    """How many bytes each of the sorted ``strings`` begins with that the one before has too."""
+    shared, rows = np.zeros(len(strings), np.int32), strings.view(np.uint8).reshape(-1, length)
+    for at in range(1, len(rows), 1 << 16):
+        differ = rows[at:at + (1 << 16)] != rows[at - 1:at - 1 + len(rows[at:at + (1 << 16)])]
+        shared[at:at + (1 << 16)] = np.where(differ.any(axis=1), differ.argmax(axis=1), length)
+    return shared
+
+
+def previous_factors(doc: np.ndarray, shared: np.ndarray, enough: int) -> np.ndarray:
+    """For each suffix, in suffix order, the longest beginning that a smaller document has too;
+    0 where that is shorter than ``enough``.
+
+    ``shared`` tells what neighbours have in common.  The search for the previous smaller document
+    skips what its neighbour has skipped already, so its steps double; the next smaller one is the
+    previous one of the reversed order."""
+    longest = np.zeros(len(doc), np.int32)
+    for values, common, out in ((doc, shared, longest), (doc[::-1], np.append(shared[1:], 0)[::-1], longest[::-1])):
+        before, match = np.arange(len(values)) - 1, common.copy()
+        open_ = np.flatnonzero(match >= enough)
+        while len(open_):
+            open_ = open_[values[before[open_]] >= values[open_]]
+            over = before[open_]
+            match[open_], before[open_] = np.minimum(match[open_], match[over]), before[over]
+            open_ = open_[match[open_] >= enough]
+        np.maximum(out, np.where(match >= enough, match, 0), out=out)
+    return longest
+
+
+def remove_earlier_strings(docs: DataFrame, length: int = 50, crowd: int = 1 << 16) -> DataFrame:
     """Per row of ``docs``: doc_id, n_bytes, n_removed, n_spans, kept_sha256 and ``spans``, the
-    byte ranges removed."""
+    byte ranges removed.  More than ``crowd`` different runs with one representative are compared
+    string by string; the result doesn't depend on it."""
     def find_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = Hasher()
         for batch in batches:
             docs, parts = [], []
-            for doc, text in zip(batch["doc_id"], batch["text"]):
+            for doc, text in sorted(zip(batch["doc_id"], batch["text"]), key=lambda row: row[0]):
                 data = text.encode()
                 parts.append(hasher.runs(data, length))
                 docs.append((doc, crc32(data), len(parts[-1][0])))
             if docs:
                 ids, versions, counts = (np.array(x, np.int64) for x in zip(*docs))
                 code, kind, start, size = (np.concatenate(x) for x in zip(*parts))
-                yield pd.DataFrame({"code": code, "kind": kind, "doc": np.repeat(ids, counts),
-                                    "version": np.repeat(versions, counts), "start": start, "size": size})
-
-    def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in whole_groups(batches, "code"):
-            code, kind, doc = (rows[c].to_numpy() for c in ("code", "kind", "doc"))
-            order = np.lexsort((doc, kind, code))
-            code, kind, doc = code[order], kind[order], doc[order]
-            same, group = firsts(code, kind), firsts(code)
-            later = doc > doc[same]
-            begins = np.flatnonzero(group == np.arange(len(group)))
-            span = np.diff(np.append(begins, len(group)))
-            several = np.repeat((np.minimum.reduceat(doc, begins) < np.maximum.reduceat(doc, begins))
-                                & (np.maximum.reduceat(same, begins) > begins), span)
-            found = rows.iloc[order[later | several]].assign(whole=later[later | several])
-            yield found[["doc", "version", "code", "start", "size", "whole"]]
+                doc = np.repeat(ids, counts)
+                order = np.argsort(kind, kind="stable")
+                whole = np.empty(len(order), bool)
+                whole[order] = doc[order] > doc[order][firsts(code[order], kind[order])]
+                # What is decided here meets nobody; any task may take it.
+                code = np.where(whole, kind ^ doc * BYTE_CODES[0].astype(np.int64), code)
+                yield pd.DataFrame({"code": code, "kind": np.where(whole, 0, kind), "doc": doc, "version": np.repeat(versions, counts),
+                                    "start": start, "size": size, "whole": whole})
 
     texts = text_batches(docs).where("doc_id is not null").select("doc_id", "text").where(F.octet_length("text") >= length)
-    runs = texts.mapInPandas(find_runs, "code long, kind long, doc long, version long, start int, size int")
-    met = runs.repartition("code").sortWithinPartitions("code").mapInPandas(
-        meet, "doc long, version long, code long, start int, size int, whole boolean")
+    runs = texts.mapInPandas(find_runs, "code long, kind long, doc long, version long, start int, size int, whole boolean")
+    alike, around = Window.partitionBy("code", "kind").orderBy("doc"), Window.partitionBy("code")
+    first = F.when(~F.col("whole"), F.col("doc"))
+    met = (runs.repartition("code").withColumn("whole", F.col("whole") | (F.col("doc") > F.min("doc").over(alike)))
+           .withColumn("several", F.min(first).over(around) < F.max(first).over(around))
+           .withColumn("crowded", F.count(first).over(around) > crowd)
+           .where("whole or several").select("doc", "version", "code", "start", "size", "whole", "crowded"))
     folder = fresh_output_dir(docs.sparkSession, "repeated_strings")
     met.write.parquet(folder)
     met = docs.sparkSession.read.parquet(folder)
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for doc, version, text, parts in zip(batch["doc"], batch["version"], batch["text"], batch["parts"]):
+            rows, single = [], {}
+            for doc, version, text, parts in sorted(zip(batch["doc"], batch["version"], batch["text"], batch["parts"]), key=lambda row: row[0]):
                 data = text.encode()
-                rows += [(p["code"], doc, version, p["start"], data[p["start"]:p["start"] + p["size"] + length - 1]) for p in parts]
+                for p in parts:
+                    if not p["crowded"]:
+                        rows.append((p["code"], doc, version, p["start"], data[p["start"]:p["start"] + p["size"] + length - 1]))
+                        continue
+                    for start in range(p["start"], p["start"] + p["size"]):
+                        string = data[start:start + length]
+                        known = single.setdefault(string, doc) < doc
+                        key = hashlib.blake2b(b"%d" % doc if known else string, digest_size=8).digest()
+                        rows.append((int.from_bytes(key, "little", signed=True), doc, version, start, b"" if known else string))
             yield pd.DataFrame(rows, columns=["code", "doc", "version", "start", "data"])
 
     def order_suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_groups(batches, "code"):
+            known = rows["data"].map(len) == 0
+            if known.any():
+                yield rows.loc[known, ["doc", "version", "start"]].assign(size=1)
+                rows = rows[~known]
+            if rows.empty:
+                continue
             rows = rows.sort_values("doc", kind="stable")
             sizes = rows["data"].map(len).to_numpy() - length + 1
             stream = np.frombuffer(b"".join(rows["data"]), np.uint8)
@@ -152,13 +196,13 @@ def remove_earlier_strings(docs: DataFrame, length: int = 50) -> DataFrame:
             suffixes = np.lib.stride_tricks.sliding_window_view(stream, length)[at].view(f"S{length}").ravel()
             order = np.argsort(suffixes, kind="stable")
             doc = rows["doc"].to_numpy()[row[order]]
-            earlier = order[doc > doc[firsts(suffixes[order])]]
+            earlier = order[previous_factors(doc, shared_bytes(suffixes[order], length), length) >= length]
             yield pd.DataFrame({"doc": rows["doc"].to_numpy()[row[earlier]], "version": rows["version"].to_numpy()[row[earlier]],
                                 "start": rows["start"].to_numpy()[row[earlier]] + inside[earlier], "size": 1})
 
     own = F.crc32(F.col("text").cast("binary"))
     parts = (met.where("not whole").groupBy("doc", "version")
-             .agg(F.collect_list(F.struct("code", "start", "size")).alias("parts")))
+             .agg(F.collect_list(F.struct("code", "start", "size", "crowded")).alias("parts")))
     sent = texts.join(parts, (F.col("doc_id") == F.col("doc")) & (own == F.col("version"))).select("doc", "version", "text", "parts")
     ends = (sent.mapInPandas(send, "code long, doc long, version long, start int, data binary")
             .repartition("code").sortWithinPartitions("code")
