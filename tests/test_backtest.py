@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from tundra.plans import backtest, kernel
@@ -38,3 +40,18 @@ def test_backtest_without_targets_reports_every_width(make_temps, make_stations)
     stations = make_stations([("1", 58.0, 15.0)])
     rows = backtest.forecast_backtest(temps, stations, stations, "2000-01-01", "2000-01-02").collect()
     assert len(rows) == 12 and all(r.n_targets == 0 and r.mae is None for r in rows)
+
+
+def test_sums_over_stations_are_the_same_in_blocks_of_places(monkeypatch):
+    wanted = pd.DataFrame([(f"p{k}", "day", s, 55.0 + k, 15.0) for k in range(7) for s in (0, 7200)],
+                          columns=["place", "target_date", "target_second", "latitude", "longitude"])
+    model = pd.DataFrame({"latitude": [55.0, 60.0], "longitude": [15.0, 15.0], "sums": [np.arange(6.0), np.ones(6)]})
+    args = wanted, model, [0, 3600, 7200], (100.0, 500.0), ["s_100", "n_100", "s_500", "n_500"]
+    whole = backtest.sums_over_stations(*args)
+    monkeypatch.setattr(backtest, "PLACE_BLOCK", 2)
+    pd.testing.assert_frame_equal(whole.reset_index(drop=True), backtest.sums_over_stations(*args).reset_index(drop=True))
+    # The third place is two degrees from the first station and three from the second.
+    degree = 6367.0 * np.pi / 180
+    near, far = (np.exp(-(k * degree / 500.0) ** 2) for k in (2, 3))
+    row = whole[(whole["place"] == "p2") & (whole["target_second"] == 7200)].iloc[0]
+    assert (row["s_500"], row["n_500"]) == pytest.approx((2 * near + far, 5 * near + far))

@@ -1,9 +1,11 @@
-"""Great-circle distance and Gaussian kernels as native column expressions."""
+"""Great-circle distance and Gaussian kernels as native column expressions, and distances between
+two sets of points as matrices."""
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -62,3 +64,24 @@ def gaussian(x, width: float) -> Column:
 def gaussian_support_km(width: float) -> float:
     """Distance beyond which ``gaussian(d, width)`` is exactly zero in double precision."""
     return width * math.sqrt(GAUSSIAN_ZERO_SQUARED)
+
+
+def unit_vectors(latitude, longitude) -> np.ndarray:
+    """Positions on the unit sphere, one row of three coordinates per point given in degrees."""
+    lat, lon = np.radians(latitude), np.radians(longitude)
+    return np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=1)
+
+
+def squared_chords(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Squared straight-line distance on the unit sphere of every point of ``a`` to every one of ``b``."""
+    return sum(np.square(a[:, None, k] - b[None, :, k]) for k in range(3))
+
+
+def squared_chord_of(km: float, radius_km: float = EARTH_RADIUS_KM) -> float:
+    """The squared straight-line distance on the unit sphere of two points ``km`` apart."""
+    return (2 * math.sin(min(km / radius_km, math.pi) / 2)) ** 2
+
+
+def chord_km(squared: np.ndarray, radius_km: float = EARTH_RADIUS_KM) -> np.ndarray:
+    """Great-circle distance in km for squared straight-line distances on the unit sphere."""
+    return 2 * radius_km * np.arcsin(np.minimum(np.sqrt(squared) / 2, 1.0))

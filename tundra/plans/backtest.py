@@ -12,25 +12,27 @@ The plan never pairs targets with readings.  With ``S`` the sum of temperatures
 
     sum_st kd(p, st) * sum_date ka(d - date) * sum_sec kt(t, sec) * S  /  (same with N)
 
-and the three sums are taken one at a time: over seconds for each target time (at most
-24 whole hours), over dates for each target day of the window (a bounded ``sequence``),
-and over stations for each place, day and time with an observed reading, through the grid
-equi-join of :mod:`tundra.operators.proximity`.  Every intermediate is bounded by stations x calendar
-days x target times, not by the number of readings.  History older than the day
-kernel's exact-zero support (27.3 widths) is skipped, which changes no sum.
+The sums over seconds and dates are taken together, station by station: they leave one array per
+station and target day.  The sum over stations is then, for each target day, the product of
+the matrix of distance weights (places x stations) with those arrays.  What is shuffled grows with
+the stations and the places, not with their pairs, which exist for one block of places at a
+time.  History older than the day kernel's exact-zero support (27.3 widths) is skipped, which
+changes no sum.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
+from datetime import date
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tundra.functions.geo import GAUSSIAN_ZERO_SQUARED, gaussian, gaussian_support_km
-from tundra.functions.timeofday import forward_hours, second_of_day
-from tundra.operators.proximity import neighbourhood_pairs
+from tundra.functions.geo import GAUSSIAN_ZERO_SQUARED, chord_km, squared_chords, unit_vectors
+from tundra.functions.timeofday import SECONDS_PER_DAY, second_of_day
 from tundra.sources.tables import load
 
 # Width grid of the standard backtest: km, days, hours.
@@ -38,6 +40,9 @@ DISTANCE_WIDTHS = (50.0, 100.0, 200.0)
 DAY_WIDTHS = (10.0, 50.0)
 HOUR_WIDTHS = (1.0, 3.0)
 
+STATION_SHARES = 8  # groups into which the stations are dealt for each target day
+PLACE_BLOCK = 256  # places whose distances to the stations of a group are held at a time
+
 
 def _tag(x: float) -> str:
     return str(x).replace(".", "_")
@@ -56,6 +61,44 @@ def backtest_targets(readings: DataFrame, places: DataFrame, first_date: str,
     return rows.where(F.col("target_second") % 3600 == 0).join(codes, "place", "left_semi")
 
 
+def sums_over_time(rows: pd.DataFrame, n_days: int, seconds: list[int], day_widths, hour_widths) -> pd.DataFrame:
+    """For one station's history (day, sec, s, n), per target day from 0 with earlier readings: the weighted
+    sums of ``s`` and ``n``, an array over (s or n, day width, hour width, target second)."""
+    rows = rows.sort_values("day")
+    day, measured = rows["day"].to_numpy(), rows[["s", "n"]].to_numpy(float)
+    hours = np.mod(np.array(seconds) - rows["sec"].to_numpy()[:, None], SECONDS_PER_DAY) / 3600.0
+    at_time = np.stack([np.exp(-np.square(hours / ht)) for ht in hour_widths], axis=1)
+    values = (measured[:, :, None, None] * at_time[:, None]).reshape(len(rows), -1)
+    found = []
+    for target, before in enumerate(np.searchsorted(day, np.arange(n_days))):
+        if before:
+            ages = np.exp(-np.square((target - day[:before]) / np.array(day_widths)[:, None]))
+            sums = (ages @ values[:before]).reshape(len(day_widths), 2, -1)
+            found.append((rows["station"].iloc[0], target, sums.swapaxes(0, 1).ravel()))
+    return pd.DataFrame(found, columns=["station", "day", "sums"])
+
+
+def sums_over_stations(wanted: pd.DataFrame, model: pd.DataFrame, seconds: list[int], distance_widths,
+                       names: list[str]) -> pd.DataFrame:
+    """For the targets ``wanted`` on one day, the sums of the stations' arrays in ``model``, weighted by
+    distance: one column per distance width and array row."""
+    columns = ["place", "target_date", "target_second"]
+    if wanted.empty or model.empty:
+        return pd.DataFrame(columns=[*columns, *names])
+    arrays = np.stack(model["sums"].to_numpy())
+    at, found = unit_vectors(model["latitude"], model["longitude"]), []
+    number, places = pd.factorize(wanted["place"])
+    first, time = wanted.drop_duplicates("place"), np.searchsorted(seconds, wanted["target_second"])
+    for start in range(0, len(places), PLACE_BLOCK):
+        block = first.iloc[start:start + PLACE_BLOCK]
+        km = chord_km(squared_chords(unit_vectors(block["latitude"], block["longitude"]), at))
+        sums = np.stack([np.exp(-np.square(km / hd)) @ arrays for hd in distance_widths], axis=1)
+        own = np.flatnonzero((number >= start) & (number < start + PLACE_BLOCK))
+        picked = sums.reshape(len(block), len(names), len(seconds))[number[own] - start, :, time[own]]
+        found.append(pd.concat([wanted.iloc[own][columns].reset_index(drop=True), pd.DataFrame(picked, columns=names)], axis=1))
+    return pd.concat(found)
+
+
 def forecast_backtest(readings: DataFrame, stations: DataFrame, places: DataFrame,
                       first_date: str, last_date: str, distance_widths=DISTANCE_WIDTHS,
                       day_widths=DAY_WIDTHS, hour_widths=HOUR_WIDTHS) -> DataFrame:
@@ -77,49 +120,31 @@ def forecast_backtest(readings: DataFrame, stations: DataFrame, places: DataFram
         (F.col("obs_date") < F.lit(last_date).cast("date")) & (F.col("obs_date") >= oldest)
         & F.col("temperature").isNotNull()
     ).join(stations.select("station"), "station", "left_semi")
-    per_second = history.groupBy("station", "obs_date", second_of_day("obs_time").alias("sec")).agg(
-        F.sum("temperature").alias("s"), F.count(F.lit(1)).alias("n"))
-
-    # 1. Sum over seconds of day, for each target time and hour width.
-    at_time = per_second.withColumn("target_second", F.explode(F.array(*[F.lit(h) for h in hours])))
-    hour_sums = []
-    for ht in hour_widths:
-        kt = gaussian(forward_hours(F.col("target_second"), F.col("sec")), ht)
-        hour_sums += [F.sum(kt * F.col("s")).alias(f"s_{_tag(ht)}"),
-                      F.sum(kt * F.col("n")).alias(f"n_{_tag(ht)}")]
-    per_day = at_time.groupBy("station", "obs_date", "target_second").agg(*hour_sums)
-
-    # 2. Sum over days before each target day, for each day width.
-    first, last = F.lit(first_date).cast("date"), F.lit(last_date).cast("date")
-    spread = per_day.withColumn(
-        "target_date", F.explode(F.sequence(F.greatest(F.date_add("obs_date", 1), first), last)))
-    age = F.datediff("target_date", "obs_date")
-    day_sums = []
-    for ha, ht in itertools.product(day_widths, hour_widths):
-        ka = gaussian(age, ha)
-        key = f"{_tag(ha)}_{_tag(ht)}"
-        day_sums += [F.sum(ka * F.col(f"s_{_tag(ht)}")).alias(f"s_{key}"),
-                     F.sum(ka * F.col(f"n_{_tag(ht)}")).alias(f"n_{key}")]
-    per_station = spread.groupBy("station", "target_date", "target_second").agg(*day_sums)
-
-    # 3. Sum over stations in reach of each observed target, for each distance width.
-    model = per_station.join(
-        stations.select("station", F.col("latitude").alias("_s_lat"), F.col("longitude").alias("_s_lon")),
-        "station", "inner")
-    place_pos = places.select(F.col("station").alias("place"), F.col("latitude").alias("_p_lat"),
-                              F.col("longitude").alias("_p_lon")).dropDuplicates(["place"])
-    wanted = targets.select("place", "target_date", "target_second").distinct().join(place_pos, "place")
-    pairs = neighbourhood_pairs(wanted, model, "_p_lat", "_p_lon", "_s_lat", "_s_lon",
-                                gaussian_support_km(max(distance_widths)), also=("target_date", "target_second"))
-    place_sums = []
-    for hd, ha, ht in grid:
-        kd = gaussian("distance_km", hd)
-        key = f"{_tag(ha)}_{_tag(ht)}"
-        place_sums += [F.sum(kd * F.col(f"s_{key}")).alias(f"s_{_tag(hd)}_{key}"),
-                       F.sum(kd * F.col(f"n_{key}")).alias(f"n_{_tag(hd)}_{key}")]
-    forecasts = pairs.groupBy("place", "target_date", "target_second").agg(*place_sums)
-
-    # 4. Errors against the observed readings, per width combination.
+    per_second = history.groupBy("station", F.datediff("obs_date", F.lit(first_date).cast("date")).alias("day"),
+                                 second_of_day("obs_time").alias("sec")).agg(
+        F.sum("temperature").alias("s"), F.count(F.lit(1)).alias("n")).where("sec is not null")
+    n_days = (date.fromisoformat(last_date) - date.fromisoformat(first_date)).days + 1
+
+    # 1. Sums over seconds and days: an array per station and target day.
+    per_station = per_second.groupBy("station").applyInPandas(
+        lambda rows: sums_over_time(rows, n_days, hours, day_widths, hour_widths), "station string, day int, sums array<double>")
+
+    # 2. Sums over stations for each observed target.  Shares of the stations are summed apart.
+    located = lambda rows: rows.where("latitude is not null and longitude is not null")
+    model = (per_station.join(located(stations).select("station", "latitude", "longitude"), "station")
+             .withColumn("share", F.pmod(F.hash("station"), F.lit(STATION_SHARES))))
+    place_pos = located(places.select(F.col("station").alias("place"), "latitude", "longitude").dropDuplicates(["place"]))
+    wanted = (targets.select("place", "target_date", "target_second").distinct().join(place_pos, "place")
+              .withColumn("day", F.datediff("target_date", F.lit(first_date).cast("date")))
+              .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(STATION_SHARES - 1)))))
+    names = [f"{kind}_{_tag(hd)}_{_tag(ha)}_{_tag(ht)}" for hd in distance_widths for kind in "sn"
+             for ha in day_widths for ht in hour_widths]
+    sums = wanted.groupBy("day", "share").cogroup(model.groupBy("day", "share")).applyInPandas(
+        lambda left, right: sums_over_stations(left, right, hours, distance_widths, names),
+        "place string, target_date date, target_second int, " + ", ".join(f"{name} double" for name in names))
+    forecasts = sums.groupBy("place", "target_date", "target_second").agg(*[F.sum(name).alias(name) for name in names])
+
+    # 3. Errors against the observed readings, per width combination.
     observed = targets.groupBy("place", "target_date", "target_second", "temperature").agg(
         F.count(F.lit(1)).alias("c"))
     scored = observed.join(forecasts, ["place", "target_date", "target_second"], "left")
