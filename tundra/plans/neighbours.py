@@ -2,38 +2,72 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tundra.plans.kernel import _haversine_sql, close_station_pairs
+from tundra.functions.geo import EARTH_RADIUS_KM, squared_chord_of, squared_chords, unit_vectors
+from tundra.plans.kernel import _haversine_sql
 from tundra.plans.quality import READINGS_DEDUPE_LATEST_SQL, current_versions
 from tundra.sources.tables import load
 
+BLOCK = 512  # stations compared with their surroundings at a time
+
+
+def month_against_neighbours(rows: pd.DataFrame, max_km: float) -> pd.DataFrame:
+    """Per station of one month's daily means (station, latitude, longitude, day, mean): the days on which
+    it and a neighbour have one, and the sum and the largest absolute value of its differences.
+
+    The sums over neighbours are products of the matrix of who is near whom with the daily means, for
+    a few hundred stations at a time and those in their band of latitudes."""
+    rows = rows.sort_values(["latitude", "station"])
+    number, stations = pd.factorize(rows["station"])
+    first = rows.drop_duplicates("station")
+    latitude, at = first["latitude"].to_numpy(), unit_vectors(first["latitude"], first["longitude"])
+    day = rows["day"].to_numpy() - 1
+    means, seen = np.zeros((len(stations), 31)), np.zeros((len(stations), 31))
+    means[number, day], seen[number, day] = rows["mean"], 1.0
+    odd = np.flatnonzero(~np.isfinite(means).all(axis=0))
+    band, limit, found = np.degrees(max_km / EARTH_RADIUS_KM) * (1 + 1e-9), squared_chord_of(max_km), []
+    for start in range(0, len(stations), BLOCK):
+        own = np.arange(start, min(start + BLOCK, len(stations)))
+        low, high = np.searchsorted(latitude, [latitude[own[0]] - band, latitude[own[-1]] + band])
+        near = squared_chords(at[own], at[low:high]) < limit
+        near[own - start, own - low] = False
+        weights = near.astype(float)
+        count, total = weights @ seen[low:high], weights @ means[low:high]
+        for d in odd:  # zero times a value that isn't finite would reach stations far away
+            total[:, d] = np.where(near, means[low:high, d], 0.0).sum(axis=1)
+        both = (seen[own] > 0) & (count > 0)
+        difference = np.where(both, means[own] - total / np.maximum(count, 1), 0.0)
+        found.append(pd.DataFrame({"station": stations[own], "n": both.sum(axis=1), "total": difference.sum(axis=1),
+                                   "largest": np.abs(difference).max(axis=1)}))
+    found = pd.concat(found)
+    return found[found["n"] > 0]
+
 
 def neighbour_bias(readings: DataFrame, stations: DataFrame, max_km: float = 100.0) -> DataFrame:
     """Per station: n_days on which it and a neighbour have a temperature, and the mean and the
     largest absolute difference between its daily mean and that of its neighbours.
 
-    Pairs of stations are found once, from the station list.  Each daily mean is then sent to the
-    station itself and to its neighbours, where one grouping compares them."""
-    pairs = close_station_pairs(stations, max_km)
-    to = lambda a, b, own: pairs.select(F.col(a).alias("station"), F.col(b).alias("to"), F.lit(own).alias("own"))
-    everyone = to("station_a", "station_b", False).union(to("station_b", "station_a", False))
-    itself = everyone.select("station", F.col("station").alias("to"), F.lit(True).alias("own")).distinct()
+    Each daily mean is shuffled once, to its month, however many neighbours a station has."""
     daily = (readings.where("temperature is not null").groupBy("station", "obs_date")
              .agg(F.avg("temperature").alias("mean")))
-    compared = (daily.join(everyone.union(itself), "station").groupBy("to", "obs_date")
-                .agg(F.max(F.when(F.col("own"), F.col("mean"))).alias("mine"), F.avg(F.when(~F.col("own"), F.col("mean"))).alias("around")))
-    difference = F.col("mine") - F.col("around")
-    return (compared.where(difference.isNotNull()).groupBy(F.col("to").alias("station"))
-            .agg(F.count(F.lit(1)).alias("n_days"), F.avg(difference).alias("mean_difference"),
-                 F.max(F.abs(difference)).alias("max_abs_difference")))
+    placed = stations.where("latitude is not null and longitude is not null").select("station", "latitude", "longitude")
+    months = (daily.join(placed, "station")
+              .select("station", "latitude", "longitude", "mean", F.trunc("obs_date", "month").alias("month"), F.day("obs_date").alias("day"))
+              .groupBy("month").applyInPandas(lambda rows: month_against_neighbours(rows, max_km),
+                                              "station string, n long, total double, largest double"))
+    return months.groupBy("station").agg(
+        F.sum("n").alias("n_days"), (F.sum("total") / F.sum("n")).alias("mean_difference"), F.max("largest").alias("max_abs_difference"))
 
 
 def station_neighbour_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much warmer or colder each station measures than those less than 100 km away."""
-    return neighbour_bias(current_versions(load(spark, data_dir, "temp_readings"), "temperature"),
-                          load(spark, data_dir, "weather_stations"))
+    stations = load(spark, data_dir, "weather_stations")
+    listed = load(spark, data_dir, "temp_readings").join(stations.select("station"), "station", "left_semi")
+    return neighbour_bias(current_versions(listed, "temperature"), stations)
 
 
 # Reference SQL (DuckDB dialect)
