@@ -40,3 +40,13 @@ def test_similar_stations_are_those_of_all_pairs(spark):
     assert len(got) == len(found) and got.keys() <= alike.keys()
     assert len(got) >= 0.9 * len(alike) and len(alike) >= 50
     assert all(got[p][0] == alike[p][0] and math.isclose(got[p][1], alike[p][1], abs_tol=1e-9) for p in got)
+
+
+def test_packed_sides_tell_unrelated_series_from_similar_ones():
+    pick, months = np.random.default_rng(11), np.arange(1950 * 12, 1975 * 12)
+    own = pick.standard_normal(len(months))
+    packed = lambda values: similarity.packed_sides(similarity.codes_of(months, values, 40, 16, 24)[similarity.WHOLE_RECORD], 16)
+    apart = lambda other: sum(int(x).bit_count() for x in (packed(own) ^ packed(other)).view(np.uint64)) / 640
+    assert apart(own) == 0
+    assert apart(own + 0.48 * pick.standard_normal(len(months))) < 0.25 < similarity.MOST_SIDES_APART
+    assert apart(pick.standard_normal(len(months))) > similarity.MOST_SIDES_APART

@@ -2,8 +2,9 @@
 
 Comparing all pairs of stations would take their number squared.  Instead, random hyperplanes cut
 each station's monthly anomalies into short codes: series that point in nearly the same direction
-get the same code in some of the tables.  Only stations that share a code are compared, and their
-correlation is then exact.  Each decade has codes of its own beside those of the whole record, so
+get the same code in some of the tables.  Of the stations that share a code, those whose codes in
+all tables together differ as much as chance has it are dropped where they meet.  Only the others'
+series are compared, and their correlation is then exact.  Each decade has codes of its own beside those of the whole record, so
 stations that measured together for part of their time meet as well.
 """
 
@@ -20,6 +21,8 @@ from tundra.plans.climate import monthly_anomalies
 from tundra.session import fresh_output_dir
 
 WHOLE_RECORD = -1
+# Series that correlate by 0.9 are on different sides of one plane in seven, unrelated ones of every second.
+MOST_SIDES_APART = 0.35
 
 
 @lru_cache(maxsize=16)
@@ -45,6 +48,12 @@ def codes_of(months: np.ndarray, values: np.ndarray, tables: int, bits: int, sho
     return found
 
 
+def packed_sides(codes: np.ndarray, bits: int) -> np.ndarray:
+    """The bits of all ``codes`` in as few 64-bit numbers as hold them."""
+    sides = (codes[:, None] >> np.arange(bits)) & 1
+    return np.packbits(np.pad(sides.ravel(), (0, -sides.size % 64)).astype(np.uint8)).view(np.int64)
+
+
 def common_correlation(months_a, values_a, months_b, values_b) -> tuple[int, float | None]:
     """How many months two series share, and their correlation there (None if one doesn't vary)."""
     _, a, b = np.intersect1d(months_a, months_b, assume_unique=True, return_indices=True)
@@ -64,8 +73,7 @@ def similar_stations(readings: DataFrame, least: float = 0.9, shortest: int = 24
     def encode(series: pd.DataFrame) -> pd.DataFrame:
         series = series.sort_values("at")
         months, values = series["at"].to_numpy(), series["anomaly"].to_numpy()
-        codes = [(part, table, int(code)) for part, found in codes_of(months, values, tables, bits, shortest).items()
-                 for table, code in enumerate(found)]
+        codes = [(part, found, packed_sides(found, bits)) for part, found in codes_of(months, values, tables, bits, shortest).items()]
         return pd.DataFrame({"station": series["station"].iloc[:1], "months": [months], "anomalies": [values], "codes": [codes]})
 
     spark, folder = readings.sparkSession, fresh_output_dir(readings.sparkSession, "similar_stations")
@@ -73,12 +81,16 @@ def similar_stations(readings: DataFrame, least: float = 0.9, shortest: int = 24
         "station", (F.col("year") * 12 + F.col("month") - 1).alias("at"), "anomaly")
     monthly.groupBy("station").applyInPandas(
         encode, "station string, months array<int>, anomalies array<double>, "
-                "codes array<struct<part: int, slot: int, code: long>>").write.parquet(folder)
+                "codes array<struct<part: int, codes: array<long>, sides: array<long>>>").write.parquet(folder)
     series = spark.read.parquet(folder)
 
-    codes = series.select("station", F.explode("codes").alias("code"))
-    met = (codes.withColumnRenamed("station", "station_a").join(codes.withColumnRenamed("station", "station_b"), "code")
-           .where("station_a < station_b").select("station_a", "station_b").distinct())
+    codes = (series.select("station", F.explode("codes").alias("of"))
+             .select("station", "of.part", "of.sides", F.posexplode("of.codes").alias("slot", "code")))
+    end = lambda e: codes.withColumnsRenamed({"station": f"station_{e}", "sides": f"sides_{e}"})
+    apart = sum(F.bit_count(F.get("sides_a", F.lit(k)).bitwiseXOR(F.get("sides_b", F.lit(k)))) for k in range(-(-tables * bits // 64)))
+    met = (end("a").join(end("b"), ["part", "slot", "code"])
+           .where((F.col("station_a") < F.col("station_b")) & (apart <= int(MOST_SIDES_APART * tables * bits)))
+           .select("station_a", "station_b").distinct())
 
     @F.pandas_udf("n_months long, correlation double")
     def compare(months_a: pd.Series, values_a: pd.Series, months_b: pd.Series, values_b: pd.Series) -> pd.DataFrame:
